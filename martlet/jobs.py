@@ -11,14 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators import audiences, cohorts, rfm as rfm_ops, sales
+from martlet.operators import audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
 from martlet.plans.tables import Warehouse
+from martlet.sources import clean, raw
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse(spark, raw_dir=raw_dir)
 
 
+# --- sources and cleaning ----------------------------------------------------------
+
+def load_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count and missing required columns of each raw input."""
+    return raw.load_raw(spark, raw_dir)
+
+
+def prefix_sample(spark: SparkSession, raw_dir: str, n: int = 0) -> DataFrame:
+    """The first ``n`` raw transaction rows in file order (all rows when ``n`` is 0)."""
+    return raw.prefix_sample(raw.read_raw(spark, raw_dir, raw.TRANSACTIONS), n)
+
+
+def clean_articles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 15-column article dimension."""
+    return clean.clean_articles(raw.read_raw(spark, raw_dir, raw.ARTICLES))
+
+
+def clean_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The customer dimension with filled flags and usable ages."""
+    return clean.clean_customers(raw.read_raw(spark, raw_dir, raw.CUSTOMERS))
+
+
+def clean_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The five-column fact, every raw row kept."""
+    return clean.clean_transactions(raw.read_raw(spark, raw_dir, raw.TRANSACTIONS))
+
+
 # --- marts -------------------------------------------------------------------
 
 def daily_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -90,3 +118,121 @@ def customer_segment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def flag_crosstab(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer counts by membership status crossed with the news flag."""
     return audiences.flag_crosstab(_wh(spark, raw_dir).customers)
+
+
+# --- summary checks ------------------------------------------------------------
+
+def totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """GMV (4 places), items and true distinct customers, as text rows."""
+    wh = _wh(spark, raw_dir)
+    return summaries.totals(wh.fact, wh.monthly_metrics)
+
+
+def channel_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each channel's percentage of GMV with a readable name."""
+    return summaries.channel_share(_wh(spark, raw_dir).daily_sales)
+
+
+def month_range(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First and last month with sales and the number of months."""
+    return summaries.month_range(_wh(spark, raw_dir).monthly_metrics)
+
+
+def edge_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Channel-summed totals of the first and last three months."""
+    return summaries.edge_months(_wh(spark, raw_dir).monthly_metrics)
+
+
+def segment_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and spend per RFM segment, highest spend first."""
+    return summaries.segment_spend(_wh(spark, raw_dir).rfm)
+
+
+def segment_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Percentage of scored customers per RFM segment."""
+    return summaries.segment_share(_wh(spark, raw_dir).rfm)
+
+
+def retention_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Minimum, maximum and mean retention over all cohort cells."""
+    return summaries.retention_overview(_wh(spark, raw_dir).cohort_retention)
+
+
+def repurchase_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Statistics of the channel-averaged monthly repurchase rate."""
+    return summaries.repurchase_overview(_wh(spark, raw_dir).monthly_metrics)
+
+
+def top_product_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The eight product groups with the most catalogue articles."""
+    return summaries.top_product_groups(_wh(spark, raw_dir).articles)
+
+
+# --- report analyses -------------------------------------------------------------
+
+def unit_price_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Total GMV, items and mean price per item."""
+    return reports.unit_price_check(_wh(spark, raw_dir).fact)
+
+
+def peak_months(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The three months with the highest GMV."""
+    return reports.peak_months(_wh(spark, raw_dir).monthly_metrics)
+
+
+def items_per_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Items per customer in each month."""
+    return reports.items_per_customer(_wh(spark, raw_dir).monthly_metrics)
+
+
+def monthly_yoy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each month's GMV growth against the same month a year earlier."""
+    return reports.monthly_yoy(_wh(spark, raw_dir).monthly_metrics)
+
+
+def period_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """GMV growth, first half of 2020 against the first half of 2019."""
+    return reports.period_growth(_wh(spark, raw_dir).monthly_metrics)
+
+
+def channel_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """GMV growth per channel between two September-to-August years."""
+    return reports.channel_growth(_wh(spark, raw_dir).monthly_metrics)
+
+
+def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month and channel cells without sales, with their estimated share."""
+    return reports.channel_gaps(_wh(spark, raw_dir).monthly_metrics)
+
+
+def age_group_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Age bands with spend share, spend per customer and cumulative share."""
+    wh = _wh(spark, raw_dir)
+    return reports.age_group_profile(wh.rfm, wh.customers)
+
+
+def newsletter_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per membership status: subscription rate and spend uplift of subscribers."""
+    wh = _wh(spark, raw_dir)
+    return reports.newsletter_uplift(wh.rfm, wh.customers)
+
+
+def segment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per RFM segment: customer share, mean item count, spend share."""
+    return reports.segment_profile(_wh(spark, raw_dir).rfm)
+
+
+def retention_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mean retention per month since first purchase."""
+    return reports.retention_curve(_wh(spark, raw_dir).cohort_retention)
+
+
+def cohort_ranking(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Mature cohorts ranked by mean retention."""
+    return reports.cohort_ranking(_wh(spark, raw_dir).cohort_retention)
+
+
+def category_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per product group: catalogue size, GMV, GMV per article and ranks."""
+    wh = _wh(spark, raw_dir)
+    return reports.category_efficiency(wh.articles, wh.category_monthly)
