@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
-from martlet.plans.tables import Warehouse
+from martlet import session
+from martlet.plans import dashboard, metrics, warehouse
+from martlet.plans.tables import TABLES, Warehouse
 from martlet.sources import clean, raw
+from martlet.sources.tables import read_fact, write_fact
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -236,3 +239,134 @@ def category_efficiency(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per product group: catalogue size, GMV, GMV per article and ranks."""
     wh = _wh(spark, raw_dir)
     return reports.category_efficiency(wh.articles, wh.category_monthly)
+
+
+# --- warehouse -------------------------------------------------------------------------
+
+def _work_dir(spark: SparkSession, purpose: str) -> str:
+    return session.new_work_dir(spark, purpose)
+
+
+def warehouse_build(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full build into a fresh folder; row count of each of the eight tables."""
+    return warehouse.build_warehouse(spark, raw_dir, _work_dir(spark, "warehouse"))
+
+
+def warehouse_build_sample(spark: SparkSession, raw_dir: str, n: int = 0) -> DataFrame:
+    """Build on the first ``n`` transaction rows in file order (all rows when 0)."""
+    return warehouse.build_warehouse(spark, raw_dir, _work_dir(spark, "warehouse"), sample=n)
+
+
+def marts_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build once, then rewrite only the marts from the stored fact and dimensions."""
+    out_dir = _work_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, raw_dir, out_dir)
+    return warehouse.refresh_marts(spark, raw_dir, out_dir)
+
+
+def fact_write(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the cleaned fact in its lookup layout (replace mode) and read it back."""
+    out = f"{_work_dir(spark, 'fact')}/fact_transaction"
+    write_fact(clean.clean_transactions(raw.read_raw(spark, raw_dir, raw.TRANSACTIONS)), out)
+    return read_fact(spark, out)
+
+
+def table_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row count of each of the eight warehouse tables, derived from the raw inputs."""
+    return warehouse.table_counts(warehouse.warehouse_tables(_wh(spark, raw_dir)))
+
+
+def register_views(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Register the eight tables and two audience datasets as views; their row counts."""
+    return warehouse.register_views(spark, _wh(spark, raw_dir))
+
+
+# --- dashboard ---------------------------------------------------------------------
+
+def _chart(key: str):
+    def run(spark: SparkSession, raw_dir: str) -> DataFrame:
+        return dashboard.chart_frame(key, _wh(spark, raw_dir).table)
+    run.__name__ = key
+    run.__doc__ = f"Dashboard chart: {dashboard.CHARTS_BY_KEY[key].title}."
+    return run
+
+
+kpi_gmv = _chart("kpi_gmv")
+kpi_items = _chart("kpi_items")
+kpi_customers = _chart("kpi_customers")
+kpi_repurchase_rate = _chart("kpi_repurchase_rate")
+gmv_trend = _chart("gmv_trend")
+items_customers_trend = _chart("items_customers_trend")
+channel_gmv = _chart("channel_gmv")
+segment_customers = _chart("segment_customers")
+segment_contribution = _chart("segment_contribution")
+retention_heatmap = _chart("retention_heatmap")
+category_top10 = _chart("category_top10")
+category_month_detail = _chart("category_month_detail")
+rfm_summary = _chart("rfm_summary")
+age_group_sales = _chart("age_group_sales")
+audience_table = _chart("audience_table")
+
+
+def _stored_datasets(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Build the warehouse once and expose its tables and datasets by name."""
+    out_dir = _work_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, raw_dir, out_dir)
+    stored = Warehouse(spark, stored_dir=out_dir)
+    names = dashboard.DATASET_NAMES
+    return {n: (spark.read.parquet(f"{out_dir}/{n}") if n in TABLES else stored.table(n))
+            for n in names}
+
+
+def dashboard_verify(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run every saved chart spec of ``chart_specs`` and record its outcome."""
+    specs = raw.read_raw(spark, raw_dir, raw.CHART_SPECS)
+    return dashboard.verify_specs(spark, specs, _stored_datasets(spark, raw_dir))
+
+
+def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the warehouse, register the datasets and recompute the fifteen charts."""
+    datasets = _stored_datasets(spark, raw_dir)
+    for name, df in datasets.items():
+        df.createOrReplaceTempView(name)
+    return dashboard.dashboard_summary(spark, {n: spark.table(n) for n in datasets})
+
+
+def metric_query(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A declarative metric spec: customers, spend and mean items per RFM segment and
+    recency score, top 20 by customers."""
+    spec = {"metrics": [dashboard.m("customer_id", "COUNT_DISTINCT", "customers"),
+                        dashboard.m("monetary", "SUM", "monetary"),
+                        dashboard.m("frequency", "AVG", "avg_frequency")],
+            "groupby": ["segment", "r_score"], "row_limit": 20}
+    return metrics.run_spec(_wh(spark, raw_dir).rfm, metrics.parse_spec(spec, "table"))
+
+
+def metric_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A metric spec with simple WHERE filters: store-channel days with at least
+    ten items, GMV and items by channel and month, filters applied before aggregating."""
+    spec = {"metrics": [dashboard.m("gmv", "SUM", "gmv"), dashboard.m("items", "SUM", "items")],
+            "groupby": ["channel"],
+            "adhoc_filters": [
+                {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "channel",
+                 "operator": "IN", "comparator": [2]},
+                {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "items",
+                 "operator": ">=", "comparator": 10}],
+            "row_limit": 0}
+    return metrics.run_spec(_wh(spark, raw_dir).daily_sales, metrics.parse_spec(spec, "table"))
+
+
+def metric_timeseries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily sales bucketed to months per channel: GMV, items and mean daily customers."""
+    return metrics.metric_timeseries(
+        _wh(spark, raw_dir).daily_sales,
+        [metrics.metric("gmv", "SUM", "gmv"), metrics.metric("items", "SUM", "items"),
+         metrics.metric("customers", "AVG", "avg_daily_customers")],
+        time_column="date", grain="P1M", groupby=["channel"])
+
+
+def inspect_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The nine summary checks as text lines."""
+    wh = _wh(spark, raw_dir)
+    return summaries.inspect_report(wh.fact, wh.daily_sales, wh.monthly_metrics, wh.rfm,
+                                    wh.cohort_retention, wh.articles)

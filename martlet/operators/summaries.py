@@ -111,3 +111,42 @@ def top_product_groups(articles: DataFrame, n: int = 8) -> DataFrame:
     return (articles.groupBy("product_group_name").agg(F.count(F.lit(1)).alias("articles"))
             .orderBy(F.col("articles").desc(), F.col("product_group_name").asc_nulls_last())
             .limit(n))
+
+
+def _as_lines(check: int, title: str, df: DataFrame) -> DataFrame:
+    """Render a summary's rows as text lines ``check, title, line``."""
+    text = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
+                                for c in df.columns])
+    return df.select(F.lit(check).alias("check"), F.lit(title).alias("title"),
+                     text.alias("line"))
+
+
+def inspect_report(fact: DataFrame, daily: DataFrame, monthly: DataFrame, rfm: DataFrame,
+                   cohorts: DataFrame, articles: DataFrame) -> DataFrame:
+    """The nine summary checks as text lines, for printing after a build."""
+    parts = [
+        ("totals", totals(fact, monthly)),
+        ("channel share of GMV", channel_share(daily).select("channel_name", "gmv_share_text")),
+        ("month range", month_range(monthly)),
+        ("first and last three months", edge_months(monthly)),
+        ("RFM segments by spend", segment_spend(rfm)),
+        ("RFM segment shares", segment_share(rfm)),
+        ("retention overview", retention_overview(cohorts)),
+        ("repurchase overview", repurchase_overview(monthly)),
+        ("top product groups", top_product_groups(articles)),
+    ]
+    out = None
+    for i, (title, df) in enumerate(parts, start=1):
+        lines = _as_lines(i, title, df)
+        out = lines if out is None else out.unionByName(lines)
+    return out
+
+
+def print_report(report: DataFrame) -> None:
+    """Print the report (a few dozen lines) grouped by check."""
+    current = None
+    for row in report.orderBy("check").collect():
+        if row["check"] != current:
+            current = row["check"]
+            print(f"\n== {row['check']}. {row['title']}")
+        print("  " + row["line"])

@@ -7,6 +7,7 @@ zone is pinned so that day boundaries never depend on the machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Intermediate tables and streaming progress go under this folder so that
     they survive the loss of any executor. The setting is read from the
-    session; it is an error for it to be missing.
+    session. Only a local session (``local[...]`` master) without the setting
+    gets a fresh folder of its own, since there the driver's disk is the
+    executors' disk; on a cluster a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        path = tempfile.mkdtemp(prefix="martlet-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
