@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators import audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
+from martlet.operators import approx, audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
 from martlet import session
 from martlet.plans import dashboard, metrics, warehouse
 from martlet.plans.tables import TABLES, Warehouse
 from martlet.sources import clean, raw
 from martlet.sources.tables import read_fact, write_fact
+from martlet.streaming import jobs as streaming
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -370,3 +371,44 @@ def inspect_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return summaries.inspect_report(wh.fact, wh.daily_sales, wh.monthly_metrics, wh.rfm,
                                     wh.cohort_retention, wh.articles)
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def fact_incremental_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stream the transaction files into the fact table, exactly once; read it back."""
+    work = _work_dir(spark, "fact-stream")
+    return streaming.load_fact_stream(spark, raw_dir, f"{work}/fact_transaction",
+                                      f"{work}/checkpoint")
+
+
+def daily_sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily sales kept current from the streamed transaction files."""
+    return streaming.daily_sales_stream(spark, raw_dir, _work_dir(spark, "daily-stream"))
+
+
+def monthly_metrics_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly metrics kept current from the streamed transaction files."""
+    return streaming.monthly_metrics_stream(spark, raw_dir, _work_dir(spark, "monthly-stream"))
+
+
+def rfm_base_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per-customer RFM base maintained by merging each transaction file."""
+    return streaming.rfm_base_upsert(spark, raw_dir, _work_dir(spark, "rfm-upsert"))
+
+
+# --- approximate -----------------------------------------------------------------------
+
+def daily_sales_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily sales with sketched distinct customer and article counts."""
+    return approx.daily_sales_approx(_wh(spark, raw_dir).fact)
+
+
+def monthly_customers_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sketched distinct customers per month and channel and over the whole period."""
+    return approx.monthly_customers_approx(_wh(spark, raw_dir).fact)
+
+
+def rfm_cut_points_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Approximate quartile cut points of recency, frequency and monetary."""
+    return approx.rfm_cut_points_approx(_wh(spark, raw_dir).rfm_base)

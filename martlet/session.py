@@ -43,18 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Intermediate tables and streaming progress go under this folder so that
     they survive the loss of any executor. The setting is read from the
-    session. Only a local session (``local[...]`` master) without the setting
-    gets a fresh folder of its own, since there the driver's disk is the
-    executors' disk; on a cluster a missing setting is an error.
+    session (or the checkpoint folder already set on the context). Only a
+    local session (``local[...]`` master) without either gets a fresh folder
+    of its own, since there the driver's disk is the executors' disk; on a
+    cluster a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set for this session")
-        path = tempfile.mkdtemp(prefix="martlet-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlet-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -1,0 +1,231 @@
+"""Streaming jobs that keep the fact, the sales marts and the RFM base current.
+
+All of them read arriving transaction files with Structured Streaming and keep
+their progress in a checkpoint folder, so a stopped job restarts where it left
+off. Exactly-once results come from two mechanisms:
+
+* the fact load uses Spark's file sink, whose commit log lists exactly the
+  files of completed micro-batches;
+* the mart and RFM jobs use ``foreachBatch`` and write every micro-batch's
+  partial aggregates under that batch's id, replacing any earlier attempt of
+  the same batch. A replayed batch therefore overwrites itself instead of
+  adding twice, and the published tables are recomputed from those partials.
+
+The mart jobs recompute only the months a batch touched (late rows touch old
+ones), reading the partials of just those month partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlet.functions.dates import month_start
+from martlet.functions.numeric import mean_round, money_sum, ratio_round, round_half_away
+from martlet.operators.rfm import DEFAULT_AS_OF
+from martlet.sources.clean import clean_transactions
+from martlet.sources.tables import FACT_PARTITION, read_fact, table_exists
+from martlet.streaming.source import transaction_stream
+
+
+def _run(query_builder, checkpoint: str) -> None:
+    """Start a stream that processes everything available, then stops."""
+    query = query_builder.option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.stop()
+
+
+def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append arriving transaction files to the fact table, each row exactly once.
+
+    Rows are cleaned like a batch build (date only, nothing filtered) and
+    written month-partitioned. Returns the fact table as read back.
+    """
+    stream = clean_transactions(transaction_stream(spark, raw_dir, max_files_per_trigger))
+    laid_out = stream.withColumn(FACT_PARTITION, F.trunc("t_dat", "month"))
+    writer = (laid_out.writeStream.format("parquet").outputMode("append")
+              .partitionBy(FACT_PARTITION).option("path", fact_path))
+    _run(writer, checkpoint)
+    return read_fact(spark, fact_path)
+
+
+def _write_batch_part(df: DataFrame, path: str, partition: str, batch_id: int) -> None:
+    """Write one micro-batch's partials, replacing an earlier attempt of the same batch."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition, "batch_id").parquet(path))
+
+
+def _touched(batch: DataFrame, column: str) -> list:
+    """The distinct days or months a micro-batch touched (bounded by the calendar)."""
+    return [r[0] for r in batch.select(column).distinct().collect()]
+
+
+def _publish(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the published partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+
+
+def _foreach(spark: SparkSession, raw_dir: str, checkpoint: str,
+             handler: Callable[[DataFrame, int], None],
+             max_files_per_trigger: int | None) -> None:
+    stream = clean_transactions(transaction_stream(spark, raw_dir, max_files_per_trigger))
+    _run(stream.writeStream.foreachBatch(handler), checkpoint)
+
+
+def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the daily sales mart current as transaction files arrive.
+
+    Partials per batch: exact spend, item and priced-row counts per (day,
+    channel), and the distinct customers and articles per (day, channel), so
+    that distinct counts stay exact across batches.
+    """
+    state, mart = f"{work_dir}/state", f"{work_dir}/daily_sales"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = (batch.withColumnRenamed("t_dat", "date")
+                 .withColumnRenamed("sales_channel_id", "channel")
+                 .withColumn("month", month_start(F.col("date"))))
+        months = _touched(batch, "month")
+        if not months:
+            return
+        cells = batch.groupBy("month", "date", "channel").agg(
+            money_sum("price").alias("spend"), F.count(F.lit(1)).alias("items"),
+            F.count("price").alias("priced"))
+        _write_batch_part(cells, f"{state}/cells", "month", batch_id)
+        _write_batch_part(batch.select("month", "date", "channel", "customer_id").distinct(),
+                          f"{state}/customers", "month", batch_id)
+        _write_batch_part(batch.select("month", "date", "channel", "article_id").distinct(),
+                          f"{state}/articles", "month", batch_id)
+        in_months = F.col("month").isin(months)
+        keys = ["month", "date", "channel"]
+        c = spark.read.parquet(f"{state}/cells").where(in_months).groupBy(*keys).agg(
+            F.sum("spend").alias("spend"), F.sum("items").alias("items"),
+            F.sum("priced").alias("priced"))
+        cu = spark.read.parquet(f"{state}/customers").where(in_months) \
+            .groupBy(*keys).agg(F.countDistinct("customer_id").alias("customers"))
+        ar = spark.read.parquet(f"{state}/articles").where(in_months) \
+            .groupBy(*keys).agg(F.countDistinct("article_id").alias("articles"))
+        rows = c.join(cu, keys).join(ar, keys).select(
+            "month", "date", "channel", round_half_away("spend", 2).alias("gmv"),
+            F.col("items").cast("long").alias("items"), "customers", "articles",
+            mean_round("spend", "priced", 2).alias("avg_price"))
+        _publish(rows, mart, "month")
+
+    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
+    return read_published(spark, mart, ["date", "channel", "gmv", "items", "customers",
+                                        "articles", "avg_price"])
+
+
+def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                           min_items: int = 2, max_files_per_trigger: int | None = None
+                           ) -> DataFrame:
+    """Keep monthly GMV, customers and repurchase rate current as files arrive.
+
+    A customer's items in one month and channel accumulate across batches, so
+    a repeat customer may appear only with a later file.
+    """
+    state, mart = f"{work_dir}/state/customer_months", f"{work_dir}/monthly_metrics"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("month_date", month_start(F.col("t_dat")))
+        months = _touched(batch, "month_date")
+        if not months:
+            return
+        partial = batch.groupBy("month_date", F.col("sales_channel_id").alias("channel"),
+                                "customer_id").agg(
+            F.count(F.lit(1)).alias("n"), money_sum("price").alias("spend"))
+        _write_batch_part(partial, state, "month_date", batch_id)
+        per_customer = (spark.read.parquet(state).where(F.col("month_date").isin(months))
+                        .groupBy("month_date", "channel", "customer_id")
+                        .agg(F.sum("n").alias("n"), F.sum("spend").alias("spend")))
+        rows = (per_customer.groupBy("month_date", "channel")
+                .agg(F.sum("spend").alias("_spend"), F.sum("n").alias("items"),
+                     F.count(F.lit(1)).alias("customers"),
+                     F.count_if(F.col("n") >= min_items).alias("repeat_customers"))
+                .select("month_date", "channel", round_half_away("_spend", 2).alias("gmv"),
+                        F.col("items").cast("long").alias("items"), "customers",
+                        F.col("repeat_customers").cast("long").alias("repeat_customers"),
+                        ratio_round("repeat_customers", "customers", 2).alias("repurchase_rate")))
+        _publish(rows, mart, "month_date")
+
+    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
+    return read_published(spark, mart, ["month_date", "channel", "gmv", "items", "customers",
+                                        "repeat_customers", "repurchase_rate"])
+
+
+def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A published mart in its column order (empty input gives no folder, hence NULL)."""
+    return spark.read.parquet(path).select(*columns)
+
+
+def _version_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/v{batch_id}"
+
+
+def _merged_batches(spark: SparkSession, commits: str) -> list[int]:
+    """Batch ids already merged, from the small commit log (one row per batch)."""
+    if not table_exists(spark, commits):
+        return []
+    return sorted(r[0] for r in spark.read.parquet(commits).select("batch_id").collect())
+
+
+def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
+                    as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = 1
+                    ) -> DataFrame:
+    """Merge each batch of transactions into a stored per-customer table by ``customer_id``.
+
+    The stored table keeps each customer's latest day, item count and exact
+    spend. Every merge writes a new version from the previous version and the
+    batch (new customers inserted, known ones updated), then records the batch
+    id in a commit log. A batch already in the log was merged before a stop
+    and is skipped; a version written without its log entry is simply written
+    again. Recency and the 2-place monetary value are derived at the end.
+    """
+    table_dir, commits = f"{work_dir}/rfm_state", f"{work_dir}/rfm_commits"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        done = _merged_batches(spark, commits)
+        if batch_id in done:
+            return
+        delta = batch.groupBy("customer_id").agg(
+            F.max("t_dat").alias("last_day"), F.count(F.lit(1)).alias("frequency"),
+            money_sum("price").alias("spend"))
+        earlier = [b for b in done if b < batch_id]
+        if not earlier:
+            merged = delta
+        else:
+            old = spark.read.parquet(_version_path(table_dir, earlier[-1]))
+            both = old.alias("o").join(delta.alias("d"), "customer_id", "full_outer")
+            merged = both.select(
+                "customer_id",
+                F.greatest("o.last_day", "d.last_day").alias("last_day"),
+                (F.coalesce("o.frequency", F.lit(0)) + F.coalesce("d.frequency", F.lit(0)))
+                .alias("frequency"),
+                F.when(F.col("o.spend").isNull(), F.col("d.spend"))
+                .when(F.col("d.spend").isNull(), F.col("o.spend"))
+                .otherwise(F.col("o.spend") + F.col("d.spend")).alias("spend"))
+        merged.sortWithinPartitions("customer_id").write.mode("overwrite") \
+            .parquet(_version_path(table_dir, batch_id))
+        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")) \
+            .write.mode("append").parquet(commits)
+
+    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
+    done = _merged_batches(spark, commits)
+    state = spark.read.parquet(_version_path(table_dir, done[-1]))
+    return upserted_rfm_base(state, as_of)
+
+
+def upserted_rfm_base(state: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """``rfm_base`` columns from the stored per-customer state."""
+    return state.select(
+        "customer_id",
+        F.datediff(F.lit(as_of).cast("date"), F.col("last_day")).cast("int").alias("recency_days"),
+        F.col("frequency").cast("long").alias("frequency"),
+        round_half_away("spend", 2).alias("monetary"))

@@ -22,14 +22,13 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run without a cluster: the shared folder is a fresh local one.
     session = get_session("local[4]", app_name="martlet-tests", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="martlet-tests-"),
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="martlet-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
 
