@@ -13,7 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Decimal type for money: 20 integer digits and 18 fractional digits.
+# Decimal type of a single item price: 10 integer and 8 fractional digits. Its
+# values fit in 64 bits, so Spark adds them without arbitrary-precision arithmetic.
+PRICE = DecimalType(18, 8)
+# Decimal type for aggregated money: 20 integer digits and 18 fractional digits.
 MONEY = DecimalType(38, 18)
 WHOLE = DecimalType(38, 0)
 
@@ -32,14 +35,19 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
+def price_sum(c: Column | str) -> Column:
+    """Exact decimal sum of item prices (up to 8 decimal places each), NULLs skipped."""
+    return F.sum(_col(c).cast(PRICE))
+
+
 def round_half_away(dec: Column | str, places: int) -> Column:
     """Round a decimal half away from zero and return it as a double."""
     return F.round(_col(dec), places).cast("double")
 
 
 def round_sum(c: Column | str, places: int = 2) -> Column:
-    """Exact decimal sum of a money column, rounded, as a double."""
-    return round_half_away(money_sum(c), places)
+    """Exact decimal sum of item prices, rounded, as a double."""
+    return round_half_away(price_sum(c), places)
 
 
 def cents(c: Column | str) -> Column:

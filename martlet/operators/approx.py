@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start
-from martlet.functions.numeric import mean_round, money_sum, round_half_away
+from martlet.functions.numeric import price_sum, mean_round, money_sum, round_half_away
 from martlet.operators.rfm import rfm_cut_points_approx
 
 __all__ = ["daily_sales_approx", "monthly_customers_approx", "rfm_cut_points_approx"]
@@ -25,7 +25,7 @@ def daily_sales_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """
     return (fact.groupBy(F.col("t_dat").alias("date"),
                          F.col("sales_channel_id").alias("channel"))
-            .agg(money_sum("price").alias("_spend"),
+            .agg(price_sum("price").alias("_spend"),
                  F.count(F.lit(1)).alias("items"),
                  F.approx_count_distinct("customer_id", rsd).alias("customers"),
                  F.approx_count_distinct("article_id", rsd).alias("articles"),

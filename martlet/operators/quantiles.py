@@ -1,13 +1,16 @@
 """Exact and approximate quantiles of numeric columns, computed across the cluster.
 
-Exact quantiles need the rank of every distinct value. Instead of sorting all
-values in one task, the values are counted (a distributed aggregation), spread
-over coarse buckets whose order follows the values (about 16 buckets per
-doubling of magnitude), ranked inside each bucket by a window partitioned by
-bucket, and offset by the running total of the bucket counts. The bucket table
-has a fixed upper size whatever the data, so it is the only part that is
-ordered in one task. The few values at the wanted ranks are then picked out by
-a broadcast join with the small table of target positions.
+Exact quantiles need the rank of a few values among all values. Instead of
+sorting all values in one task:
+
+1. the values are counted per distinct value (a distributed aggregation whose
+   result is kept for the next two steps);
+2. the distinct values are spread over coarse buckets whose order follows the
+   values (16 buckets per doubling of magnitude, so at most a few thousand per
+   column whatever the data) and only the bucket counts come to the driver;
+3. from the running bucket totals the driver knows which bucket holds each
+   wanted rank, and only those buckets are ranked, by a window partitioned by
+   bucket. The handful of values found there give the quantiles.
 
 Quantile ``p`` of ``k`` sorted values ``v0..v(k-1)`` is taken at position
 ``p * (k - 1)``, interpolating linearly between the neighbouring values.
@@ -15,10 +18,12 @@ Quantile ``p`` of ``k`` sorted values ``v0..v(k-1)`` is taken at position
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 BUCKETS_PER_OCTAVE = 16
 
@@ -38,62 +43,84 @@ def _bucket(value) -> F.Column:
     return F.when(value >= 0, level).otherwise(-level - F.lit(1))
 
 
+def _schema(n: int) -> StructType:
+    return StructType([StructField("measure", StringType())]
+                      + [StructField(f"q{i + 1}", DoubleType()) for i in range(n)])
+
+
+def exact_cut_points(df: DataFrame, columns: Sequence[str],
+                     probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict[str, tuple]:
+    """``{column: (quantile per probability)}``; a column without values gives NULLs."""
+    hist = (_stack(df, columns).groupBy("measure", "value")
+            .agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("bucket", _bucket(F.col("value")))
+            .persist())
+    try:
+        buckets = (hist.groupBy("measure", "bucket").agg(F.sum("c").alias("n"))
+                   .orderBy("measure", "bucket").collect())
+        # Running totals per column: bucket -> rank of its first value.
+        offsets: dict[str, list[tuple[int, int, int]]] = {}
+        for row in buckets:
+            runs = offsets.setdefault(row["measure"], [])
+            start = runs[-1][1] + runs[-1][2] if runs else 0
+            runs.append((row["bucket"], start, row["n"]))
+        wanted: dict[tuple[str, int], list[int]] = {}
+        plan: dict[str, list[tuple[int, int, float]]] = {}
+        for measure, runs in offsets.items():
+            k = runs[-1][1] + runs[-1][2]
+            for p in probs:
+                pos = p * (k - 1)
+                lo = math.floor(pos)
+                hi = min(lo + 1, k - 1)
+                plan.setdefault(measure, []).append((lo, hi, pos - lo))
+                for rank in (lo, hi):
+                    bucket = next(b for b, start, n in runs if start <= rank < start + n)
+                    wanted.setdefault((measure, bucket), []).append(rank)
+        values: dict[tuple[str, int], float] = {}
+        if wanted:
+            base = {(m, b): start for m, runs in offsets.items() for b, start, _ in runs}
+            keys = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(b).cast("long").alias("b"),
+                                      F.lit(base[(m, b)]).cast("long").alias("o"))
+                             for (m, b) in wanted])
+            targets = (df.sparkSession.range(1).select(F.explode(keys).alias("t"))
+                       .select(F.col("t.m").alias("measure"), F.col("t.b").alias("bucket"),
+                               F.col("t.o").alias("offset")))
+            within = Window.partitionBy("measure", "bucket").orderBy("value") \
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            # Only the target buckets (a few per column) are ranked.
+            ranked = (hist.join(F.broadcast(targets), ["measure", "bucket"])
+                      .withColumn("last", F.col("offset") + F.sum("c").over(within) - 1)
+                      .withColumn("first", F.col("last") - F.col("c") + 1))
+            ranks = sorted({(m, r) for (m, _), rs in wanted.items() for r in rs})
+            hit = None
+            for m, r in ranks:
+                cond = (F.col("measure") == m) & (F.col("first") <= r) & (F.col("last") >= r)
+                hit = cond if hit is None else hit | cond
+            rows = ranked.where(hit).select("measure", "value", "first", "last").collect()
+            for m, r in ranks:
+                values[(m, r)] = next(x["value"] for x in rows
+                                      if x["measure"] == m and x["first"] <= r <= x["last"])
+    finally:
+        hist.unpersist()
+    out = {}
+    for measure in columns:
+        cuts = []
+        for lo, hi, frac in plan.get(measure, []):
+            v_lo, v_hi = values[(measure, lo)], values[(measure, hi)]
+            cuts.append(v_lo if frac == 0 else v_lo + (v_hi - v_lo) * frac)
+        out[measure] = tuple(cuts) if cuts else tuple(None for _ in probs)
+    return out
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
                     probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """One row per column: ``measure`` and one double per probability, ``q1``, ``q2``...
 
-    A column with no non-NULL value gives NULL quantiles.
+    The few cut points are computed eagerly and returned as a small DataFrame.
     """
-    hist = (_stack(df, columns).groupBy("measure", "value")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("bucket", _bucket(F.col("value"))))
-    within = Window.partitionBy("measure", "bucket").orderBy("value") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("cum", F.sum("c").over(within))
-
-    totals = hist.groupBy("measure", "bucket").agg(F.sum("c").alias("bc"))
-    before = Window.partitionBy("measure").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "measure", "bucket",
-        F.coalesce(F.sum("bc").over(before), F.lit(0)).alias("offset"),
-        F.sum("bc").over(Window.partitionBy("measure")).alias("k"))
-
-    # Each distinct value covers ranks [first, last] among all sorted values.
-    ranked = hist.join(F.broadcast(offsets), ["measure", "bucket"]).select(
-        "measure", "value",
-        (F.col("offset") + F.col("cum") - F.col("c")).alias("first"),
-        (F.col("offset") + F.col("cum") - 1).alias("last"))
-
-    sizes = offsets.select("measure", "k").distinct()
-    targets = (sizes.select("measure", "k", F.posexplode(F.array(
-        *[F.lit(float(p)) for p in probs])).alias("idx", "p"))
-        .withColumn("pos", F.col("p") * (F.col("k") - 1).cast("double"))
-        .withColumn("lo", F.floor("pos").cast("long"))
-        .withColumn("hi", F.least(F.col("lo") + 1, F.col("k") - 1))
-        .withColumn("frac", F.col("pos") - F.col("lo").cast("double")))
-    want = (targets.select(F.col("measure").alias("w_measure"), "idx", "frac",
-                           F.explode(F.array(
-                               F.struct(F.lit("lo").alias("side"), F.col("lo").alias("rank")),
-                               F.struct(F.lit("hi").alias("side"), F.col("hi").alias("rank"))
-                           )).alias("t"))
-            .select("w_measure", "idx", "frac", "t.side", "t.rank"))
-    # At most 2 * len(probs) rows per column: broadcast, so ``ranked`` is never shuffled.
-    hits = ranked.join(
-        F.broadcast(want),
-        (F.col("measure") == F.col("w_measure")) & (F.col("rank") >= F.col("first"))
-        & (F.col("rank") <= F.col("last"))).select("measure", "idx", "frac", "side", "value")
-    picked = hits.groupBy("measure", "idx", "frac").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"))
-    cut = F.when(F.col("frac") == 0, F.col("v_lo")).otherwise(
-        F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
-    per_measure = picked.groupBy("measure").agg(
-        *[F.max(F.when(F.col("idx") == i, cut)).alias(f"q{i + 1}") for i in range(len(probs))])
-    names = F.array(*[F.lit(c) for c in columns])
-    return (df.sparkSession.range(1).select(F.explode(names).alias("measure"))
-            .join(per_measure, "measure", "left")
-            .select("measure", *[F.col(f"q{i + 1}").cast("double") for i in range(len(probs))]))
+    cuts = exact_cut_points(df, columns, probs)
+    return df.sparkSession.createDataFrame(
+        [(m, *cuts[m]) for m in columns], _schema(len(probs)))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import ym_number
 from martlet.functions.labels import age_group_of, member_of
 from martlet.functions.numeric import (
-    cents, growth_round, mean_round, money_sum, ratio_round, round_half_away,
+    price_sum, cents, growth_round, mean_round, money_sum, ratio_round, round_half_away,
 )
 from martlet.operators.summaries import from_cents, month_totals
 
@@ -26,7 +26,7 @@ def _all_rows() -> Window:
 
 def unit_price_check(fact: DataFrame) -> DataFrame:
     """Total GMV (2 places), items, and GMV per item (4 places) over the whole fact."""
-    agg = fact.agg(money_sum("price").alias("_s"), F.count(F.lit(1)).alias("items"))
+    agg = fact.agg(price_sum("price").alias("_s"), F.count(F.lit(1)).alias("items"))
     return agg.select(round_half_away("_s", 2).alias("gmv"), "items",
                       mean_round("_s", "items", 4).alias("unit_price"))
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from martlet.functions.labels import segment_of
 from martlet.functions.numeric import round_sum
-from martlet.operators.quantiles import approx_quantiles, cut_points, exact_quantiles
+from martlet.operators.quantiles import (
+    approx_quantiles, cut_points, exact_cut_points, exact_quantiles,
+)
 
-# Last day with sales in the reference data; recency is counted back from it.
+# Last day with sales in the transaction history; recency is counted back from it.
 DEFAULT_AS_OF = "2020-09-22"
 MEASURES = ("recency_days", "frequency", "monetary")
 
@@ -77,5 +79,8 @@ def rfm(fact: DataFrame, as_of: str = DEFAULT_AS_OF, approximate: bool = False)
     persisted; the nine cut points are the only values brought to the driver.
     """
     base = rfm_base(fact, as_of).persist()
-    quantiles = rfm_cut_points_approx(base) if approximate else rfm_cut_points(base)
-    return score_rfm(base, cut_points(quantiles))
+    if approximate:
+        cuts = cut_points(rfm_cut_points_approx(base))
+    else:
+        cuts = exact_cut_points(base, MEASURES)
+    return score_rfm(base, cuts)

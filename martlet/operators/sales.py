@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start, ym_label
 from martlet.functions.numeric import (
-    mean_round, money_sum, ratio_round, round_half_away,
+    price_sum, mean_round, money_sum, ratio_round, round_half_away,
 )
 from martlet.plans.joins import join_dimension
 
@@ -31,7 +31,7 @@ def daily_sales(fact: DataFrame) -> DataFrame:
     """
     return (fact.groupBy(F.col("t_dat").alias("date"),
                          F.col("sales_channel_id").alias("channel"))
-            .agg(money_sum("price").alias("_spend"),
+            .agg(price_sum("price").alias("_spend"),
                  _items().alias("items"),
                  F.countDistinct("customer_id").alias("customers"),
                  F.countDistinct("article_id").alias("articles"),
@@ -47,7 +47,7 @@ def _customer_month_spend(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(month_start(F.col("t_dat")).alias("month_date"),
                          F.col("sales_channel_id").alias("channel"),
                          F.col("customer_id"))
-            .agg(_items().alias("n"), money_sum("price").alias("spend")))
+            .agg(_items().alias("n"), price_sum("price").alias("spend")))
 
 
 def customer_months(fact: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def category_monthly(fact: DataFrame, articles: DataFrame,
     return (joined.groupBy(month_start(F.col("t_dat")).alias("month_date"),
                            F.col("product_group_name").alias("product_group"),
                            F.col("department_name").alias("department"))
-            .agg(money_sum("price").alias("_spend"),
+            .agg(price_sum("price").alias("_spend"),
                  _items().alias("items"),
                  F.countDistinct("customer_id").alias("customers"))
             .select(ym_label(F.col("month_date")).alias("month"), "month_date",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import channel_name_of
-from martlet.functions.numeric import cents, money, money_sum, ratio_round
+from martlet.functions.numeric import cents, money, money_sum, price_sum, ratio_round
 
 
 def _all_rows() -> Window:
@@ -20,7 +20,7 @@ def _all_rows() -> Window:
 
 def totals(fact: DataFrame, monthly: DataFrame) -> DataFrame:
     """Three text rows: exact GMV to 4 places, items, and true distinct customers."""
-    gmv = fact.agg(F.round(money_sum("price"), 4).cast("string").alias("value")) \
+    gmv = fact.agg(F.round(price_sum("price"), 4).cast("string").alias("value")) \
         .select(F.lit("gmv").alias("metric"), "value")
     items = monthly.agg(F.sum("items").cast("long").cast("string").alias("value")) \
         .select(F.lit("items").alias("metric"), "value")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators import cohorts, rfm as rfm_ops, sales
-from martlet.operators.quantiles import cut_points
+from martlet.operators.quantiles import exact_cut_points
 from martlet.plans.tables import DATASETS, MARTS, TABLES, Warehouse
 from martlet.sources import clean, raw
 from martlet.sources.tables import table_exists, write_fact, write_table
@@ -49,7 +49,7 @@ def write_marts(spark: SparkSession, out_dir: str, as_of: str = rfm_ops.DEFAULT_
     # The per-customer base is read twice (cut points, then scores): keep it for both.
     base = rfm_ops.rfm_base(fact, as_of).persist()
     try:
-        cuts = cut_points(rfm_ops.rfm_cut_points(base))
+        cuts = exact_cut_points(base, rfm_ops.MEASURES)
         write_table(rfm_ops.score_rfm(base, cuts), f"{out_dir}/rfm", sort_by=["customer_id"])
     finally:
         base.unpersist()

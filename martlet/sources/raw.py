@@ -113,3 +113,4 @@ def prefix_sample(df: DataFrame, n: int = 0) -> DataFrame:
     kept = tagged.join(F.broadcast(offsets), "_file", "inner") \
         .where(F.col("_offset") + F.col("_row") < n)
     return kept.select(*cols)
+

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start
-from martlet.functions.numeric import mean_round, money_sum, ratio_round, round_half_away
+from martlet.functions.numeric import price_sum, mean_round, money_sum, ratio_round, round_half_away
 from martlet.operators.rfm import DEFAULT_AS_OF
 from martlet.sources.clean import clean_transactions
 from martlet.sources.tables import FACT_PARTITION, read_fact, table_exists
@@ -96,7 +96,7 @@ def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
         if not months:
             return
         cells = batch.groupBy("month", "date", "channel").agg(
-            money_sum("price").alias("spend"), F.count(F.lit(1)).alias("items"),
+            price_sum("price").alias("spend"), F.count(F.lit(1)).alias("items"),
             F.count("price").alias("priced"))
         _write_batch_part(cells, f"{state}/cells", "month", batch_id)
         _write_batch_part(batch.select("month", "date", "channel", "customer_id").distinct(),
@@ -140,7 +140,7 @@ def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
             return
         partial = batch.groupBy("month_date", F.col("sales_channel_id").alias("channel"),
                                 "customer_id").agg(
-            F.count(F.lit(1)).alias("n"), money_sum("price").alias("spend"))
+            F.count(F.lit(1)).alias("n"), price_sum("price").alias("spend"))
         _write_batch_part(partial, state, "month_date", batch_id)
         per_customer = (spark.read.parquet(state).where(F.col("month_date").isin(months))
                         .groupBy("month_date", "channel", "customer_id")
@@ -196,7 +196,7 @@ def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
             return
         delta = batch.groupBy("customer_id").agg(
             F.max("t_dat").alias("last_day"), F.count(F.lit(1)).alias("frequency"),
-            money_sum("price").alias("spend"))
+            price_sum("price").alias("spend"))
         earlier = [b for b in done if b < batch_id]
         if not earlier:
             merged = delta
