@@ -17,11 +17,11 @@ from martlet.operators.rfm import rfm_cut_points_approx
 __all__ = ["daily_sales_approx", "monthly_customers_approx", "rfm_cut_points_approx"]
 
 
-def daily_sales_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_sales_approx(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Daily sales per channel with sketched customer and article counts.
 
-    ``rsd`` is the sketch's relative standard deviation; GMV, items and the
-    mean price are exact.
+    ``rsd`` is the sketch's relative standard deviation (0.005 keeps counts below
+    50 within one of the exact count); GMV, items and the mean price are exact.
     """
     return (fact.groupBy(F.col("t_dat").alias("date"),
                          F.col("sales_channel_id").alias("channel"))
