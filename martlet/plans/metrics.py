@@ -159,8 +159,10 @@ def aggregate_column(df: DataFrame, m: Metric) -> Column:
 
 
 def _literal(value, dtype) -> Column:
-    """A comparison value converted to the column's type; unconvertible values become NULL."""
-    return F.lit(value).try_cast(dtype)
+    """A comparison value converted to the column's type through its text form;
+    values that do not convert (such as a number compared with a date) become NULL."""
+    text = None if value is None else str(value)
+    return F.lit(text).cast("string").try_cast(dtype)
 
 
 def filter_condition(df: DataFrame, f: Filter) -> Column:

@@ -28,7 +28,9 @@ class Warehouse:
     """Tables of the analytics warehouse for one input.
 
     With ``raw_dir`` the tables are derived from the raw Parquet inputs; with
-    ``stored_dir`` they are read from a built warehouse folder. ``sample``
+    ``stored_dir`` the eight tables are read from a built warehouse folder and
+    only the two audience datasets are derived (from the stored rfm and
+    customer tables). ``sample``
     keeps only the first rows of the transactions in file order.
     """
 
@@ -77,10 +79,14 @@ class Warehouse:
 
     @cached_property
     def daily_sales(self) -> DataFrame:
+        if self.stored_dir:
+            return self._stored("daily_sales")
         return sales.daily_sales(self.fact)
 
     @cached_property
     def monthly_metrics(self) -> DataFrame:
+        if self.stored_dir:
+            return self._stored("monthly_metrics")
         return sales.monthly_metrics(self.fact)
 
     @cached_property
@@ -89,14 +95,20 @@ class Warehouse:
 
     @cached_property
     def rfm(self) -> DataFrame:
+        if self.stored_dir:
+            return self._stored("rfm")
         return rfm.rfm(self.fact, self.as_of)
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
+        if self.stored_dir:
+            return self._stored("cohort_retention")
         return cohorts.cohort_retention(self.fact)
 
     @cached_property
     def category_monthly(self) -> DataFrame:
+        if self.stored_dir:
+            return self._stored("category_monthly")
         return sales.category_monthly(self.fact, self.articles)
 
     @cached_property

@@ -12,7 +12,8 @@ Folder layout: ``<out_dir>/<table>`` for each of the eight tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,24 +40,43 @@ def stored_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return _counts([(t, spark.read.parquet(f"{out_dir}/{t}")) for t in TABLES])
 
 
-def write_marts(spark: SparkSession, out_dir: str, as_of: str = rfm_ops.DEFAULT_AS_OF) -> None:
-    """Compute the five marts from the stored fact and dimensions and replace them."""
+def _run_all(tasks: list[Callable[[], None]], parallelism: int) -> None:
+    """Run independent table writes as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
+def write_marts(spark: SparkSession, out_dir: str, as_of: str = rfm_ops.DEFAULT_AS_OF,
+                parallelism: int = 5) -> None:
+    """Compute the five marts from the stored fact and dimensions and replace them.
+
+    The five marts are independent, so their jobs are submitted together and
+    Spark schedules their tasks side by side.
+    """
     stored = Warehouse(spark, stored_dir=out_dir, as_of=as_of)
     fact, articles = stored.fact, stored.articles
-    write_table(sales.daily_sales(fact), f"{out_dir}/daily_sales", sort_by=["date", "channel"])
-    write_table(sales.monthly_metrics(fact), f"{out_dir}/monthly_metrics",
-                sort_by=["month_date", "channel"])
-    # The per-customer base is read twice (cut points, then scores): keep it for both.
-    base = rfm_ops.rfm_base(fact, as_of).persist()
-    try:
-        cuts = exact_cut_points(base, rfm_ops.MEASURES)
-        write_table(rfm_ops.score_rfm(base, cuts), f"{out_dir}/rfm", sort_by=["customer_id"])
-    finally:
-        base.unpersist()
-    write_table(cohorts.cohort_retention(fact), f"{out_dir}/cohort_retention",
-                sort_by=["cohort_ym", "month_index"])
-    write_table(sales.category_monthly(fact, articles), f"{out_dir}/category_monthly",
-                sort_by=["month_date", "product_group", "department"])
+
+    def write_rfm() -> None:
+        # The per-customer base is read twice (cut points, then scores): keep it for both.
+        base = rfm_ops.rfm_base(fact, as_of).persist()
+        try:
+            cuts = exact_cut_points(base, rfm_ops.MEASURES)
+            write_table(rfm_ops.score_rfm(base, cuts), f"{out_dir}/rfm", sort_by=["customer_id"])
+        finally:
+            base.unpersist()
+
+    _run_all([
+        lambda: write_table(sales.daily_sales(fact), f"{out_dir}/daily_sales",
+                            sort_by=["date", "channel"]),
+        lambda: write_table(sales.monthly_metrics(fact), f"{out_dir}/monthly_metrics",
+                            sort_by=["month_date", "channel"]),
+        write_rfm,
+        lambda: write_table(cohorts.cohort_retention(fact), f"{out_dir}/cohort_retention",
+                            sort_by=["cohort_ym", "month_index"]),
+        lambda: write_table(sales.category_monthly(fact, articles), f"{out_dir}/category_monthly",
+                            sort_by=["month_date", "product_group", "department"]),
+    ], parallelism)
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, sample: int = 0,
@@ -72,12 +92,14 @@ def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, sample: int
     inputs = {t: raw.read_raw(spark, raw_dir, t)
               for t in (raw.TRANSACTIONS, raw.CUSTOMERS, raw.ARTICLES)}
     raw.validate_inputs(inputs)
-    write_table(clean.clean_articles(inputs[raw.ARTICLES]), f"{out_dir}/dim_article",
-                sort_by=["article_id"])
-    write_table(clean.clean_customers(inputs[raw.CUSTOMERS]), f"{out_dir}/dim_customer",
-                sort_by=["customer_id"])
     transactions = raw.prefix_sample(inputs[raw.TRANSACTIONS], sample)
-    write_fact(clean.clean_transactions(transactions), f"{out_dir}/fact_transaction")
+    _run_all([
+        lambda: write_table(clean.clean_articles(inputs[raw.ARTICLES]), f"{out_dir}/dim_article",
+                            sort_by=["article_id"]),
+        lambda: write_table(clean.clean_customers(inputs[raw.CUSTOMERS]),
+                            f"{out_dir}/dim_customer", sort_by=["customer_id"]),
+        lambda: write_fact(clean.clean_transactions(transactions), f"{out_dir}/fact_transaction"),
+    ], 3)
     write_marts(spark, out_dir, as_of)
     return stored_counts(spark, out_dir)
 

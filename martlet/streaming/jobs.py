@@ -82,8 +82,8 @@ def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the daily sales mart current as transaction files arrive.
 
-    Partials per batch: exact spend, item and priced-row counts per (day,
-    channel), and the distinct customers and articles per (day, channel), so
+    Partials per batch: exact spend, item and priced-row counts per day,
+    channel and customer, and the distinct articles per day and channel, so
     that distinct counts stay exact across batches.
     """
     state, mart = f"{work_dir}/state", f"{work_dir}/daily_sales"
@@ -95,24 +95,22 @@ def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
         months = _touched(batch, "month")
         if not months:
             return
-        cells = batch.groupBy("month", "date", "channel").agg(
+        keys = ["month", "date", "channel"]
+        # Customer-day partials carry the sums; article-day rows carry the article ids.
+        customer_day = batch.groupBy(*keys, "customer_id").agg(
             price_sum("price").alias("spend"), F.count(F.lit(1)).alias("items"),
             F.count("price").alias("priced"))
-        _write_batch_part(cells, f"{state}/cells", "month", batch_id)
-        _write_batch_part(batch.select("month", "date", "channel", "customer_id").distinct(),
-                          f"{state}/customers", "month", batch_id)
-        _write_batch_part(batch.select("month", "date", "channel", "article_id").distinct(),
-                          f"{state}/articles", "month", batch_id)
+        _write_batch_part(customer_day, f"{state}/customer_day", "month", batch_id)
+        _write_batch_part(batch.select(*keys, "article_id").distinct(),
+                          f"{state}/article_day", "month", batch_id)
         in_months = F.col("month").isin(months)
-        keys = ["month", "date", "channel"]
-        c = spark.read.parquet(f"{state}/cells").where(in_months).groupBy(*keys).agg(
-            F.sum("spend").alias("spend"), F.sum("items").alias("items"),
-            F.sum("priced").alias("priced"))
-        cu = spark.read.parquet(f"{state}/customers").where(in_months) \
-            .groupBy(*keys).agg(F.countDistinct("customer_id").alias("customers"))
-        ar = spark.read.parquet(f"{state}/articles").where(in_months) \
+        c = (spark.read.parquet(f"{state}/customer_day").where(in_months).groupBy(*keys)
+             .agg(F.sum("spend").alias("spend"), F.sum("items").alias("items"),
+                  F.sum("priced").alias("priced"),
+                  F.countDistinct("customer_id").alias("customers")))
+        ar = spark.read.parquet(f"{state}/article_day").where(in_months) \
             .groupBy(*keys).agg(F.countDistinct("article_id").alias("articles"))
-        rows = c.join(cu, keys).join(ar, keys).select(
+        rows = c.join(ar, keys).select(
             "month", "date", "channel", round_half_away("spend", 2).alias("gmv"),
             F.col("items").cast("long").alias("items"), "customers", "articles",
             mean_round("spend", "priced", 2).alias("avg_price"))
