@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.operators import approx, audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
 from martlet import session
 from martlet.plans import dashboard, metrics, warehouse
-from martlet.plans.tables import TABLES, Warehouse
+from martlet.plans.tables import DATASETS, TABLES, Warehouse
 from martlet.sources import clean, raw
 from martlet.sources.tables import read_fact, write_fact
 from martlet.streaming import jobs as streaming
@@ -320,9 +320,19 @@ def _stored_datasets(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
 
 def dashboard_verify(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Run every saved chart spec of ``chart_specs`` and record its outcome."""
+    """Run every saved chart spec of ``chart_specs`` and record its outcome.
+
+    The two audience datasets are a handful of rows derived by a join; they are
+    kept in memory while the specs run so that each spec does not redo the join.
+    """
     specs = raw.read_raw(spark, raw_dir, raw.CHART_SPECS)
-    return dashboard.verify_specs(spark, specs, _stored_datasets(spark, raw_dir))
+    datasets = _stored_datasets(spark, raw_dir)
+    derived = [datasets[n].persist() for n in DATASETS]
+    try:
+        return dashboard.verify_specs(spark, specs, datasets)
+    finally:
+        for df in derived:
+            df.unpersist()
 
 
 def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
