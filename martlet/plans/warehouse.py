@@ -37,7 +37,8 @@ def _counts(parts: list[tuple[str, DataFrame]], name_col: str = "table_name") ->
 
 def stored_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Row counts of the eight tables as read back from ``out_dir``."""
-    return _counts([(t, spark.read.parquet(f"{out_dir}/{t}")) for t in TABLES])
+    stored = Warehouse(spark, stored_dir=out_dir)
+    return _counts([(t, stored.table(t)) for t in TABLES])
 
 
 def _run_all(tasks: list[Callable[[], None]], parallelism: int) -> None:

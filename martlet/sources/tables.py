@@ -15,10 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import (
+    DateType, DoubleType, IntegerType, StringType, StructField, StructType,
+)
 
 from martlet.sources.clean import FACT_COLUMNS
 
 FACT_PARTITION = "t_month"
+# Stored fact schema, partition column last; reading with it also works for an empty table.
+FACT_SCHEMA = StructType([
+    StructField("t_dat", DateType()), StructField("customer_id", StringType()),
+    StructField("article_id", StringType()), StructField("price", DoubleType()),
+    StructField("sales_channel_id", IntegerType()), StructField(FACT_PARTITION, DateType()),
+])
 MODES = {"replace": "overwrite", "append": "append", "overwrite": "overwrite"}
 
 
@@ -62,7 +71,7 @@ def read_fact(spark: SparkSession, path: str, start: str | None = None,
     A day range also restricts the month partitions, so only the matching
     folders are listed and scanned.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(FACT_SCHEMA).parquet(path)
     if start is not None:
         df = df.where((F.col(FACT_PARTITION) >= F.trunc(F.lit(start).cast("date"), "month"))
                       & (F.col("t_dat") >= F.lit(start).cast("date")))

@@ -108,3 +108,25 @@ def test_register_views_is_repeatable(spark):
               jobs.register_views(spark, data_dir("sf0.001")).collect()}
     assert first == second and len(first) == 10
     assert spark.table("rfm").count() == first["rfm"]
+
+
+def test_empty_transactions_give_empty_marts(spark, tmp_path):
+    src = data_dir("sf0.001")
+    for t in ("customers", "articles"):
+        pq.write_table(pq.read_table(f"{src}/{t}.parquet"), tmp_path / f"{t}.parquet")
+    tx = pq.read_table(f"{src}/transactions_train.parquet").slice(0, 0)
+    pq.write_table(tx, tmp_path / "transactions_train.parquet")
+    counts = {r["table_name"]: r["row_count"] for r in
+              warehouse.build_warehouse(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert counts["dim_article"] > 0 and counts["dim_customer"] > 0
+    assert all(counts[t] == 0 for t in ("fact_transaction", "daily_sales", "monthly_metrics",
+                                        "rfm", "cohort_retention", "category_monthly"))
+
+
+def test_command_line_build_and_inspect(spark, tmp_path, capsys):
+    from martlet import cli
+    out = str(tmp_path / "wh")
+    assert cli.main(["build", "--raw", data_dir("sf0.001"), "--out", out, "--sample", "100"]) == 0
+    assert "fact_transaction: 100 rows" in capsys.readouterr().out
+    assert cli.main(["inspect", "--raw", data_dir("sf0.001"), "--out", out]) == 0
+    assert "== 9. top product groups" in capsys.readouterr().out
