@@ -110,3 +110,26 @@ def _parses(text: str) -> bool:
     except json.JSONDecodeError:
         return False
     return True
+
+
+def test_dashboard_refresh_matches_each_chart(spark, sf001):
+    from martlet import jobs
+    refreshed = {r["chart"]: r["row_count"] for r in jobs.dashboard_refresh(spark, sf001).collect()}
+    assert set(refreshed) == {c.key for c in dashboard.CHARTS}
+    for key, rows in refreshed.items():
+        assert getattr(jobs, key)(spark, sf001).count() == rows, key
+
+
+def test_inspect_report_lines_follow_the_checks(spark, sf001):
+    from martlet import jobs
+    lines = jobs.inspect_report(spark, sf001).collect()
+    per_check = {}
+    for r in lines:
+        per_check[r["check"]] = per_check.get(r["check"], 0) + 1
+    expected = [jobs.totals, jobs.channel_share, jobs.month_range, jobs.edge_months,
+                jobs.segment_spend, jobs.segment_share, jobs.retention_overview,
+                jobs.repurchase_overview, jobs.top_product_groups]
+    assert per_check == {i + 1: f(spark, sf001).count() for i, f in enumerate(expected)}
+    gmv = next(r["line"] for r in lines if r["check"] == 1 and r["line"].startswith("gmv"))
+    total = {r["metric"]: r["value"] for r in jobs.totals(spark, sf001).collect()}["gmv"]
+    assert gmv == f"gmv | {total}"
