@@ -158,26 +158,25 @@ def aggregate_column(df: DataFrame, m: Metric) -> Column:
     return out.alias(m.label)
 
 
-def _literal(value, dtype) -> Column:
-    """A comparison value converted to the column's type through its text form;
-    values that do not convert (such as a number compared with a date) become NULL."""
-    text = None if value is None else str(value)
-    return F.lit(text).cast("string").try_cast(dtype)
+def _literal(value) -> Column:
+    """A comparison value as a literal; Spark's own type coercion applies, so a
+    value that cannot be compared with the column (a number against a date or
+    against non-numeric text) makes the query fail rather than silently match."""
+    return F.lit(value)
 
 
 def filter_condition(df: DataFrame, f: Filter) -> Column:
     """Boolean condition of one simple filter."""
     _check_columns(df, [f.column], "filter")
     c = F.col(f.column)
-    dtype = df.schema[f.column].dataType
     op = (f.operator or "==").upper()
     if op in ("IS NULL", "IS NOT NULL"):
         return c.isNull() if op == "IS NULL" else c.isNotNull()
     if op in ("IN", "NOT IN"):
         values = f.value if isinstance(f.value, (list, tuple)) else [f.value]
-        cond = c.isin(*[_literal(v, dtype) for v in values])
+        cond = c.isin(*[_literal(v) for v in values])
         return cond if op == "IN" else ~cond
-    v = _literal(f.value, dtype)
+    v = _literal(f.value)
     comparisons = {"==": c == v, "=": c == v, "!=": c != v, "<>": c != v,
                    "<": c < v, "<=": c <= v, ">": c > v, ">=": c >= v}
     if op in comparisons:

@@ -53,7 +53,8 @@ def test_metric_filter_operators(sales):
     assert count(Filter("channel", "NOT IN", [1])) == 28
     assert count(Filter("channel", "IS NULL")) == 1
     assert count(Filter("gmv", ">=", 50), Filter("channel", "==", 2)) == 4
-    assert count(Filter("seg", "<=", 2)) == 0
+    with pytest.raises(Exception):
+        count(Filter("seg", "<=", 2))
     with pytest.raises(MetricSpecError):
         count(Filter("nope", "==", 1))
 
