@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.operators import approx, audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
 from martlet import session
 from martlet.plans import dashboard, metrics, warehouse
-from martlet.plans.tables import DATASETS, TABLES, Warehouse
+from martlet.plans.tables import TABLES, Warehouse
 from martlet.sources import clean, raw
 from martlet.sources.tables import read_fact, write_fact
 from martlet.streaming import jobs as streaming
@@ -322,16 +322,19 @@ def _stored_datasets(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def dashboard_verify(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run every saved chart spec of ``chart_specs`` and record its outcome.
 
-    The two audience datasets are a handful of rows derived by a join; they are
-    kept in memory while the specs run so that each spec does not redo the join.
+    The marts and audience datasets the specs read are derived once from the raw
+    tables and kept (memory, spilling to disk) while the specs run, so no spec
+    re-derives them and the fact is never rewritten just to check charts.
     """
-    specs = raw.read_raw(spark, raw_dir, raw.CHART_SPECS)
-    datasets = _stored_datasets(spark, raw_dir)
-    derived = [datasets[n].persist() for n in DATASETS]
+    wh = _wh(spark, raw_dir)
+    datasets = {n: wh.table(n) for n in dashboard.DATASET_NAMES}
+    kept = [datasets[n].persist() for n in dashboard.DATASET_NAMES
+            if n not in ("fact_transaction", "dim_customer", "dim_article")]
     try:
-        return dashboard.verify_specs(spark, specs, datasets)
+        return dashboard.verify_specs(spark, raw.read_raw(spark, raw_dir, raw.CHART_SPECS),
+                                      datasets)
     finally:
-        for df in derived:
+        for df in kept:
             df.unpersist()
 
 

@@ -127,7 +127,11 @@ def _verify_one(spec_row, datasets: Mapping[str, DataFrame]) -> tuple:
             raise MetricSpecError(f"unknown dataset {spec_row['dataset']!r}")
         spec = parse_spec(spec_row["params"], spec_row["viz_type"],
                           default_limit=DEFAULT_ROW_LIMIT)
-        rows = run_spec(datasets[spec_row["dataset"]], spec).count()
+        # Rows after the limit are min(groups, limit): the query runs in full, unordered.
+        limit = spec.row_limit
+        spec.row_limit = None
+        groups = run_spec(datasets[spec_row["dataset"]], spec, ordered=False).count()
+        rows = min(groups, limit) if limit else groups
         return (spec_id, name, "OK", rows, None)
     except Exception as exc:
         message = f"{type(exc).__name__}: {exc}".strip()

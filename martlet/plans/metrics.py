@@ -205,12 +205,13 @@ def _unique(metrics: Sequence[Metric]) -> list[Metric]:
 
 def metric_query(df: DataFrame, metrics: Sequence[Metric], groupby: Sequence[str] = (),
                  row_limit: int | None = DEFAULT_ROW_LIMIT,
-                 filters: Sequence[Filter] = ()) -> DataFrame:
+                 filters: Sequence[Filter] = (), ordered: bool = True) -> DataFrame:
     """Labelled metrics by zero or more dimensions, top ``row_limit`` rows.
 
     Rows are ordered by the first metric descending, then the dimensions
-    ascending with NULLs last, so the limit keeps a well-defined set. A metric
-    label repeated in the spec is computed once.
+    ascending with NULLs last, so the limit keeps a well-defined set
+    (``ordered=False`` skips the ordering when only the row count matters). A
+    metric label repeated in the spec is computed once.
     """
     metrics = _unique(metrics)
     if not metrics:
@@ -220,8 +221,10 @@ def metric_query(df: DataFrame, metrics: Sequence[Metric], groupby: Sequence[str
     aggs = [aggregate_column(df, m) for m in metrics]
     base = metric_filter(df, filters)
     out = base.groupBy(*dims).agg(*aggs) if dims else base.agg(*aggs)
-    order = [F.col(metrics[0].label).desc_nulls_last()] + [F.col(d).asc_nulls_last() for d in dims]
-    out = out.orderBy(*order)
+    if ordered:
+        order = [F.col(metrics[0].label).desc_nulls_last()] + [F.col(d).asc_nulls_last()
+                                                                 for d in dims]
+        out = out.orderBy(*order)
     if row_limit:
         out = out.limit(int(row_limit))
     return out
@@ -268,12 +271,13 @@ def metric_timeseries(df: DataFrame, metrics: Sequence[Metric], time_column: str
     return out
 
 
-def run_spec(df: DataFrame, spec: MetricSpec, bucket_time: bool = False) -> DataFrame:
+def run_spec(df: DataFrame, spec: MetricSpec, bucket_time: bool = False,
+             ordered: bool = True) -> DataFrame:
     """Run a normalised spec; with ``bucket_time`` a time column and grain group too."""
     if bucket_time and spec.time_column and spec.time_grain:
         return metric_timeseries(df, spec.metrics, spec.time_column, spec.time_grain,
                                  spec.time_range, spec.groupby, spec.filters, spec.row_limit)
-    return metric_query(df, spec.metrics, spec.groupby, spec.row_limit, spec.filters)
+    return metric_query(df, spec.metrics, spec.groupby, spec.row_limit, spec.filters, ordered)
 
 
 def with_percent(df: DataFrame, metric_label: str, pct_label: str) -> DataFrame:
