@@ -15,7 +15,7 @@ from martlet.functions.dates import month_start, ym_label
 from martlet.functions.numeric import (
     price_sum, mean_round, money_sum, ratio_round, round_half_away,
 )
-from martlet.plans.joins import join_dimension
+from martlet.plans.joins import fits_broadcast
 
 
 def _items() -> F.Column:
@@ -84,17 +84,27 @@ def category_monthly(fact: DataFrame, articles: DataFrame,
     """Per month, product group and department: GMV, items and distinct customers.
 
     Only articles known to the catalogue count (inner join on the exact
-    ``article_id`` text). The catalogue is broadcast when its row count is
-    within the limit, so the fact is never shuffled for the join; a larger
-    catalogue falls back to a shuffled join.
+    ``article_id`` text). A catalogue within the broadcast limit is sent to
+    every task, so the fact is never shuffled for the join. A larger catalogue
+    is joined after the fact has been reduced to per month, article and
+    customer partials (exact spend, item count), so the shuffled join moves
+    aggregated rows and repeat purchases of a popular article collapse first.
     """
     catalogue = articles.select("article_id", "product_group_name", "department_name")
-    joined = join_dimension(fact, catalogue, "article_id", max_broadcast_rows)
-    return (joined.groupBy(month_start(F.col("t_dat")).alias("month_date"),
+    keyed = fact.select(month_start(F.col("t_dat")).alias("month_date"), "article_id",
+                        "customer_id", "price")
+    if fits_broadcast(catalogue, max_broadcast_rows):
+        joined = keyed.join(F.broadcast(catalogue), "article_id")
+        spend, items = price_sum("price"), _items()
+    else:
+        partials = keyed.groupBy("month_date", "article_id", "customer_id").agg(
+            price_sum("price").alias("spend"), _items().alias("n"))
+        joined = partials.join(catalogue, "article_id")
+        spend, items = F.sum("spend"), F.sum("n")
+    return (joined.groupBy("month_date",
                            F.col("product_group_name").alias("product_group"),
                            F.col("department_name").alias("department"))
-            .agg(price_sum("price").alias("_spend"),
-                 _items().alias("items"),
+            .agg(spend.alias("_spend"), items.cast("long").alias("items"),
                  F.countDistinct("customer_id").alias("customers"))
             .select(ym_label(F.col("month_date")).alias("month"), "month_date",
                     "product_group", "department",

@@ -1,14 +1,13 @@
-"""Joining facts to dimensions with a checked broadcast.
+"""The size check in front of every broadcast join.
 
 A dimension is broadcast only after its row count has been measured and found
-within a limit; beyond the limit the join is left to Spark's shuffled join
-(with adaptive execution splitting skewed partitions).
+within a limit; beyond the limit the caller takes a shuffled join (with
+adaptive execution splitting skewed partitions).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Row limit for broadcasting a dimension: a million narrow rows are a few tens of MB.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -19,10 +18,3 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
     return df.limit(limit + 1).count() <= limit
 
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str],
-                   max_broadcast_rows: int | None = None,
-                   how: str = "inner") -> DataFrame:
-    """Join a large fact to a dimension, broadcasting the dimension when it is small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_broadcast_rows) else dim
-    return fact.join(side, on, how)

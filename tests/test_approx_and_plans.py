@@ -104,6 +104,13 @@ def test_large_catalogue_falls_back_to_shuffled_join(spark, wh):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_both_catalogue_join_paths_agree(spark):
+    from tests.conftest import rows_of
+    wh = Warehouse(spark, raw_dir=data_dir("odd"))
+    assert rows_of(sales.category_monthly(wh.fact, wh.articles)) == \
+        rows_of(sales.category_monthly(wh.fact, wh.articles, max_broadcast_rows=10))
+
+
 def test_fact_date_range_prunes_partitions(spark, tmp_path):
     path = str(tmp_path / "fact")
     write_fact(Warehouse(spark, raw_dir=data_dir("sf0.001")).fact, path)
