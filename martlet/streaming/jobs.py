@@ -54,8 +54,12 @@ def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoi
 
 
 def _write_batch_part(df: DataFrame, path: str, partition: str, batch_id: int) -> None:
-    """Write one micro-batch's partials, replacing an earlier attempt of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    """Write one micro-batch's partials, replacing an earlier attempt of the same batch.
+
+    Rows are rebalanced by the partition column first, so adaptive execution
+    writes a few well-sized files per month instead of one per task and month.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", partition)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition, "batch_id").parquet(path))
 
@@ -66,8 +70,9 @@ def _touched(batch: DataFrame, column: str) -> list:
 
 
 def _publish(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the published partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the published partitions present in ``df`` (rebalanced as above)."""
+    (df.hint("rebalance", partition)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
