@@ -130,3 +130,17 @@ def test_command_line_build_and_inspect(spark, tmp_path, capsys):
     assert "fact_transaction: 100 rows" in capsys.readouterr().out
     assert cli.main(["inspect", "--raw", data_dir("sf0.001"), "--out", out]) == 0
     assert "== 9. top product groups" in capsys.readouterr().out
+
+
+def test_rerun_repairs_a_damaged_build(spark, tmp_path):
+    import shutil
+    out_dir = str(tmp_path / "wh")
+    warehouse.build_warehouse(spark, data_dir("sf0.001"), out_dir)
+    before = _snapshot(spark, out_dir)
+    # Damage made for the test: one mart lost, one partition of the fact lost.
+    shutil.rmtree(os.path.join(out_dir, "rfm"))
+    months = sorted(p for p in os.listdir(os.path.join(out_dir, "fact_transaction"))
+                    if p.startswith("t_month="))
+    shutil.rmtree(os.path.join(out_dir, "fact_transaction", months[0]))
+    warehouse.build_warehouse(spark, data_dir("sf0.001"), out_dir)
+    assert _snapshot(spark, out_dir) == before
