@@ -4,13 +4,16 @@ Exact quantiles need the rank of a few values among all values. Instead of
 sorting all values in one task:
 
 1. the values are counted per distinct value (a distributed aggregation whose
-   result is kept for the next two steps);
+   result is kept for the following steps);
 2. the distinct values are spread over coarse buckets whose order follows the
    values (16 buckets per doubling of magnitude, so at most a few thousand per
-   column whatever the data) and only the bucket counts come to the driver;
-3. from the running bucket totals the driver knows which bucket holds each
-   wanted rank, and only those buckets are ranked, by a window partitioned by
-   bucket. The handful of values found there give the quantiles.
+   column whatever the data); only per-bucket counts, bounds and sizes come to
+   the driver, which finds the bucket holding each wanted rank;
+3. while such a range still holds more than ``MAX_RANKED_VALUES`` distinct
+   values it is cut into ``SPLIT`` equal sub-ranges and narrowed the same way,
+   so no single task ever ranks an unbounded set;
+4. each final range is ranked by a window partitioned by target, and the
+   handful of values found there give the quantiles.
 
 Quantile ``p`` of ``k`` sorted values ``v0..v(k-1)`` is taken at position
 ``p * (k - 1)``, interpolating linearly between the neighbouring values.
@@ -26,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 BUCKETS_PER_OCTAVE = 16
+# Distinct values one task may rank at the last step, and the fan-out of a narrowing step.
+MAX_RANKED_VALUES = 1_000_000
+SPLIT = 4096
 
 
 def _stack(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,58 +54,86 @@ def _schema(n: int) -> StructType:
                       + [StructField(f"q{i + 1}", DoubleType()) for i in range(n)])
 
 
+def _ranges(spark, targets: dict[int, tuple]) -> DataFrame:
+    """Small table of target ranges: ``tid, measure, lo, hi, offset``."""
+    rows = F.array(*[F.struct(F.lit(t).alias("tid"), F.lit(m).alias("measure"),
+                              F.lit(lo).cast("double").alias("lo"),
+                              F.lit(hi).cast("double").alias("hi"),
+                              F.lit(off).cast("long").alias("offset"))
+                     for t, (m, _, off, lo, hi, _) in targets.items()])
+    return spark.range(1).select(F.explode(rows).alias("t")).select("t.*")
+
+
+def _in_range(hist: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Histogram rows inside each target's value range (the range table is broadcast)."""
+    r = ranges.withColumnRenamed("measure", "r_measure")
+    return hist.join(F.broadcast(r), (F.col("measure") == F.col("r_measure"))
+                     & (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+
+
+def _locate(parts: list, rank: int, offset: int):
+    """The part (sorted by key) holding ``rank``: (offset before it, lo, hi, distinct)."""
+    for p in parts:
+        if offset <= rank < offset + p["n"]:
+            return offset, p["lo"], p["hi"], p["d"]
+        offset += p["n"]
+    raise ValueError(f"rank {rank} outside the counted values")
+
+
 def exact_cut_points(df: DataFrame, columns: Sequence[str],
                      probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict[str, tuple]:
     """``{column: (quantile per probability)}``; a column without values gives NULLs."""
+    spark = df.sparkSession
     hist = (_stack(df, columns).groupBy("measure", "value")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("bucket", _bucket(F.col("value")))
-            .persist())
+            .agg(F.count(F.lit(1)).alias("c")).persist())
     try:
-        buckets = (hist.groupBy("measure", "bucket").agg(F.sum("c").alias("n"))
-                   .orderBy("measure", "bucket").collect())
-        # Running totals per column: bucket -> rank of its first value.
-        offsets: dict[str, list[tuple[int, int, int]]] = {}
-        for row in buckets:
-            runs = offsets.setdefault(row["measure"], [])
-            start = runs[-1][1] + runs[-1][2] if runs else 0
-            runs.append((row["bucket"], start, row["n"]))
-        wanted: dict[tuple[str, int], list[int]] = {}
+        stats = (hist.groupBy("measure", _bucket(F.col("value")).alias("key"))
+                 .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"),
+                      F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
+        by_measure: dict[str, list] = {}
+        for row in sorted(stats, key=lambda r: (r["measure"], r["key"])):
+            by_measure.setdefault(row["measure"], []).append(row)
+        # Each wanted rank becomes a target: (measure, rank, offset, lo, hi, distinct).
         plan: dict[str, list[tuple[int, int, float]]] = {}
-        for measure, runs in offsets.items():
-            k = runs[-1][1] + runs[-1][2]
+        targets: dict[int, tuple] = {}
+        for measure, parts in by_measure.items():
+            k = sum(p["n"] for p in parts)
             for p in probs:
                 pos = p * (k - 1)
                 lo = math.floor(pos)
                 hi = min(lo + 1, k - 1)
                 plan.setdefault(measure, []).append((lo, hi, pos - lo))
                 for rank in (lo, hi):
-                    bucket = next(b for b, start, n in runs if start <= rank < start + n)
-                    wanted.setdefault((measure, bucket), []).append(rank)
+                    if (measure, rank) not in {(t[0], t[1]) for t in targets.values()}:
+                        targets[len(targets)] = (measure, rank, *_locate(parts, rank, 0))
+        # Narrow ranges that still hold too many distinct values to rank in one task.
+        while any(t[5] > MAX_RANKED_VALUES for t in targets.values()):
+            wide = {tid: t for tid, t in targets.items() if t[5] > MAX_RANKED_VALUES}
+            inside = _in_range(hist, _ranges(spark, wide))
+            width = (F.col("hi") - F.col("lo")) / F.lit(float(SPLIT))
+            sub = F.least(F.floor((F.col("value") - F.col("lo")) / width).cast("long"),
+                          F.lit(SPLIT - 1))
+            rows = (inside.groupBy("tid", sub.alias("key"))
+                    .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d"),
+                         F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
+            for tid, (measure, rank, offset, _, _, _) in wide.items():
+                parts = sorted((r for r in rows if r["tid"] == tid), key=lambda r: r["key"])
+                targets[tid] = (measure, rank, *_locate(parts, rank, offset))
         values: dict[tuple[str, int], float] = {}
-        if wanted:
-            base = {(m, b): start for m, runs in offsets.items() for b, start, _ in runs}
-            keys = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(b).cast("long").alias("b"),
-                                      F.lit(base[(m, b)]).cast("long").alias("o"))
-                             for (m, b) in wanted])
-            targets = (df.sparkSession.range(1).select(F.explode(keys).alias("t"))
-                       .select(F.col("t.m").alias("measure"), F.col("t.b").alias("bucket"),
-                               F.col("t.o").alias("offset")))
-            within = Window.partitionBy("measure", "bucket").orderBy("value") \
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            # Only the target buckets (a few per column) are ranked.
-            ranked = (hist.join(F.broadcast(targets), ["measure", "bucket"])
-                      .withColumn("last", F.col("offset") + F.sum("c").over(within) - 1)
+        if targets:
+            ranked = (_in_range(hist, _ranges(spark, targets))
+                      .withColumn("last", F.col("offset") - 1 + F.sum("c").over(
+                          Window.partitionBy("tid").orderBy("value")
+                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                       .withColumn("first", F.col("last") - F.col("c") + 1))
-            ranks = sorted({(m, r) for (m, _), rs in wanted.items() for r in rs})
-            hit = None
-            for m, r in ranks:
-                cond = (F.col("measure") == m) & (F.col("first") <= r) & (F.col("last") >= r)
-                hit = cond if hit is None else hit | cond
-            rows = ranked.where(hit).select("measure", "value", "first", "last").collect()
-            for m, r in ranks:
-                values[(m, r)] = next(x["value"] for x in rows
-                                      if x["measure"] == m and x["first"] <= r <= x["last"])
+            rank_of = F.element_at(F.create_map(*[x for tid, t in targets.items()
+                                                  for x in (F.lit(tid), F.lit(t[1]))]),
+                                   F.col("tid"))
+            hits = ranked.where((F.col("first") <= rank_of) & (rank_of <= F.col("last"))) \
+                .select("tid", "value").collect()
+            for row in hits:
+                measure, rank = targets[row["tid"]][:2]
+                values[(measure, rank)] = row["value"]
     finally:
         hist.unpersist()
     out = {}

@@ -133,3 +133,23 @@ def test_edge_months_with_few_months(spark):
         [(dt.date(2020, m, 1), 1, 1.0, 1, 1) for m in (1, 2, 3, 4)],
         "month_date date, channel int, gmv double, items bigint, customers bigint")
     assert summaries.edge_months(monthly).count() == 4
+
+
+def test_exact_quantiles_narrowing_rounds(spark, monkeypatch):
+    # Tiny limits force several narrowing rounds over made-up continuous values.
+    monkeypatch.setattr(quantiles, "MAX_RANKED_VALUES", 3)
+    monkeypatch.setattr(quantiles, "SPLIT", 4)
+    rng = random.Random(3)
+    values = [rng.gauss(50, 0.01) for _ in range(500)] + [50.0] * 20 + [-7.25, 1e6]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = (0.0, 0.25, 0.5, 0.9, 1.0)
+    got = quantiles.exact_cut_points(df, ["x"], probs)["x"]
+    xs = sorted(values)
+    k = len(xs)
+    for p, cut in zip(probs, got):
+        pos = p * (k - 1)
+        lo = int(pos)
+        hi = min(lo + 1, k - 1)
+        frac = pos - lo
+        want = xs[lo] if frac == 0 else xs[lo] + (xs[hi] - xs[lo]) * frac
+        assert cut == want
