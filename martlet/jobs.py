@@ -349,9 +349,9 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def metric_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A declarative metric spec: customers, spend and mean items per RFM segment and
     recency score, top 20 by customers."""
-    spec = {"metrics": [dashboard.m("customer_id", "COUNT_DISTINCT", "customers"),
-                        dashboard.m("monetary", "SUM", "monetary"),
-                        dashboard.m("frequency", "AVG", "avg_frequency")],
+    spec = {"metrics": [dashboard.saved_metric("customer_id", "COUNT_DISTINCT", "customers"),
+                        dashboard.saved_metric("monetary", "SUM", "monetary"),
+                        dashboard.saved_metric("frequency", "AVG", "avg_frequency")],
             "groupby": ["segment", "r_score"], "row_limit": 20}
     return metrics.run_spec(_wh(spark, raw_dir).rfm, metrics.parse_spec(spec, "table"))
 
@@ -359,7 +359,7 @@ def metric_query(spark: SparkSession, raw_dir: str) -> DataFrame:
 def metric_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A metric spec with simple WHERE filters: store-channel days with at least
     ten items, GMV and items by channel and month, filters applied before aggregating."""
-    spec = {"metrics": [dashboard.m("gmv", "SUM", "gmv"), dashboard.m("items", "SUM", "items")],
+    spec = {"metrics": [dashboard.saved_metric("gmv", "SUM", "gmv"), dashboard.saved_metric("items", "SUM", "items")],
             "groupby": ["channel"],
             "adhoc_filters": [
                 {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "channel",
