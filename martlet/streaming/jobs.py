@@ -13,6 +13,11 @@ off. Exactly-once results come from two mechanisms:
 
 The mart jobs recompute only the months a batch touched (late rows touch old
 ones), reading the partials of just those month partitions.
+
+Each job comes in two forms: ``start_*`` starts a long-running query that
+picks up new files every ``processing_time`` and returns its handle, and the
+plain function processes every file that has arrived, stops, and returns the
+resulting table.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.dates import month_start
 from martlet.functions.numeric import price_sum, mean_round, money_sum, ratio_round, round_half_away
@@ -30,26 +36,42 @@ from martlet.sources.tables import FACT_PARTITION, read_fact, table_exists
 from martlet.streaming.source import transaction_stream
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    """Start a stream that processes everything available, then stops."""
-    query = query_builder.option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
+def _start(query_builder, checkpoint: str, processing_time: str | None) -> StreamingQuery:
+    """Start a stream: every ``processing_time`` for a long-running service, or once
+    over everything available when ``processing_time`` is None."""
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if processing_time:
+        return builder.trigger(processingTime=processing_time).start()
+    return builder.trigger(availableNow=True).start()
+
+
+def _finish(query: StreamingQuery) -> None:
+    """Wait until a run over the available files has ended."""
     query.awaitTermination()
     query.stop()
 
 
-def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append arriving transaction files to the fact table, each row exactly once.
+def start_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoint: str,
+                      processing_time: str | None = "1 minute",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start appending arriving transaction files to the fact table, exactly once.
 
     Rows are cleaned like a batch build (date only, nothing filtered) and
-    written month-partitioned. Returns the fact table as read back.
+    written month-partitioned through Spark's file sink, whose commit log makes
+    every file count once across restarts.
     """
     stream = clean_transactions(transaction_stream(spark, raw_dir, max_files_per_trigger))
     laid_out = stream.withColumn(FACT_PARTITION, F.trunc("t_dat", "month"))
     writer = (laid_out.writeStream.format("parquet").outputMode("append")
               .partitionBy(FACT_PARTITION).option("path", fact_path))
-    _run(writer, checkpoint)
+    return _start(writer, checkpoint, processing_time)
+
+
+def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append every transaction file not yet loaded, then return the fact table."""
+    _finish(start_fact_stream(spark, raw_dir, fact_path, checkpoint, None,
+                              max_files_per_trigger))
     return read_fact(spark, fact_path)
 
 
@@ -78,14 +100,19 @@ def _publish(df: DataFrame, path: str, partition: str) -> None:
 
 def _foreach(spark: SparkSession, raw_dir: str, checkpoint: str,
              handler: Callable[[DataFrame, int], None],
-             max_files_per_trigger: int | None) -> None:
+             max_files_per_trigger: int | None,
+             processing_time: str | None = None) -> StreamingQuery:
     stream = clean_transactions(transaction_stream(spark, raw_dir, max_files_per_trigger))
-    _run(stream.writeStream.foreachBatch(handler), checkpoint)
+    return _start(stream.writeStream.foreachBatch(handler), checkpoint, processing_time)
 
 
-def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily sales mart current as transaction files arrive.
+DAILY_COLUMNS = ["date", "channel", "gmv", "items", "customers", "articles", "avg_price"]
+MONTHLY_COLUMNS = ["month_date", "channel", "gmv", "items", "customers", "repeat_customers",
+                   "repurchase_rate"]
+
+
+def _daily_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler of the daily sales mart.
 
     Partials per batch: exact spend, item and priced-row counts per day,
     channel and customer, and the distinct articles per day and channel, so
@@ -121,15 +148,27 @@ def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
             mean_round("spend", "priced", 2).alias("avg_price"))
         _publish(rows, mart, "month")
 
-    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
-    return read_published(spark, mart, ["date", "channel", "gmv", "items", "customers",
-                                        "articles", "avg_price"])
+    return handle
 
 
-def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
-                           min_items: int = 2, max_files_per_trigger: int | None = None
-                           ) -> DataFrame:
-    """Keep monthly GMV, customers and repurchase rate current as files arrive.
+def start_daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                             processing_time: str | None = "1 minute",
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start keeping ``<work_dir>/daily_sales`` current as transaction files arrive."""
+    return _foreach(spark, raw_dir, f"{work_dir}/checkpoint", _daily_handler(spark, work_dir),
+                    max_files_per_trigger, processing_time)
+
+
+def daily_sales_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the daily sales mart up to date with every arrived file and return it."""
+    _finish(start_daily_sales_stream(spark, raw_dir, work_dir, None, max_files_per_trigger))
+    return read_published(spark, f"{work_dir}/daily_sales", DAILY_COLUMNS)
+
+
+def _monthly_handler(spark: SparkSession, work_dir: str,
+                     min_items: int) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler of the monthly metrics mart.
 
     A customer's items in one month and channel accumulate across batches, so
     a repeat customer may appear only with a later file.
@@ -158,9 +197,25 @@ def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
                         ratio_round("repeat_customers", "customers", 2).alias("repurchase_rate")))
         _publish(rows, mart, "month_date")
 
-    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
-    return read_published(spark, mart, ["month_date", "channel", "gmv", "items", "customers",
-                                        "repeat_customers", "repurchase_rate"])
+    return handle
+
+
+def start_monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                                 min_items: int = 2, processing_time: str | None = "1 minute",
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start keeping ``<work_dir>/monthly_metrics`` current as transaction files arrive."""
+    return _foreach(spark, raw_dir, f"{work_dir}/checkpoint",
+                    _monthly_handler(spark, work_dir, min_items), max_files_per_trigger,
+                    processing_time)
+
+
+def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
+                           min_items: int = 2, max_files_per_trigger: int | None = None
+                           ) -> DataFrame:
+    """Bring monthly GMV, customers and repurchase rate up to date and return them."""
+    _finish(start_monthly_metrics_stream(spark, raw_dir, work_dir, min_items, None,
+                                         max_files_per_trigger))
+    return read_published(spark, f"{work_dir}/monthly_metrics", MONTHLY_COLUMNS)
 
 
 def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -179,10 +234,8 @@ def _merged_batches(spark: SparkSession, commits: str) -> list[int]:
     return sorted(r[0] for r in spark.read.parquet(commits).select("batch_id").collect())
 
 
-def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
-                    as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = 1
-                    ) -> DataFrame:
-    """Merge each batch of transactions into a stored per-customer table by ``customer_id``.
+def _upsert_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler that merges a batch into the per-customer table by ``customer_id``.
 
     The stored table keeps each customer's latest day, item count and exact
     spend. Every merge writes a new version from the previous version and the
@@ -219,12 +272,32 @@ def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")) \
             .write.mode("append").parquet(commits)
 
-    _foreach(spark, raw_dir, f"{work_dir}/checkpoint", handle, max_files_per_trigger)
-    done = _merged_batches(spark, commits)
-    state = spark.read.parquet(_version_path(table_dir, done[-1]))
+    return handle
+
+
+def start_rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
+                          processing_time: str | None = "1 minute",
+                          max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Start merging each arriving batch (by default one file) into the stored table."""
+    return _foreach(spark, raw_dir, f"{work_dir}/checkpoint", _upsert_handler(spark, work_dir),
+                    max_files_per_trigger, processing_time)
+
+
+def current_rfm_base(spark: SparkSession, work_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The latest merged version of the stored table, as ``rfm_base`` columns."""
+    done = _merged_batches(spark, f"{work_dir}/rfm_commits")
+    state = spark.read.parquet(_version_path(f"{work_dir}/rfm_state", done[-1]))
     return upserted_rfm_base(state, as_of)
 
 
+def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
+                    as_of: str = DEFAULT_AS_OF, max_files_per_trigger: int | None = 1
+                    ) -> DataFrame:
+    """Merge every arrived batch not yet merged, then return the per-customer table."""
+    _finish(start_rfm_base_upsert(spark, raw_dir, work_dir, None, max_files_per_trigger))
+    return current_rfm_base(spark, work_dir, as_of)
+
+
 def upserted_rfm_base(state: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """``rfm_base`` columns from the stored per-customer state."""
     return state.select(

@@ -90,3 +90,19 @@ def test_rfm_base_upsert_skips_merged_batches(spark, parts, expected):
     _drop_last_commit(os.path.join(work, "checkpoint"))
     out = streaming.rfm_base_upsert(spark, landing, work)
     assert rows_of(out) == rows_of(rfm_ops.rfm_base(expected.fact))
+
+
+def test_daily_sales_service_updates_as_files_arrive(spark, parts, expected):
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    _land(landing, parts, 1)
+    query = streaming.start_daily_sales_stream(spark, landing, work, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        first = streaming.read_published(spark, f"{work}/daily_sales", streaming.DAILY_COLUMNS)
+        assert first.count() > 0
+        _land(landing, parts, 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    out = streaming.read_published(spark, f"{work}/daily_sales", streaming.DAILY_COLUMNS)
+    assert rows_of(out) == rows_of(sales.daily_sales(expected.fact))
