@@ -91,26 +91,32 @@ def prefix_sample(df: DataFrame, n: int = 0) -> DataFrame:
     """The first ``n`` rows in file order, or every row when ``n`` is 0.
 
     File order is files by path ascending, then rows as stored in each file,
-    so the result is the same on every run and under any partitioning. It must
-    be applied straight to a file scan. Per-file row counts (one row per file)
-    give each file's starting offset; rows are then kept by their position
-    without moving them between tasks.
+    so the result is the same on every run and under any partitioning. ``df``
+    must be a plain Parquet scan. Row counts per file (answered from the file
+    footers, one row per file) give each file's starting offset; only the files
+    that start inside the prefix are read again, and their rows are kept by
+    position without moving them between tasks.
     """
     if n < 0:
         raise ValueError(f"sample size must not be negative, got {n}")
     if n == 0:
         return df
-    cols = df.columns
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.row_index").alias("_row"))
-    per_file = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    per_file = df.select(F.col("_metadata.file_path").alias("_file")) \
+        .groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per input file: the running total over files is small.
     offsets = per_file.select(
         "_file",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_file").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    offsets = offsets.where(F.col("_offset") < n)
-    kept = tagged.join(F.broadcast(offsets), "_file", "inner") \
-        .where(F.col("_offset") + F.col("_row") < n)
-    return kept.select(*cols)
-
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset")) \
+        .where(F.col("_offset") < n).collect()
+    if not offsets:
+        return df.limit(0)
+    spark = df.sparkSession
+    starts = spark.createDataFrame([(r["_file"], r["_offset"]) for r in offsets],
+                                   "_file string, _offset long")
+    scan = spark.read.schema(df.schema).parquet(*[r["_file"] for r in offsets])
+    kept = (scan.select("*", F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.row_index").alias("_row"))
+            .join(F.broadcast(starts), "_file", "inner")
+            .where(F.col("_offset") + F.col("_row") < n))
+    return kept.select(*df.columns)
