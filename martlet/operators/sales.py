@@ -15,7 +15,7 @@ from martlet.functions.dates import month_start, ym_label
 from martlet.functions.numeric import (
     price_sum, mean_round, money_sum, ratio_round, round_half_away,
 )
-from martlet.plans.joins import fits_broadcast
+from martlet.operators.joins import fits_broadcast
 
 
 def _items() -> F.Column:
