@@ -76,7 +76,8 @@ def rfm(fact: DataFrame, as_of: str = DEFAULT_AS_OF, approximate: bool = False)
     """Scored RFM table, one row per purchasing customer.
 
     The per-customer base is read twice (cut points, then scoring), so it is
-    persisted; the nine cut points are the only values brought to the driver.
+    persisted. Only the quantile search's bounded bucket counts and the nine cut
+    points reach the driver; the scores are literal comparisons inside Spark.
     """
     base = rfm_base(fact, as_of).persist()
     if approximate:
