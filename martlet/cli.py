@@ -3,6 +3,7 @@
     python -m martlet build  --raw RAW_DIR --out WAREHOUSE_DIR [--sample N] [--derived-only]
     python -m martlet inspect --raw RAW_DIR
     python -m martlet verify --raw RAW_DIR --out WAREHOUSE_DIR
+    python -m martlet stream --landing DIR --work DIR --job daily|monthly|fact|rfm [--every "1 minute"]
 
 ``--master`` sets the Spark master when not launched through ``spark-submit``.
 """
@@ -36,9 +37,34 @@ def _parser() -> argparse.ArgumentParser:
     verify = sub.add_parser("verify", help="run every saved chart spec and report outcomes")
     verify.add_argument("--raw", required=True, help="folder holding chart_specs")
     verify.add_argument("--out", required=True, help="built warehouse folder")
+    stream = sub.add_parser("stream", help="keep a table current as transaction files land")
+    stream.add_argument("--landing", required=True, help="folder where transaction files land")
+    stream.add_argument("--work", required=True, help="folder for the table and its progress")
+    stream.add_argument("--job", required=True, choices=["daily", "monthly", "fact", "rfm"])
+    stream.add_argument("--every", default="1 minute", help="trigger interval")
+    stream.add_argument("--once", action="store_true",
+                        help="process the files that have landed, then stop")
     return parser
 
 
+def _stream(spark, args) -> int:
+    from martlet.streaming import jobs as streaming
+    every = None if args.once else args.every
+    if args.job == "daily":
+        query = streaming.start_daily_sales_stream(spark, args.landing, args.work, every)
+    elif args.job == "monthly":
+        query = streaming.start_monthly_metrics_stream(spark, args.landing, args.work,
+                                                       processing_time=every)
+    elif args.job == "fact":
+        query = streaming.start_fact_stream(spark, args.landing,
+                                            f"{args.work}/fact_transaction",
+                                            f"{args.work}/checkpoint", every)
+    else:
+        query = streaming.start_rfm_base_upsert(spark, args.landing, args.work, every)
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = get_session(args.master)
@@ -57,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
         print_report(inspect_report(wh.fact, wh.daily_sales, wh.monthly_metrics, wh.rfm,
                                     wh.cohort_retention, wh.articles))
         return 0
+    if args.command == "stream":
+        return _stream(spark, args)
     stored = Warehouse(spark, stored_dir=args.out)
     datasets = {n: stored.table(n) for n in TABLES + DATASETS}
     outcomes = dashboard.verify_specs(spark, raw.read_raw(spark, args.raw, raw.CHART_SPECS),
