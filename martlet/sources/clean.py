@@ -9,11 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martlet.sources.raw import REQUIRED_COLUMNS, ARTICLES
 
 ARTICLE_COLUMNS = REQUIRED_COLUMNS[ARTICLES]
 FACT_COLUMNS = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
+# Article ids are 10-digit text with a leading zero, e.g. '0123456021'.
+ARTICLE_ID_DIGITS = 10
+
+
+def article_id_text(df: DataFrame) -> F.Column:
+    """``article_id`` as text. Text ids pass through unchanged; an id stored as a
+    number has lost its leading zeros, which are restored to the 10-digit form."""
+    col = F.col("article_id")
+    if isinstance(df.schema["article_id"].dataType, IntegralType):
+        return F.lpad(col.cast("string"), ARTICLE_ID_DIGITS, "0")
+    return col.cast("string")
 
 
 def clean_articles(raw: DataFrame) -> DataFrame:
@@ -22,7 +34,8 @@ def clean_articles(raw: DataFrame) -> DataFrame:
     ``product_code`` is written in decimal digits; no other value is trimmed,
     case-folded or normalised, and ``article_id`` keeps its leading zeros.
     """
-    cols = [F.col(c).cast("string").alias(c) for c in ARTICLE_COLUMNS]
+    cols = [(article_id_text(raw) if c == "article_id" else F.col(c).cast("string")).alias(c)
+            for c in ARTICLE_COLUMNS]
     return raw.select(*cols).fillna({"detail_desc": ""})
 
 
@@ -53,7 +66,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return raw.select(
         F.to_date(F.col("t_dat")).alias("t_dat"),
         F.col("customer_id").cast("string").alias("customer_id"),
-        F.col("article_id").cast("string").alias("article_id"),
+        article_id_text(raw).alias("article_id"),
         F.col("price").cast("double").alias("price"),
         F.col("sales_channel_id").cast("int").alias("sales_channel_id"),
     )

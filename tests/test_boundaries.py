@@ -153,3 +153,17 @@ def test_exact_quantiles_narrowing_rounds(spark, monkeypatch):
         frac = pos - lo
         want = xs[lo] if frac == 0 else xs[lo] + (xs[hi] - xs[lo]) * frac
         assert cut == want
+
+
+def test_numeric_article_ids_get_their_leading_zeros_back(spark):
+    from martlet.sources.clean import clean_articles
+    # Made-up catalogue rows whose ids were stored as numbers.
+    cols = ["prod_name", "product_type_name", "product_group_name", "graphical_appearance_name",
+            "colour_group_name", "perceived_colour_value_name", "perceived_colour_master_name",
+            "department_name", "index_name", "index_group_name", "section_name",
+            "garment_group_name", "detail_desc"]
+    raw_df = spark.createDataFrame([(123456021, 1234560) + tuple("x" for _ in cols)],
+                                   "article_id long, product_code long, "
+                                   + ", ".join(f"{c} string" for c in cols))
+    row = clean_articles(raw_df).first()
+    assert row["article_id"] == "0123456021" and row["product_code"] == "1234560"
