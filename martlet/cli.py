@@ -37,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
     verify = sub.add_parser("verify", help="run every saved chart spec and report outcomes")
     verify.add_argument("--raw", required=True, help="folder holding chart_specs")
     verify.add_argument("--out", required=True, help="built warehouse folder")
+    verify.add_argument("--ids", type=int, nargs="*", default=None,
+                        help="verify only these spec ids")
     stream = sub.add_parser("stream", help="keep a table current as transaction files land")
     stream.add_argument("--landing", required=True, help="folder where transaction files land")
     stream.add_argument("--work", required=True, help="folder for the table and its progress")
@@ -88,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     stored = Warehouse(spark, stored_dir=args.out)
     datasets = {n: stored.table(n) for n in TABLES + DATASETS}
     outcomes = dashboard.verify_specs(spark, raw.read_raw(spark, args.raw, raw.CHART_SPECS),
-                                      datasets).orderBy("spec_id").collect()
+                                      datasets, spec_ids=args.ids).orderBy("spec_id").collect()
     failed = 0
     for row in outcomes:
         ok = row["status"] == "OK"

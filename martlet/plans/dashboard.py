@@ -8,7 +8,7 @@ declare no row limit return every row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -139,13 +139,16 @@ def _verify_one(spec_row, datasets: Mapping[str, DataFrame]) -> tuple:
 
 
 def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, DataFrame],
-                 parallelism: int = 8) -> DataFrame:
-    """Run every saved chart spec and record ``OK`` with its row count or ``FAIL``.
+                 parallelism: int = 8, spec_ids: Sequence[int] | None = None) -> DataFrame:
+    """Run every saved chart spec (or only ``spec_ids``) and record ``OK`` with its
+    row count or ``FAIL`` with the error.
 
     A failing spec never stops the others. ``specs`` is the catalogue of saved
     charts (one row per chart, a few hundred at most), so it is read on the
     driver; each spec then runs as its own Spark job, several at a time.
     """
+    if spec_ids is not None:
+        specs = specs.where(F.col("spec_id").isin(list(spec_ids)))
     rows = specs.select("spec_id", "chart_name", "dataset", "viz_type", "params").collect()
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         outcomes = list(pool.map(lambda r: _verify_one(r, datasets), rows))

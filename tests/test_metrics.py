@@ -90,6 +90,8 @@ def test_verify_specs_reports_each_outcome(spark, sales):
     for failing in (3, 4, 5):
         assert out[failing]["status"] == "FAIL" and out[failing]["row_count"] is None
         assert out[failing]["error"]
+    chosen = dashboard.verify_specs(spark, specs, {"daily_sales": sales}, spec_ids=[2, 4])
+    assert sorted((r["spec_id"], r["status"]) for r in chosen.collect()) == [(2, "OK"), (4, "FAIL")]
 
 
 def test_dashboard_verify_on_saved_specs(spark, sf001):
