@@ -71,11 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = get_session(args.master)
     if args.command == "build":
-        if args.derived_only:
-            counts = warehouse.refresh_marts(spark, args.raw, args.out, as_of=args.as_of)
-        else:
-            counts = warehouse.build_warehouse(spark, args.raw, args.out, sample=args.sample,
-                                               as_of=args.as_of)
+        counts = warehouse.build_warehouse(spark, args.raw, args.out, sample=args.sample,
+                                           as_of=args.as_of, derived_only=args.derived_only)
         for row in counts.collect():
             print(f"{row['table_name']}: {row['row_count']:,} rows")
         return 0

@@ -81,13 +81,16 @@ def write_marts(spark: SparkSession, out_dir: str, as_of: str = rfm_ops.DEFAULT_
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str, out_dir: str, sample: int = 0,
-                    as_of: str = rfm_ops.DEFAULT_AS_OF) -> DataFrame:
+                    as_of: str = rfm_ops.DEFAULT_AS_OF, derived_only: bool = False) -> DataFrame:
     """Full build of the eight tables; returns ``table_name, row_count`` as read back.
 
     ``sample`` keeps only the first rows of the transactions in file order (0
     keeps all); the dimensions are always complete. A missing required column
-    fails the build before anything is written.
+    fails the build before anything is written. ``derived_only`` rewrites just
+    the marts from the stored tables (see :func:`refresh_marts`).
     """
+    if derived_only:
+        return refresh_marts(spark, raw_dir, out_dir, as_of=as_of)
     if sample < 0:
         raise ValueError(f"sample size must not be negative, got {sample}")
     inputs = {t: raw.read_raw(spark, raw_dir, t)
