@@ -13,6 +13,7 @@ from martlet.plans.metrics import Filter, MetricSpecError, metric, parse_spec
 
 @pytest.fixture(scope="module")
 def sales(spark):
+    # Made-up daily rows for the test, with one all-NULL row.
     rows = [(dt.date(2020, 1, d), ch, float(d * ch), d % 3, f"s{d % 2}")
             for d in range(1, 29) for ch in (1, 2)]
     rows.append((dt.date(2020, 2, 1), None, None, None, None))
@@ -72,6 +73,7 @@ def test_unsupported_aggregate_fails(sales):
 
 
 def test_verify_specs_reports_each_outcome(spark, sales):
+    # Made-up saved specs: valid, valid but empty, broken JSON, unknown dataset, no metrics.
     good = {"metrics": [{"expressionType": "SIMPLE", "column": {"column_name": "gmv"},
                          "aggregate": "SUM", "label": "g"}], "groupby": ["channel"]}
     empty = dict(good, adhoc_filters=[{"expressionType": "SIMPLE", "clause": "WHERE",

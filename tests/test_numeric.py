@@ -19,6 +19,7 @@ def _half_away(x: Fraction, places: int) -> float:
 
 def test_ratio_round_matches_fractions(spark):
     rng = random.Random(11)
+    # Made-up numerators and denominators.
     pairs = [(rng.randint(-10**6, 10**6), rng.randint(1, 10**4)) for _ in range(400)]
     # Exact half-way cases: 1/8 = 12.5%, 1/32 = 3.125%, 1/160 = 0.625%, -1/32.
     pairs += [(1, 8), (1, 32), (1, 160), (-1, 32), (3, 2000), (0, 7), (5, 0)]
@@ -32,6 +33,7 @@ def test_ratio_round_matches_fractions(spark):
 
 
 def test_growth_round_signs(spark):
+    # Made-up current and base values.
     df = spark.createDataFrame([(150, 100), (50, 100), (100, 0), (None, 100), (1, 3)],
                                "c long, b long")
     got = [r[0] for r in df.select(numeric.growth_round("c", "b")).collect()]
@@ -54,6 +56,7 @@ def test_price_sums_are_exact(spark):
 
 
 def test_mean_round_half_up(spark):
+    # Made-up prices whose mean is exactly half-way.
     df = spark.createDataFrame([(0.005,), (0.005,), (0.015,), (0.015,)], "price double")
     got = df.agg(numeric.mean_round(numeric.price_sum("price"), F.count("price"), 2)).first()[0]
     assert got == 0.01
