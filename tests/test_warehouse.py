@@ -75,6 +75,7 @@ def test_missing_column_fails_before_writing(spark, tmp_path):
     src = data_dir("sf0.001")
     for t in ("customers", "articles"):
         pq.write_table(pq.read_table(f"{src}/{t}.parquet"), tmp_path / f"{t}.parquet")
+    # Input altered for the test: the price column is dropped.
     tx = pq.read_table(f"{src}/transactions_train.parquet").drop(["price"])
     pq.write_table(tx, tmp_path / "transactions_train.parquet")
     report = {r["table_name"]: r["missing_columns"]
@@ -114,6 +115,7 @@ def test_empty_transactions_give_empty_marts(spark, tmp_path):
     src = data_dir("sf0.001")
     for t in ("customers", "articles"):
         pq.write_table(pq.read_table(f"{src}/{t}.parquet"), tmp_path / f"{t}.parquet")
+    # Input altered for the test: no transaction rows at all.
     tx = pq.read_table(f"{src}/transactions_train.parquet").slice(0, 0)
     pq.write_table(tx, tmp_path / "transactions_train.parquet")
     counts = {r["table_name"]: r["row_count"] for r in
