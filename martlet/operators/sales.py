@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start, ym_label
 from martlet.functions.numeric import (
-    price_sum, mean_round, money_sum, ratio_round, round_half_away,
+    price_sum, mean_round, ratio_round, round_half_away,
 )
 from martlet.operators.joins import fits_broadcast
 
