@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start
-from martlet.functions.numeric import price_sum, mean_round, round_half_away
+from martlet.functions.numeric import mean_round, price_sum, round_half_away
 from martlet.operators.rfm import rfm_cut_points_approx
 
 __all__ = ["daily_sales_approx", "monthly_customers_approx", "rfm_cut_points_approx"]

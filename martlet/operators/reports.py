@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import ym_number
 from martlet.functions.labels import age_group_of, member_of
 from martlet.functions.numeric import (
-    price_sum, cents, growth_round, mean_round, ratio_round, round_half_away,
+    cents, growth_round, mean_round, price_sum, ratio_round, round_half_away,
 )
 from martlet.operators.summaries import from_cents, month_totals
 

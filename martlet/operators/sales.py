@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start, ym_label
-from martlet.functions.numeric import (
-    price_sum, mean_round, ratio_round, round_half_away,
-)
+from martlet.functions.numeric import mean_round, price_sum, ratio_round, round_half_away
 from martlet.operators.joins import fits_broadcast
 
 

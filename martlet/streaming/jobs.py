@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlet.functions.dates import month_start
-from martlet.functions.numeric import price_sum, mean_round, ratio_round, round_half_away
+from martlet.functions.numeric import mean_round, price_sum, ratio_round, round_half_away
 from martlet.operators.rfm import DEFAULT_AS_OF
 from martlet.sources.clean import clean_transactions
 from martlet.sources.tables import FACT_PARTITION, read_fact, table_exists
