@@ -146,3 +146,17 @@ def test_rerun_repairs_a_damaged_build(spark, tmp_path):
     shutil.rmtree(os.path.join(out_dir, "fact_transaction", months[0]))
     warehouse.build_warehouse(spark, data_dir("sf0.001"), out_dir)
     assert _snapshot(spark, out_dir) == before
+
+
+def test_command_line_refresh_and_selected_verify(spark, tmp_path, capsys):
+    from martlet import cli
+    out = str(tmp_path / "wh")
+    assert cli.main(["build", "--raw", data_dir("sf0.001"), "--out", out, "--derived-only"]) == 0
+    assert "fact_transaction:" in capsys.readouterr().out
+    ids = [r["spec_id"] for r in spark.read.parquet(
+        f"{data_dir('sf0.001')}/chart_specs.parquet").orderBy("spec_id").limit(3).collect()]
+    status = cli.main(["verify", "--raw", data_dir("sf0.001"), "--out", out,
+                       "--ids", *[str(i) for i in ids]])
+    printed = capsys.readouterr().out
+    assert status in (0, 1) and printed.count("] #") == 3
+    assert f"/{len(ids)} passed" in printed
