@@ -23,6 +23,7 @@ resulting table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,16 @@ def _write_batch_part(df: DataFrame, path: str, partition: str, batch_id: int) -
      .partitionBy(partition, "batch_id").parquet(path))
 
 
+@contextmanager
+def _kept(batch: DataFrame):
+    """Keep a micro-batch while its handler reads it several times, then release it."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _touched(batch: DataFrame, column: str) -> list:
     """The distinct days or months a micro-batch touched (bounded by the calendar)."""
     return [r[0] for r in batch.select(column).distinct().collect()]
@@ -124,6 +135,10 @@ def _daily_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, i
         batch = (batch.withColumnRenamed("t_dat", "date")
                  .withColumnRenamed("sales_channel_id", "channel")
                  .withColumn("month", month_start(F.col("date"))))
+        with _kept(batch) as batch:
+            _daily_batch(batch, batch_id)
+
+    def _daily_batch(batch: DataFrame, batch_id: int) -> None:
         months = _touched(batch, "month")
         if not months:
             return
@@ -176,7 +191,10 @@ def _monthly_handler(spark: SparkSession, work_dir: str,
     state, mart = f"{work_dir}/state/customer_months", f"{work_dir}/monthly_metrics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("month_date", month_start(F.col("t_dat")))
+        with _kept(batch.withColumn("month_date", month_start(F.col("t_dat")))) as batch:
+            _monthly_batch(batch, batch_id)
+
+    def _monthly_batch(batch: DataFrame, batch_id: int) -> None:
         months = _touched(batch, "month_date")
         if not months:
             return
