@@ -8,17 +8,14 @@ customer from its own aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.labels import age_group_of, audience_of
 from martlet.functions.numeric import cents, ratio_round, round_half_away, money
+from martlet.functions.windows import all_rows
 
 
-def _all_rows() -> Window:
-    """A window spanning every row; used only over a handful of aggregated rows."""
-    return Window.partitionBy()
-
 
 def _joined(rfm: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     dim = customers.select("customer_id", "age", "club_member_status", "FN")
@@ -40,7 +37,7 @@ def age_group_spend(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     return bands.select(
         "age_group", "customers",
         round_half_away("_spend", 0).alias("spend"),
-        ratio_round("_cents", F.sum("_cents").over(_all_rows()), 2).alias("spend_share"))
+        ratio_round("_cents", F.sum("_cents").over(all_rows()), 2).alias("spend_share"))
 
 
 def member_news_spend(rfm: DataFrame, customers: DataFrame) -> DataFrame:
@@ -56,7 +53,7 @@ def member_news_spend(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     return groups.select(
         "audience", "customers",
         round_half_away("_spend", 0).alias("spend"),
-        ratio_round("_cents", F.sum("_cents").over(_all_rows()), 2).alias("spend_share"),
+        ratio_round("_cents", F.sum("_cents").over(all_rows()), 2).alias("spend_share"),
         ratio_round("_cents", F.col("customers") * 100, 2, scale=1).alias("spend_per_customer"))
 
 

@@ -18,11 +18,9 @@ from martlet.functions.numeric import (
     cents, growth_round, mean_round, price_sum, ratio_round, round_half_away,
 )
 from martlet.operators.summaries import from_cents, month_totals
+from martlet.functions.windows import all_rows
 
 
-def _all_rows() -> Window:
-    return Window.partitionBy()
-
 
 def unit_price_check(fact: DataFrame) -> DataFrame:
     """Total GMV (2 places), items, and GMV per item (4 places) over the whole fact."""
@@ -103,8 +101,8 @@ def channel_gaps(monthly: DataFrame) -> DataFrame:
         F.sum(cents("gmv")).alias("_cents"), F.count("gmv").alias("_months"))
     span = per_channel.select(
         "channel", "_cents", "_months",
-        F.min("_first").over(_all_rows()).alias("_start"),
-        F.max("_last").over(_all_rows()).alias("_end"))
+        F.min("_first").over(all_rows()).alias("_start"),
+        F.max("_last").over(all_rows()).alias("_end"))
     grid = span.select("channel", "_cents", "_months", F.explode(
         F.sequence("_start", "_end", F.expr("INTERVAL 1 MONTH"))).alias("month_date"))
     gaps = grid.join(monthly.select("month_date", "channel"), ["month_date", "channel"],
@@ -126,7 +124,7 @@ def _bands(rfm: DataFrame, customers: DataFrame) -> DataFrame:
 def age_group_profile(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     """Age bands with spend share, spend per customer and cumulative share by spend."""
     bands = _bands(rfm, customers)
-    total = F.sum("_cents").over(_all_rows())
+    total = F.sum("_cents").over(all_rows())
     running = F.sum("_cents").over(
         Window.orderBy(F.col("_cents").desc_nulls_last(), F.col("age_group").asc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -168,9 +166,9 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
         F.sum(cents("monetary")).alias("_cents"))
     return agg.select(
         "segment", "customers",
-        ratio_round("customers", F.sum("customers").over(_all_rows()), 2).alias("customer_share"),
+        ratio_round("customers", F.sum("customers").over(all_rows()), 2).alias("customer_share"),
         ratio_round("_f", "customers", 2, scale=1).alias("avg_frequency"),
-        ratio_round("_cents", F.sum("_cents").over(_all_rows()), 2).alias("spend_share"))
+        ratio_round("_cents", F.sum("_cents").over(all_rows()), 2).alias("spend_share"))
 
 
 def retention_curve(cohorts: DataFrame) -> DataFrame:
@@ -185,7 +183,7 @@ def cohort_ranking(cohorts: DataFrame, min_months: int = 12) -> DataFrame:
     """Rank cohorts at least ``min_months`` older than the last active month by mean
     retention (month 0 included); equal means share a rank."""
     with_month = cohorts.withColumn("_m", ym_number(F.col("cohort_ym")))
-    last = F.max(F.col("_m") + F.col("month_index")).over(_all_rows())
+    last = F.max(F.col("_m") + F.col("month_index")).over(all_rows())
     per_cohort = (with_month.withColumn("_last", last)
                   .groupBy("cohort_ym", "_m", "_last")
                   .agg(F.sum(cents("retention_rate")).alias("_cents"),

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from martlet.functions.labels import channel_name_of
 from martlet.functions.numeric import cents, money, money_sum, price_sum, ratio_round
+from martlet.functions.windows import all_rows
 
 
-def _all_rows() -> Window:
-    return Window.partitionBy()
-
 
 def totals(fact: DataFrame, monthly: DataFrame) -> DataFrame:
     """Three text rows: exact GMV to 4 places, items, and true distinct customers."""
@@ -32,7 +30,7 @@ def totals(fact: DataFrame, monthly: DataFrame) -> DataFrame:
 def channel_share(daily: DataFrame, names: dict[int, str] | None = None) -> DataFrame:
     """Each channel's share of GMV from the rounded daily values, as a number and as text."""
     per_channel = daily.groupBy("channel").agg(F.sum(cents("gmv")).alias("_cents"))
-    share = ratio_round("_cents", F.sum("_cents").over(_all_rows()), 2)
+    share = ratio_round("_cents", F.sum("_cents").over(all_rows()), 2)
     return per_channel.select(
         "channel", channel_name_of(F.col("channel"), names).alias("channel_name"),
         share.alias("gmv_share")) \
@@ -83,7 +81,7 @@ def segment_share(rfm: DataFrame) -> DataFrame:
     """Percentage of scored customers per segment, largest first."""
     return (rfm.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
             .select("segment", "customers",
-                    ratio_round("customers", F.sum("customers").over(_all_rows()), 2)
+                    ratio_round("customers", F.sum("customers").over(all_rows()), 2)
                     .alias("customer_share"))
             .orderBy(F.col("customers").desc(), F.col("segment").asc_nulls_last()))
 

@@ -14,11 +14,12 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FractionalType, IntegralType
 
 from martlet.functions.numeric import money, money_sum
+from martlet.functions.windows import all_rows
 
 AGGREGATES = ("SUM", "AVG", "COUNT_DISTINCT")
 DEFAULT_ROW_LIMIT = 1000
@@ -282,11 +283,7 @@ def run_spec(df: DataFrame, spec: MetricSpec, bucket_time: bool = False,
 
 def with_percent(df: DataFrame, metric_label: str, pct_label: str) -> DataFrame:
     """Add each row's percentage of the metric's total over the returned rows."""
-    total = F.sum(money(metric_label)).over(_all_rows()).cast("double")
+    total = F.sum(money(metric_label)).over(all_rows()).cast("double")
     return df.withColumn(pct_label,
                          F.try_divide(F.lit(100.0) * F.col(metric_label).cast("double"), total))
 
-
-def _all_rows() -> Window:
-    """Every returned row; used only after a row limit."""
-    return Window.partitionBy()
