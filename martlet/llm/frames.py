@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.session import ensure_checkpoint_dir
 
@@ -26,6 +28,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def ascii_lower(text: str) -> Column:
+    """Column ``text`` with A-Z lower-cased and every other letter as it is."""
+    # lower() is far faster than translate() and does the same to pure ASCII.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup the batches of a partition sorted by ``key``: no key spans two tables.
 
