@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.session import ensure_checkpoint_dir
+from martlet.session import ensure_checkpoint_dir, new_work_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +28,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Like :func:`saved`, as a compressed table: for intermediate data of the input's size."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ascii_lower(text: str) -> Column:
     """Column ``text`` with A-Z lower-cased and every other letter as it is."""
     # lower() is far faster than translate() and does the same to pure ASCII.
