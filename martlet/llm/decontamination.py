@@ -11,23 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.frames import ascii_lower, read, saved, stored
+from martlet.llm.frames import ascii_lower, broadcast_if_small, read, saved, stored
 
 #: Everything between words: ASCII characters that are neither digits nor lower-case letters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _terms(text: str) -> Column:
-    """The words of ``text`` as 64-bit numbers, after A-Z were lower-cased."""
+    """The words of ``text`` as 64-bit numbers, after A-Z were lower-cased.
+
+    A blank is added at either end, so that the first and the last number always
+    stand for the empty string before and after the words.
+    """
     words = F.split(F.concat(F.lit(" "), ascii_lower(text), F.lit(" ")), NOT_WORD, -1)
-    # With a blank at either end, the first and last parts are always empty.
-    return F.transform(F.slice(words, F.lit(2), F.size(words) - 2), lambda w: F.xxhash64(w))
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _windows(benchmark: DataFrame, item_id: str, text: str, words: int) -> tuple[DataFrame, DataFrame]:
     """``(window, terms)`` for each different window, and ``(window, item_id)``."""
     cut = (benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).cast("string").alias("text"))
-           .where(F.col("text").isNotNull()).select("item_id", _terms("text").alias("all")).where(F.size("all") > 0)
+           .where(F.col("text").isNotNull()).select("item_id", _terms("text").alias("ends"))
+           .select("item_id", F.slice("ends", F.lit(2), F.size("ends") - 2).alias("all")).where(F.size("all") > 0)
            .select("item_id", "all", F.explode(F.sequence(
                F.lit(1), F.greatest(F.size("all") - words + 1, F.lit(1)))).alias("at"))
            .select("item_id", F.slice("all", F.col("at"), F.lit(words)).alias("terms"))
@@ -53,7 +57,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
     """
     index = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
                    .select("doc_id", F.monotonically_increasing_id().alias("row"),
-                           F.coalesce(_terms("text"), F.array().cast("array<bigint>")).alias("terms")), "term-index")
+                           _terms(F.coalesce("text", F.lit(""))).alias("terms")), "term-index")
     windows, items = _windows(benchmark, item_id, item_text, words)
     asked = windows.select("window", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
 
@@ -65,8 +69,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
     probes = saved(asked.join(frequency, "term").withColumns({
         "found": F.count("*").over(Window.partitionBy("window")), "rank": F.row_number().over(rarest)})
         .where("found = size and rank <= 2").select("window", "term", "place", "rank"))
+    wanted = broadcast_if_small(saved(probes.select("term").distinct()))
     postings = saved(index.select("row", F.posexplode("terms").alias("at", "term"))
-                     .join(probes.select("term").distinct(), "term", "left_semi"))
+                     .join(wanted, "term", "left_semi"))
 
     def starts(rank: int) -> DataFrame:
         """Where windows would start, by the posting list of their ``rank``-th rarest term."""
@@ -74,10 +79,11 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
                 .select("row", "window", (F.col("at") - F.col("place")).alias("start")))
 
     single = windows.where(F.size("terms") == 1).select("window")
-    first = starts(1).where("start >= 0")
+    first = starts(1).where("start >= 1")
     both = first.join(starts(2), ["row", "window", "start"], "left_semi").unionByName(
         first.join(single, "window", "left_semi"))
-    found = saved(both.join(windows, "window").join(index.select("row", F.col("terms").alias("text")), "row")
+    candidates = broadcast_if_small(saved(both.join(windows, "window")))
+    found = saved(index.select("row", F.col("terms").alias("text")).join(candidates, "row")
                   .where(F.slice("text", F.col("start") + 1, F.size("terms")) == F.col("terms"))
                   .select("row", "window", "start", (F.col("start") + F.size("terms")).alias("end")))
 
@@ -88,7 +94,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
                                 .alias("n_hit")))
     named = (found.select("row", "window").distinct().join(items, "window").groupBy("row")
              .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    return (index.select("doc_id", "row", F.size("terms").cast("long").alias("n_words"))
+    return (index.select("doc_id", "row", (F.size("terms") - 2).cast("long").alias("n_words"))
             .join(hits, "row", "left").join(named, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))

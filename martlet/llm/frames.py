@@ -35,7 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def ascii_lower(text: str) -> Column:
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """``df``, a saved table of a few numbers a row, marked for broadcast if it has at most ``max_rows`` rows.
+
+    A larger one stays unmarked, and Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def ascii_lower(text: Column | str) -> Column:
     """Column ``text`` with A-Z lower-cased and every other letter as it is."""
     # lower() is far faster than translate() and does the same to pure ASCII.
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
