@@ -47,8 +47,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
     A window is ``words`` consecutive words of an item; a shorter item with
     words is one window. Returns one row per row of ``docs``: ``doc_id``,
     ``n_words``, ``n_hit`` (words inside any occurrence), ``items`` (sorted
-    strings: ids of items with an occurring window) and ``contaminated``
-    (``n_hit > 0``).
+    strings: ids of items with an occurring window), ``text_hash`` and
+    ``contaminated`` (``n_hit > 0``).
 
     Null texts and texts without words have no words and no hits. Items without
     words match nothing; items that share an id are reported once, and matches
@@ -56,7 +56,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
     ``doc_id`` are judged one by one. Other columns are ignored.
     """
     index = stored(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-                   .select("doc_id", F.monotonically_increasing_id().alias("row"),
+                   .select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"),
                            _terms(F.coalesce("text", F.lit(""))).alias("terms")), "term-index")
     windows, items = _windows(benchmark, item_id, item_text, words)
     asked = windows.select("window", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
@@ -94,13 +94,22 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, d
                                 .alias("n_hit")))
     named = (found.select("row", "window").distinct().join(items, "window").groupBy("row")
              .agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    return (index.select("doc_id", "row", (F.size("terms") - 2).cast("long").alias("n_words"))
+    return (index.select("doc_id", "text_hash", "row", (F.size("terms") - 2).cast("long").alias("n_words"))
             .join(hits, "row", "left").join(named, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"), "text_hash")
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 10, doc_id: str = "doc_id",
+                      text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold any window of ``benchmark``."""
+    marked = mark_contamination(docs, benchmark, words, doc_id, text).where("contaminated")
+    found = marked.select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_hash"))
+    return docs.join(found, docs[doc_id].eqNullSafe(F.col("_hit_id")) & (F.xxhash64(docs[text]) == F.col("_hit_hash")),
+                     "left_anti")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-word benchmark matches of every row of ``documents``, with a digest of the items found."""
     marked = mark_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

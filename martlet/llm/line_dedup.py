@@ -17,14 +17,14 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
-                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                        doc_id: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
     """Drop every line whose key is found in at least ``min_documents`` documents.
 
     A line's key is the line stripped of ASCII white space with A-Z lower-cased;
     keys under ``min_chars`` code points always stay. All lines of a frequent
     key go, in every document. Returns all columns of ``docs`` with the new
-    ``text`` and, in place of columns of those names, ``n_lines`` (lines before)
-    and ``n_dropped``.
+    ``text`` and, with ``counts``, in place of columns of those names, ``n_lines``
+    (lines before) and ``n_dropped``.
 
     A null text counts as empty and comes back empty: one line, which stays.
     Rows that share a ``doc_id`` count as one document; so do all rows without
@@ -50,11 +50,13 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
     kept = F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), "_dropped"),
                                 F.concat("_dropped", F.array(F.size("_lines"))),
                                 lambda a, b: F.slice("_lines", a + 2, b - a - 1)))
-    return (joined.withColumn("_lines", lines).withColumns({
-        text: F.when(F.col("_dropped").isNull(), F.coalesce("_text", F.lit(""))).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size("_lines").cast("long"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")})
-        .drop("_text", "_row", "_of", "_of_row", "_dropped", "_lines"))
+    new = {text: F.when(F.col("_dropped").isNull(), F.coalesce("_text", F.lit("")))
+           .otherwise(F.array_join(kept, "\n"))}
+    if counts:
+        new |= {"n_lines": F.size("_lines").cast("long"),
+                "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}
+    return (joined.withColumn("_lines", lines).withColumns(new)
+            .drop("_text", "_row", "_of", "_of_row", "_dropped", "_lines"))
 
 
 def repeated_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:

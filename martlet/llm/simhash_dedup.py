@@ -55,14 +55,16 @@ def fingerprint(text: str | None, words_per_shingle: int, seed: int = 42) -> int
 
 def fingerprints(docs: DataFrame, words_per_shingle: int = 3, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
-    """``(doc_id, code)``: one SimHash for every row of ``docs``."""
+    """``(doc_id, text_hash, code)``: one SimHash for every row of ``docs``."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [fingerprint(t.as_py(), words_per_shingle) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "code"])
+            codes = [fingerprint(t.as_py(), words_per_shingle) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(codes, pa.int64())],
+                                             ["doc_id", "text_hash", "code"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
-                       ).mapInArrow(compute, "doc_id long, code long")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                       F.col(text).cast("string").alias("text")
+                       ).mapInArrow(compute, "doc_id long, text_hash long, code long")
 
 
 def _bands(free: list[int], count: int) -> list[list[int]]:
@@ -158,6 +160,17 @@ def link_fingerprints(codes: DataFrame, max_bits: int = 3) -> DataFrame:
             .mapInArrow(compare, "node long, root long").distinct())
 
 
+def _grouped(docs: DataFrame, words_per_shingle: int, max_bits: int, doc_id: str, text: str) -> DataFrame:
+    """The fingerprints of ``docs`` with ``root``, a fingerprint that names the group, and its ``component_id``."""
+    coded = saved(fingerprints(docs, words_per_shingle, doc_id, text))
+    codes = saved(coded.groupBy("code").agg(F.min("doc_id").alias("least")))
+    joined = connected_components(link_fingerprints(codes, max_bits), "node", "root")
+    rooted = codes.join(joined, F.col("code") == F.col("node"), "left").select(
+        "code", "least", F.coalesce("component", "code").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return coded.join(rooted.join(named, "root").select("code", "root", "component_id"), "code")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints link at ``max_bits`` or fewer differing bits.
@@ -169,17 +182,25 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int =
     ``doc_id`` never names a component unless all ids in it are null. Other
     columns are ignored.
     """
-    coded = saved(fingerprints(docs, words_per_shingle, doc_id, text))
-    codes = saved(coded.groupBy("code").agg(F.min("doc_id").alias("least")))
-    joined = connected_components(link_fingerprints(codes, max_bits), "node", "root")
-    rooted = codes.join(joined, F.col("code") == F.col("node"), "left").select(
-        "code", "least", F.coalesce("component", "code").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    final = rooted.join(named, "root").select("code", "component_id")
-    return coded.join(final, "code").select(
+    return _grouped(docs, words_per_shingle, max_bits, doc_id, text).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3,
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest id.
+
+    Of rows with equal ids and texts one stays; a row without an id stays only if
+    no row of its group has one.
+    """
+    grouped = _grouped(docs, words_per_shingle, max_bits, doc_id, text)
+    kept = grouped.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("_kept"))
+    kept = kept.select(F.col("_kept.doc_id").alias("_kept_id"), F.col("_kept.text_hash").alias("_kept_hash"))
+    return (docs.withColumn("_hash", F.xxhash64(text))
+            .join(kept, F.col(doc_id).eqNullSafe(F.col("_kept_id")) & (F.col("_hash") == F.col("_kept_hash")))
+            .dropDuplicates(["_kept_id", "_hash"]).select(*docs.columns))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash groups of all ``documents``: three-word shingles, three differing bits."""
     return near_duplicates(read(spark, data_dir, "documents"))
