@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +41,15 @@ def _code(dim: int, share: float, seed: int) -> tuple[np.ndarray, np.ndarray, np
     for size in (dim - dim // 2, dim // 2):
         half = rng.standard_normal((words, size))
         halves.append(half / np.maximum(np.linalg.norm(half, axis=1, keepdims=True), 1e-9) / math.sqrt(2))
-    return axes, *halves, NormalDist().inv_cdf(1 - share) / math.sqrt(dim)
+    # The dot product t of two random unit vectors has a density of (1 - t^2) ^ ((dim - 3) / 2).
+    t = np.linspace(1, -1, 100_001)
+    tail = np.cumsum((1 - t**2) ** ((max(dim, 3) - 3) / 2))
+    return axes, *halves, t[np.searchsorted(tail, share * tail[-1])]
 
 
 def _exceeded(unit: np.ndarray, share: float) -> pa.Array:
     """For each unit vector the numbers of all filters it exceeds, over all codes."""
-    rows, numbers = [], []
+    rows, numbers = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for seed in range(CODES):
         axes, first, second, bound = _code(unit.shape[1], share, seed)
         turned, step = unit @ axes, max(1, 1_000_000 // len(first))

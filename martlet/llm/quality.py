@@ -27,7 +27,7 @@ SLOTS, DIMENSIONS, NONZERO = 8192, 64, 4
 #: Labelled documents that the network is trained on at most, chosen by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
 #: Bytes of text that are tokenized at a time; a token across a border counts as two.
-SPAN = 1 << 20
+SPAN = 1 << 18
 
 _rng = np.random.default_rng(5)
 _PLACES = _rng.integers(0, DIMENSIONS, (SLOTS, NONZERO))
@@ -126,13 +126,14 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(-(hidden @ self.out + self.out_bias) / self.temperature, -500, 500)))
 
 
-def _train(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, rate: float = 3e-3) -> list[np.ndarray]:
-    """Weights of a two-layer network by Adam on the logistic loss."""
+def _train(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, steps: int = 1000,
+           rate: float = 3e-3) -> list[np.ndarray]:
+    """Weights of a two-layer network by Adam on the logistic loss, after ``epochs`` and at least about ``steps``."""
     rng = np.random.default_rng(1)
     weights = [rng.standard_normal((x.shape[1], hidden)) * np.sqrt(2 / x.shape[1]), np.zeros(hidden),
                rng.standard_normal(hidden) / np.sqrt(hidden), np.zeros(1)]
     mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, steps * 256 // len(x))):
         for part in np.array_split(rng.permutation(len(x)), max(1, len(x) // 256)):
             h = np.maximum(x[part] @ weights[0] + weights[1], 0)
             error = (1 / (1 + np.exp(-np.clip(h @ weights[2] + weights[3], -50, 50))) - y[part]) / len(part)
