@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.frames import read, saved
+from martlet.llm.frames import broadcast_if_small, read, saved
 from martlet.session import new_work_dir
 
 #: Compressed bytes after which a file is closed.
@@ -90,7 +90,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_fi
     """
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary").alias("payload"))
-    shared = saved(_originals(rows, min_revisit_bytes))
+    shared = broadcast_if_small(saved(_originals(rows, min_revisit_bytes)))
     marked = (rows.withColumn("digest", F.sha1("payload")).join(shared, "digest", "left")
               .withColumn("original", F.when(F.octet_length("payload") >= min_revisit_bytes, F.col("original")))
               .select("page_id", "url", "payload", "original")
