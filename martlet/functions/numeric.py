@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Decimal type of a single item price: 10 integer and 8 fractional digits. Its
-# values fit in 64 bits, so Spark adds them without arbitrary-precision arithmetic.
-PRICE = DecimalType(18, 8)
+# Decimal type of a single item price: 10 integer and 18 fractional digits, which leaves
+# room for sums of ten billion times as much.
+PRICE = DecimalType(28, 18)
 # Decimal type for aggregated money: 20 integer digits and 18 fractional digits.
 MONEY = DecimalType(38, 18)
 WHOLE = DecimalType(38, 0)
@@ -36,8 +36,15 @@ def money_sum(c: Column | str) -> Column:
 
 
 def price_sum(c: Column | str) -> Column:
-    """Exact decimal sum of item prices (up to 8 decimal places each), NULLs skipped."""
-    return F.sum(_col(c).cast(PRICE))
+    """Exact decimal sum of item prices, NULLs skipped.
+
+    A price that a decimal of 10 integer and 18 fractional digits can't hold as
+    written (also NaN and infinity) raises an error instead of being rounded.
+    """
+    price = _col(c)
+    exact = price.try_cast(PRICE)
+    return F.sum(F.when(price.isNull() | (exact.cast("double") == price), exact).otherwise(
+        F.raise_error(F.concat(F.lit("price has too many digits: "), price.cast("string")))))
 
 
 def round_half_away(dec: Column | str, places: int) -> Column:

@@ -204,6 +204,17 @@ def channel_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.channel_growth(_wh(spark, raw_dir).monthly_metrics)
 
 
+def category_repurchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Repurchase rate per month and product group."""
+    wh = _wh(spark, raw_dir)
+    return sales.category_repurchase(wh.fact, wh.articles)
+
+
+def channel_switchers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers who bought online and in a store within a month, and their share."""
+    return sales.channel_switchers(_wh(spark, raw_dir).fact)
+
+
 def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month and channel cells without sales, with their estimated share."""
     return reports.channel_gaps(_wh(spark, raw_dir).monthly_metrics)
@@ -212,13 +223,13 @@ def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
 def age_group_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Age bands with spend share, spend per customer and cumulative share."""
     wh = _wh(spark, raw_dir)
-    return reports.age_group_profile(wh.rfm, wh.customers)
+    return reports.age_group_profile(wh.spend, wh.customers)
 
 
 def newsletter_uplift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per membership status: subscription rate and spend uplift of subscribers."""
     wh = _wh(spark, raw_dir)
-    return reports.newsletter_uplift(wh.rfm, wh.customers)
+    return reports.newsletter_uplift(wh.spend, wh.customers)
 
 
 def segment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:

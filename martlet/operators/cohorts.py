@@ -4,10 +4,9 @@ A customer belongs to the cohort of the first month in which they bought
 anything. Retention counts, for each cohort and each later month, the members
 active in exactly that month.
 
-The retention plan shuffles the fact once: a per-customer aggregation collects
-the set of active months (at most one entry per calendar month of data, merged
-inside each task first), from which both the cohort and the activity cells
-follow. The second, small shuffle groups the cells.
+The fact is first reduced to distinct customers and months, inside each task
+before the shuffle. Each customer's set of active months (at most one entry per
+calendar month of data) then gives both the cohort and the activity cells.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ def first_purchase(fact: DataFrame) -> DataFrame:
 
 def cohort_cells(fact: DataFrame) -> DataFrame:
     """``cohort_ym, month_index, active_customers`` for every cell with activity."""
-    months = (fact.groupBy("customer_id")
-              .agg(F.collect_set(month_start(F.col("t_dat"))).alias("months")))
+    months = (fact.select("customer_id", month_start(F.col("t_dat")).alias("month")).distinct()
+              .groupBy("customer_id").agg(F.collect_list("month").alias("months")))
     active = months.select(F.array_min("months").alias("cohort"),
                            F.explode("months").alias("month"))
     return (active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))

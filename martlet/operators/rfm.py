@@ -75,13 +75,16 @@ def score_rfm(base: DataFrame, cuts: dict[str, tuple]) -> DataFrame:
 def rfm(fact: DataFrame, as_of: str = DEFAULT_AS_OF, approximate: bool = False) -> DataFrame:
     """Scored RFM table, one row per purchasing customer.
 
-    The per-customer base is read twice (cut points, then scoring), so it is
-    persisted. Only the quantile search's bounded bucket counts and the nine cut
-    points reach the driver; the scores are literal comparisons inside Spark.
+    The cut points read the per-customer base several times, so it is kept until
+    they are known and then released: a later call sees rows added since. Only
+    the quantile search's bounded bucket counts and the nine cut points reach the
+    driver; the scores are literal comparisons inside Spark.
     """
-    base = rfm_base(fact, as_of).persist()
-    if approximate:
-        cuts = cut_points(rfm_cut_points_approx(base))
-    else:
-        cuts = exact_cut_points(base, MEASURES)
-    return score_rfm(base, cuts)
+    base = rfm_base(fact, as_of)
+    base.persist()
+    try:
+        cuts = (cut_points(rfm_cut_points_approx(base)) if approximate
+                else exact_cut_points(base, MEASURES))
+    finally:
+        base.unpersist()
+    return score_rfm(rfm_base(fact, as_of), cuts)

@@ -107,3 +107,33 @@ def category_monthly(fact: DataFrame, articles: DataFrame,
             .select(ym_label(F.col("month_date")).alias("month"), "month_date",
                     "product_group", "department",
                     round_half_away("_spend", 2).alias("gmv"), "items", "customers"))
+
+
+def category_repurchase(fact: DataFrame, articles: DataFrame, min_items: int = 2) -> DataFrame:
+    """Per month and product group: customers, repeat customers and repurchase rate.
+
+    A repeat customer bought at least ``min_items`` items of that group in that
+    month through one channel. Articles unknown to the catalogue don't count.
+    """
+    catalogue = articles.select("article_id", F.col("product_group_name").alias("product_group"))
+    if fits_broadcast(catalogue):
+        catalogue = F.broadcast(catalogue)
+    return (fact.select(month_start(F.col("t_dat")).alias("month_date"), "article_id", "customer_id",
+                        "sales_channel_id")
+            .join(catalogue, "article_id")
+            .groupBy("month_date", "product_group", "customer_id", "sales_channel_id").agg(_items().alias("n"))
+            .groupBy("month_date", "product_group", "customer_id").agg(F.max("n").alias("n"))
+            .groupBy("month_date", "product_group")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("n") >= min_items).alias("repeat_customers"))
+            .withColumn("repurchase_rate", ratio_round("repeat_customers", "customers", 2)))
+
+
+def channel_switchers(fact: DataFrame, channels: tuple[int, int] = (1, 2)) -> DataFrame:
+    """Per month: customers, those active in both ``channels``, and their share in percent."""
+    first, second = (F.bool_or(F.col("sales_channel_id").eqNullSafe(c)) for c in channels)
+    return (fact.groupBy(month_start(F.col("t_dat")).alias("month_date"), "customer_id")
+            .agg((first & second).alias("switched"))
+            .groupBy("month_date")
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("switched").alias("switchers"))
+            .withColumn("switcher_share", ratio_round("switchers", "customers", 2)))

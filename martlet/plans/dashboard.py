@@ -135,7 +135,7 @@ def _verify_one(spec_row, datasets: Mapping[str, DataFrame]) -> tuple:
         return (spec_id, name, "OK", rows, None)
     except Exception as exc:
         message = f"{type(exc).__name__}: {exc}".strip()
-        return (spec_id, name, "FAIL", None, message[:500] or "failed")
+        return (spec_id, name, "FAIL", None, message or "failed")
 
 
 def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, DataFrame],

@@ -99,6 +99,11 @@ class Warehouse:
             return self._stored("rfm")
         return rfm.rfm(self.fact, self.as_of)
 
+    @property
+    def spend(self) -> DataFrame:
+        """Spend per purchasing customer: the stored rfm table, or its base without scores."""
+        return self.rfm if self.stored_dir else self.rfm_base
+
     @cached_property
     def cohort_retention(self) -> DataFrame:
         if self.stored_dir:
@@ -113,11 +118,11 @@ class Warehouse:
 
     @cached_property
     def age_group_spend(self) -> DataFrame:
-        return audiences.age_group_spend(self.rfm, self.customers)
+        return audiences.age_group_spend(self.spend, self.customers)
 
     @cached_property
     def member_news_spend(self) -> DataFrame:
-        return audiences.member_news_spend(self.rfm, self.customers)
+        return audiences.member_news_spend(self.spend, self.customers)
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table or dataset by name (``fact_transaction``, ``rfm``...)."""

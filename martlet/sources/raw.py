@@ -7,8 +7,6 @@ folder of files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +33,22 @@ class MissingColumnsError(ValueError):
     """A raw input lacks columns the build needs."""
 
 
-def table_path(raw_dir: str, table: str) -> str:
-    """Path of a raw table inside ``raw_dir``: ``<table>.parquet`` or ``<table>/``."""
-    raw_dir = raw_dir.rstrip("/")
-    candidate = f"{raw_dir}/{table}.parquet"
-    if "://" in raw_dir or os.path.exists(candidate):
-        return candidate
-    if os.path.isdir(f"{raw_dir}/{table}"):
-        return f"{raw_dir}/{table}"
-    return candidate
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a folder, in whatever store Spark reads; None if it doesn't exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isDirectory() if store.exists(place) else None
+
+
+def table_path(spark: SparkSession, raw_dir: str, table: str) -> str:
+    """Path of a raw table inside ``raw_dir``: ``<table>.parquet`` or else the folder ``<table>/``."""
+    file, folder = f"{raw_dir.rstrip('/')}/{table}.parquet", f"{raw_dir.rstrip('/')}/{table}"
+    return folder if is_folder(spark, file) is None and is_folder(spark, folder) else file
 
 
 def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     """Scan one raw input. Column pruning and filters reach the Parquet reader."""
-    return spark.read.parquet(table_path(raw_dir, table))
+    return spark.read.parquet(table_path(spark, raw_dir, table))
 
 
 def missing_columns(df: DataFrame, table: str) -> list[str]:
@@ -93,8 +93,8 @@ def prefix_sample(df: DataFrame, n: int = 0) -> DataFrame:
     File order is files by path ascending, then rows as stored in each file,
     so the result is the same on every run and under any partitioning. ``df``
     must be a plain Parquet scan. Row counts per file (answered from the file
-    footers, one row per file) give each file's starting offset; only the files
-    that start inside the prefix are read again, and their rows are kept by
+    footers, one row per file) give each file's starting offset; the scan is then
+    filtered to the files that start inside the prefix, and their rows are kept by
     position without moving them between tasks.
     """
     if n < 0:
@@ -114,8 +114,7 @@ def prefix_sample(df: DataFrame, n: int = 0) -> DataFrame:
     spark = df.sparkSession
     starts = spark.createDataFrame([(r["_file"], r["_offset"]) for r in offsets],
                                    "_file string, _offset long")
-    scan = spark.read.schema(df.schema).parquet(*[r["_file"] for r in offsets])
-    kept = (scan.select("*", F.col("_metadata.file_path").alias("_file"),
+    kept = (df.where(F.col("_metadata.file_path").isin([r["_file"] for r in offsets])).select("*", F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.row_index").alias("_row"))
             .join(F.broadcast(starts), "_file", "inner")
             .where(F.col("_offset") + F.col("_row") < n))

@@ -4,12 +4,18 @@ The fact table is laid out for the three lookups the dashboard needs: it is
 partitioned by month (directory pruning for date ranges), sorted by day and
 customer inside each file (tight row-group statistics), and carries Parquet
 bloom filters on ``customer_id`` and ``article_id`` so that point lookups skip
-row groups without reading them. Writing needs no shuffle: each task sorts and
-writes its own rows, and the raw feed's date order keeps the file count low.
+row groups without reading them. Rows are gathered by month before they are
+written, so late rows in every input file don't cost a file for each task and month.
+
+Within a month, the rows of each load lie in a folder of their own. Writing a
+load again replaces just that load, which makes a repeated streaming batch
+harmless.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +28,7 @@ from pyspark.sql.types import (
 from martlet.sources.clean import FACT_COLUMNS
 
 FACT_PARTITION = "t_month"
+FACT_LOAD = "load"
 # Stored fact schema, partition column last; reading with it also works for an empty table.
 FACT_SCHEMA = StructType([
     StructField("t_dat", DateType()), StructField("customer_id", StringType()),
@@ -57,13 +64,24 @@ def write_table(df: DataFrame, path: str, mode: str = "replace",
 
 def write_fact(fact: DataFrame, path: str, mode: str = "replace") -> None:
     """Write cleaned transactions in the month-partitioned fact layout."""
-    laid_out = fact.select(*FACT_COLUMNS).withColumn(
-        FACT_PARTITION, F.trunc("t_dat", "month"))
-    write_table(laid_out, path, mode, partition_by=[FACT_PARTITION],
+    write_table(_laid_out(fact, uuid.uuid4().hex), path, mode, partition_by=[FACT_PARTITION, FACT_LOAD],
                 sort_by=["t_dat", "customer_id"],
                 bloom_columns=["customer_id", "article_id"])
 
 
+def _laid_out(fact: DataFrame, load: str) -> DataFrame:
+    return (fact.select(*FACT_COLUMNS).withColumns({FACT_PARTITION: F.trunc("t_dat", "month"),
+                                                    FACT_LOAD: F.lit(load)})
+            .hint("rebalance", FACT_PARTITION))
+
+
+def add_load(fact: DataFrame, path: str, load: str) -> None:
+    """Add cleaned transactions to the fact as load ``load``, in place of an earlier attempt at it."""
+    (_laid_out(fact, load).sortWithinPartitions(FACT_PARTITION, "t_dat", "customer_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FACT_PARTITION, FACT_LOAD).parquet(path))
+
+
 def read_fact(spark: SparkSession, path: str, start: str | None = None,
               end: str | None = None) -> DataFrame:
     """Read the fact table, optionally limited to days in ``[start, end]``.

@@ -22,6 +22,7 @@ resulting table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -33,7 +34,7 @@ from martlet.functions.dates import month_start
 from martlet.functions.numeric import mean_round, price_sum, ratio_round, round_half_away
 from martlet.operators.rfm import DEFAULT_AS_OF
 from martlet.sources.clean import clean_transactions
-from martlet.sources.tables import FACT_PARTITION, read_fact, table_exists
+from martlet.sources.tables import add_load, read_fact, table_exists
 from martlet.streaming.source import transaction_stream
 
 
@@ -57,15 +58,16 @@ def start_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpo
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start appending arriving transaction files to the fact table, exactly once.
 
-    Rows are cleaned like a batch build (date only, nothing filtered) and
-    written month-partitioned through Spark's file sink, whose commit log makes
-    every file count once across restarts.
+    Rows are cleaned like a batch build (date only, nothing filtered). Each
+    micro-batch is a load of its own, named after the stream and the batch, beside
+    what the table already holds; a batch repeated after a failure replaces itself.
     """
-    stream = clean_transactions(transaction_stream(spark, raw_dir, max_files_per_trigger))
-    laid_out = stream.withColumn(FACT_PARTITION, F.trunc("t_dat", "month"))
-    writer = (laid_out.writeStream.format("parquet").outputMode("append")
-              .partitionBy(FACT_PARTITION).option("path", fact_path))
-    return _start(writer, checkpoint, processing_time)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_load(batch, fact_path, f"{stream}-{batch_id}")
+
+    return _foreach(spark, raw_dir, checkpoint, add, max_files_per_trigger, processing_time)
 
 
 def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoint: str,

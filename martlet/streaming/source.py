@@ -9,19 +9,15 @@ is set, so no row is ever dropped as late.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.sources.raw import TRANSACTIONS, table_path
+from martlet.sources.raw import TRANSACTIONS, is_folder, table_path
 
 
-def stream_location(raw_dir: str, table: str = TRANSACTIONS) -> tuple[str, str | None]:
+def stream_location(spark: SparkSession, raw_dir: str, table: str = TRANSACTIONS) -> tuple[str, str | None]:
     """``(folder to watch, file-name pattern)`` of a raw table."""
-    path = table_path(raw_dir, table)
-    if os.path.isdir(path):
-        return path, None
-    return os.path.dirname(path) or ".", f"{table}*.parquet"
+    path = table_path(spark, raw_dir, table)
+    return (path, None) if is_folder(spark, path) else (raw_dir, f"{table}*.parquet")
 
 
 def transaction_stream(spark: SparkSession, raw_dir: str,
@@ -32,7 +28,7 @@ def transaction_stream(spark: SparkSession, raw_dir: str,
     needs a fixed schema). ``max_files_per_trigger`` bounds the size of each
     micro-batch.
     """
-    folder, pattern = stream_location(raw_dir)
+    folder, pattern = stream_location(spark, raw_dir)
     batch = spark.read
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
