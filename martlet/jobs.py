@@ -360,25 +360,20 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 def metric_query(spark: SparkSession, raw_dir: str) -> DataFrame:
     """A declarative metric spec: customers, spend and mean items per RFM segment and
     recency score, top 20 by customers."""
-    spec = {"metrics": [dashboard.saved_metric("customer_id", "COUNT_DISTINCT", "customers"),
-                        dashboard.saved_metric("monetary", "SUM", "monetary"),
-                        dashboard.saved_metric("frequency", "AVG", "avg_frequency")],
-            "groupby": ["segment", "r_score"], "row_limit": 20}
-    return metrics.run_spec(_wh(spark, raw_dir).rfm, metrics.parse_spec(spec, "table"))
+    spec = metrics.MetricSpec(
+        [metrics.metric("customer_id", "COUNT_DISTINCT", "customers"), metrics.metric("monetary", "SUM", "monetary"),
+         metrics.metric("frequency", "AVG", "avg_frequency")],
+        groupby=["segment", "r_score"], row_limit=20)
+    return metrics.run_spec(_wh(spark, raw_dir).rfm, spec)
 
 
 def metric_filter(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A metric spec with simple WHERE filters: store-channel days with at least
-    ten items, GMV and items by channel and month, filters applied before aggregating."""
-    spec = {"metrics": [dashboard.saved_metric("gmv", "SUM", "gmv"), dashboard.saved_metric("items", "SUM", "items")],
-            "groupby": ["channel"],
-            "adhoc_filters": [
-                {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "channel",
-                 "operator": "IN", "comparator": [2]},
-                {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "items",
-                 "operator": ">=", "comparator": 10}],
-            "row_limit": 0}
-    return metrics.run_spec(_wh(spark, raw_dir).daily_sales, metrics.parse_spec(spec, "table"))
+    """GMV and items by channel over store-channel days with at least ten items:
+    filters apply before aggregating."""
+    spec = metrics.MetricSpec(
+        [metrics.metric("gmv", "SUM", "gmv"), metrics.metric("items", "SUM", "items")], groupby=["channel"],
+        filters=[metrics.Filter("channel", "IN", [2]), metrics.Filter("items", ">=", 10)])
+    return metrics.run_spec(_wh(spark, raw_dir).daily_sales, spec)
 
 
 def metric_timeseries(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -63,64 +63,54 @@ def metric(column: str, aggregate: str, label: str | None = None) -> Metric:
     return Metric(column, aggregate.upper(), label or f"{aggregate.lower()}_{column}")
 
 
-def _parse_metric(m) -> Metric:
-    if not isinstance(m, dict):
-        raise MetricSpecError(f"metric must be an object, got {m!r}")
-    if m.get("expressionType", "SIMPLE") != "SIMPLE":
-        raise MetricSpecError("only SIMPLE metrics are supported")
-    col = (m.get("column") or {}).get("column_name")
-    agg = str(m.get("aggregate") or "").upper()
-    if not col:
-        raise MetricSpecError("metric has no column")
-    return Metric(col, agg, m.get("label") or f"{agg.lower()}_{col}")
+def _decoded(params: str | dict | None) -> dict:
+    try:
+        saved = json.loads(params) if isinstance(params, str) else params or {}
+    except json.JSONDecodeError as exc:
+        raise MetricSpecError(f"params are not valid JSON: {exc}") from exc
+    if not isinstance(saved, dict):
+        raise MetricSpecError("params must be a JSON object")
+    return saved
+
+
+def _saved_metric(saved: object) -> Metric:
+    match saved:
+        case {"expressionType": kind} if kind != "SIMPLE":
+            raise MetricSpecError(f"only SIMPLE metrics are supported, not {kind}")
+        case {"column": {"column_name": str(column)}} if column:
+            return metric(column, str(saved.get("aggregate") or ""), saved.get("label"))
+    raise MetricSpecError(f"metric names no column: {saved!r}")
+
+
+def _dimensions(saved: dict, viz_type: str | None) -> list[str]:
+    axes = [saved[axis] for axis in ("x_axis", "y_axis") if saved.get(axis)]
+    if axes and viz_type in HEATMAPS:
+        return axes
+    names = saved.get("groupby") or []
+    return [names] if isinstance(names, str) else list(names)
 
 
 def parse_spec(params: str | dict | None, viz_type: str | None = None,
                default_limit: int | None = DEFAULT_ROW_LIMIT) -> MetricSpec:
-    """Normalise a saved chart description (JSON text or a dict).
+    """The query of a saved chart description (JSON text or a dict; NULL is an empty one).
 
-    NULL params mean ``{}``. ``groupby`` may be a single name; heatmaps take
-    ``x_axis`` and ``y_axis`` when given; ``metric`` stands in for an empty
-    ``metrics``. Only ``SIMPLE`` filters of clause ``WHERE`` apply, the operator
-    defaulting to ``==``. A missing or zero ``row_limit`` means ``default_limit``.
+    Heatmaps are grouped by their axes where they name any, other charts by
+    ``groupby``. A single ``metric`` counts where ``metrics`` is empty. Filters
+    other than ``SIMPLE`` ones of clause ``WHERE`` are ignored. A missing or zero
+    ``row_limit`` means ``default_limit``.
     """
-    if params is None:
-        p = {}
-    elif isinstance(params, str):
-        try:
-            p = json.loads(params)
-        except json.JSONDecodeError as exc:
-            raise MetricSpecError(f"params are not valid JSON: {exc}") from exc
-    else:
-        p = params
-    if not isinstance(p, dict):
-        raise MetricSpecError("params must be a JSON object")
-
-    groupby = p.get("groupby") or []
-    if isinstance(groupby, str):
-        groupby = [groupby]
-    dims = list(groupby)
-    if viz_type in HEATMAPS:
-        axes = [c for c in (p.get("x_axis"), p.get("y_axis")) if c]
-        if axes:
-            dims = axes
-
-    raw_metrics = list(p.get("metrics") or [])
-    if not raw_metrics and p.get("metric"):
-        raw_metrics = [p["metric"]]
-    metrics = [_parse_metric(m) for m in raw_metrics]
-
-    filters = []
-    for f in p.get("adhoc_filters") or []:
-        if f.get("expressionType") == "SIMPLE" and f.get("clause") == "WHERE":
-            filters.append(Filter(f.get("subject"), f.get("operator") or "==",
-                                  f.get("comparator")))
-    limit = p.get("row_limit") or default_limit
-    time_range = p.get("time_range")
-    return MetricSpec(metrics=metrics, groupby=dims, filters=filters, row_limit=limit,
-                      time_column=p.get("granularity_sqla"),
-                      time_grain=p.get("time_grain_sqla"),
-                      time_range=None if time_range in (None, "No filter") else time_range)
+    saved = _decoded(params)
+    single = [saved["metric"]] if saved.get("metric") else []
+    where = [f for f in saved.get("adhoc_filters") or []
+             if (f.get("expressionType"), f.get("clause")) == ("SIMPLE", "WHERE")]
+    spec = MetricSpec(metrics=[_saved_metric(m) for m in saved.get("metrics") or single],
+                      groupby=_dimensions(saved, viz_type),
+                      filters=[Filter(f.get("subject"), f.get("operator") or "==", f.get("comparator")) for f in where],
+                      row_limit=saved.get("row_limit") or default_limit,
+                      time_column=saved.get("granularity_sqla"), time_grain=saved.get("time_grain_sqla"))
+    if saved.get("time_range") != "No filter":
+        spec.time_range = saved.get("time_range")
+    return spec
 
 
 def _check_columns(df: DataFrame, names: Sequence[str], what: str) -> None:
