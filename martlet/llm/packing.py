@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martlet.llm.frames import read, saved
 
@@ -28,6 +31,8 @@ from martlet.llm.frames import read, saved
 MAX_TRIES = 2000
 #: Pieces ranked by one task at a time: rows of a block, in the order in which they were written.
 BLOCK_BITS = 16
+# The faster encoder fails on runs of white space of about a million characters.
+_LONG_BLANK = re.compile(r"\s{50000}")
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
@@ -44,6 +49,24 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def load_encoder(path: str) -> Callable[[str], list[int]]:
+    """A function from text to the ids of the ``tokenizers`` JSON file at ``path``, loaded once a process.
+
+    Texts that hold one of the file's special tokens or a huge run of white space
+    go through ``tokenizers`` itself, all others through the faster encoder.
+    """
+    fast, plain = load_tokenizer(path), Tokenizer.from_file(path)
+    special = [token.content for token in plain.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or len(text) >= 50_000 and _LONG_BLANK.search(text):
+            return plain.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0, doc_id: str = "doc_id",
                      text: str = "text", with_ids: bool = False) -> DataFrame:
     """Token sequences of all ``docs``, each closed by ``end_id``; only those over ``size`` are cut.
@@ -56,11 +79,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id:
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["input_ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(tokenizer)
+        encode = load_encoder(tokenizer)
         for batch in batches:
             rows = []
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.array([*encoder.encode_ordinary(value.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(value.as_py() or ""), end_id], "<u4")
                 first = len(ids) % size or size
                 for piece, end in enumerate(range(first, len(ids) + 1, size)):
                     start = max(0, end - size) if piece else 0

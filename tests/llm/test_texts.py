@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from martlet.llm.decontamination import mark_contamination
 from martlet.llm.line_dedup import BLANKS, drop_repeated_lines
-from martlet.llm.packing import pack, plan_sequences, tokenized_pieces
+from martlet.llm.packing import load_encoder, pack, plan_sequences, tokenized_pieces
 from martlet.llm.quality import fit_quality, score_quality
 from martlet.llm.sharding import assign_shards
 from martlet.llm.simhash_dedup import drop_near_duplicates, near_duplicates
@@ -132,7 +132,6 @@ def test_large_simhash_groups_divide_without_losing_links(spark, monkeypatch):
 def test_packing_round_trip(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     packed = pack(tokenized_pieces(docs, path, size=64, with_ids=True), 64).toPandas()
     texts = Counter()
     for key, part in packed[packed["doc_id"].notna()].groupby("doc_id"):
@@ -154,6 +153,13 @@ def test_packing_round_trip(spark, docs):
     assert pack(tokenized_pieces(docs.limit(0), path)).count() == 0
 
 
+def test_encoder_agrees_on_special_tokens_and_long_blanks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encode = Tokenizer.from_file(path), load_encoder(path)
+    for text in ("", "a<|endoftext|> b", " " * 1_100_000 + "x", "a" * 60_000, "x\n\n  y \t"):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_is_complete_and_tight():
     lengths = {60: 3, 50: 2, 30: 5, 20: 4, 10: 7, 40: 2}
     plan = plan_sequences(lengths, 100)
