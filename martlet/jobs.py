@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.operators import approx, audiences, cohorts, reports, rfm as rfm_ops, sales, summaries
+from martlet.operators import (
+    affinity, approx, audiences, cohorts, forecast, reports, rfm as rfm_ops, sales, segment_history, summaries,
+)
 from martlet import session
 from martlet.plans import dashboard, metrics, warehouse
 from martlet.plans.tables import TABLES, Warehouse
-from martlet.sources import clean, raw
+from martlet.sources import audit, clean, raw
 from martlet.sources.tables import read_fact, write_fact
 from martlet.streaming import jobs as streaming
 
@@ -215,6 +217,45 @@ def channel_switchers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sales.channel_switchers(_wh(spark, raw_dir).fact)
 
 
+def channel_growth_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """GMV growth per channel, split into customers, orders per customer and spend per order."""
+    return reports.channel_growth_drivers(_wh(spark, raw_dir).fact)
+
+
+def segment_transitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers moving between RFM segments from one month end to the next."""
+    return segment_history.segment_transitions(_wh(spark, raw_dir).fact)
+
+
+def winback_targets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers now at risk, with the best segment they had and when they last had it."""
+    return segment_history.winback_targets(_wh(spark, raw_dir).fact)
+
+
+def cohort_mix_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Retention of each cohort beside what its mix of customers would lead one to expect."""
+    wh = _wh(spark, raw_dir)
+    return cohorts.cohort_mix_effect(wh.fact, wh.customers)
+
+
+def department_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pairs of departments bought together, with their lift over chance."""
+    wh = _wh(spark, raw_dir)
+    return affinity.department_affinity(wh.fact, wh.articles)
+
+
+def purchase_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every customer's chance of buying again within 30 days, and whether they did."""
+    return forecast.purchase_forecast(_wh(spark, raw_dir).fact)
+
+
+def transaction_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Failing raw transactions per check; the rows themselves go to a quarantine table."""
+    return audit.transaction_audit(*(raw.read_raw(spark, raw_dir, t) for t in (raw.TRANSACTIONS, raw.CUSTOMERS,
+                                                                               raw.ARTICLES)),
+                                   f"{_work_dir(spark, 'audit')}/quarantine")
+
+
 def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month and channel cells without sales, with their estimated share."""
     return reports.channel_gaps(_wh(spark, raw_dir).monthly_metrics)

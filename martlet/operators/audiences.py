@@ -63,12 +63,16 @@ def customer_segment_profile(rfm: DataFrame, customers: DataFrame) -> DataFrame:
     Customers unknown to the customer table keep their row with NULL band and
     audience.
     """
+    return with_profile(rfm.select("customer_id", "segment", "monetary"), customers)
+
+
+def with_profile(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """``rows`` with their customer's ``age_group`` and ``audience``, NULL for unknown customers."""
     dim = customers.select("customer_id", "age", "club_member_status", "FN",
                            F.lit(True).alias("_known"))
-    joined = rfm.select("customer_id", "segment", "monetary").join(dim, "customer_id", "left")
     known = F.col("_known").isNotNull()
-    return joined.select(
-        "customer_id", "segment", "monetary",
+    return rows.join(dim, "customer_id", "left").select(
+        *rows.columns,
         F.when(known, age_group_of(F.col("age"))).alias("age_group"),
         F.when(known, audience_of(F.col("club_member_status"), F.col("FN"))).alias("audience"))
 

@@ -1,9 +1,6 @@
 -- Catalogue size, GMV, GMV per article and ranks per product group (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), category AS (
+-- uses fact
+WITH category AS (
   SELECT strftime(CAST(date_trunc('month', f.t_dat) AS DATE), '%Y-%m') AS month,
          CAST(date_trunc('month', f.t_dat) AS DATE) AS month_date,
          a.product_group_name AS product_group, a.department_name AS department,

@@ -1,20 +1,6 @@
 -- Month x channel cells without sales and the channel share they miss (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), per_customer AS (
-  SELECT CAST(date_trunc('month', t_dat) AS DATE) AS month_date, channel, customer_id,
-         COUNT(*) AS n, SUM(price) AS spend
-  FROM fact GROUP BY ALL
-), monthly AS (
-  SELECT month_date, channel, CAST(ROUND(SUM(spend), 2) AS DECIMAL(38,2)) AS gmv_d,
-         CAST(SUM(n) AS BIGINT) AS items, COUNT(*) AS customers,
-         CAST(SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers,
-         CAST((20000 * SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT)
-           AS rate_c
-  FROM per_customer GROUP BY month_date, channel
-), span AS (
+-- uses monthly
+WITH span AS (
   SELECT CAST(unnest(generate_series(MIN(month_date), MAX(month_date), INTERVAL 1 MONTH)) AS DATE) AS month_date
   FROM monthly
 ), ch AS (

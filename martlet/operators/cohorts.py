@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_number, month_start, ym_label
-from martlet.functions.numeric import ratio_round
+from martlet.functions.numeric import MONEY, mean_round, ratio_round
+from martlet.operators.audiences import with_profile
 
 
 def customer_activity(fact: DataFrame) -> DataFrame:
@@ -56,3 +57,33 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     return (cells.withColumn("cohort_size", size)
             .select("cohort_ym", "month_index", "active_customers", "cohort_size",
                     ratio_round("active_customers", "cohort_size", 2).alias("retention_rate")))
+
+
+def cohort_mix_effect(fact: DataFrame, customers: DataFrame, window: int = 12) -> DataFrame:
+    """Retention of each cohort beside what its mix of customers would lead one to expect.
+
+    A customer's retention is the share of the ``window`` months after the cohort
+    month in which they bought. Customers of one first channel, age band and audience
+    form a group; ``expected`` gives every member the mean of their group over all
+    cohorts old enough to have the whole window. ``effect`` is what the mix doesn't explain.
+    """
+    last = fact.agg(F.max("t_dat")).first()[0]
+    born = month_number(F.col("first.t_dat"))
+    members = (fact.groupBy("customer_id")
+               .agg(F.min(F.struct("t_dat", "sales_channel_id")).alias("first"),
+                    F.collect_set(month_number(F.col("t_dat"))).alias("months"))
+               .where(born + window <= month_number(F.lit(last).cast("date")))
+               .select("customer_id", ym_label(F.col("first.t_dat")).alias("cohort_ym"),
+                       F.col("first.sales_channel_id").alias("channel"),
+                       F.size(F.filter("months", lambda m: (m > born) & (m <= born + window))).alias("kept")))
+    group = ["channel", "age_group", "audience"]
+    cells = with_profile(members, customers).groupBy("cohort_ym", *group).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("kept").alias("kept"))
+    alike = Window.partitionBy(*group)
+    likely = (F.col("n") * F.sum("kept").over(alike)).cast(MONEY) / F.sum("n").over(alike).cast("decimal(20,0)")
+    totals = cells.withColumn("likely", likely).groupBy("cohort_ym").agg(
+        F.sum("n").alias("customers"), F.sum("kept").alias("kept"), F.sum("likely").alias("likely"))
+    months = F.col("customers") * window
+    return totals.select("cohort_ym", "customers", ratio_round("kept", months).alias("observed"),
+                         mean_round(F.col("likely") * 100, months, 2).alias("expected"),
+                         mean_round((F.col("kept") - F.col("likely")) * 100, months, 2).alias("effect"))

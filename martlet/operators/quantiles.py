@@ -83,8 +83,14 @@ def _locate(parts: list, rank: int, offset: int):
 def exact_cut_points(df: DataFrame, columns: Sequence[str],
                      probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict[str, tuple]:
     """``{column: (quantile per probability)}``; a column without values gives NULLs."""
-    spark = df.sparkSession
-    hist = (_stack(df, columns).groupBy("measure", "value")
+    return measure_cut_points(_stack(df, columns), columns, probs)
+
+
+def measure_cut_points(values: DataFrame, columns: Sequence[str],
+                       probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict[str, tuple]:
+    """Like :func:`exact_cut_points` for rows ``(measure, value)`` without NULL or NaN values."""
+    spark = values.sparkSession
+    hist = (values.groupBy("measure", "value")
             .agg(F.count(F.lit(1)).alias("c")).persist())
     try:
         stats = (hist.groupBy("measure", _bucket(F.col("value")).alias("key"))

@@ -89,6 +89,35 @@ def channel_growth(monthly: DataFrame, base: tuple[str, str] = YEAR_2018_19,
     return period_growth(monthly, base, current, by=("channel",))
 
 
+def channel_growth_drivers(fact: DataFrame, base: tuple[str, str] = YEAR_2018_19,
+                           current: tuple[str, str] = YEAR_2019_20) -> DataFrame:
+    """GMV growth per channel, split into customers, orders per customer and spend per order.
+
+    An order is what a customer bought in the channel on one day. Channels without
+    a row in one of the periods have no growth.
+    """
+    day = F.col("t_dat")
+    period = F.when(_in(day, base), "base").when(_in(day, current), "now")
+    customers = (fact.withColumns({"channel": F.col("sales_channel_id"), "period": period}).where("period is not null")
+                 .groupBy("channel", "customer_id", "period")
+                 .agg(price_sum("price").alias("spend"), F.countDistinct("t_dat").alias("orders")))
+    totals = customers.groupBy("channel").agg(*[
+        F.sum(F.when(F.col("period") == p, value)).alias(f"{name}_{p}") for p in ("base", "now")
+        for name, value in (("gmv", F.col("spend")), ("customers", F.lit(1)), ("orders", F.col("orders")))])
+
+    def change(now: F.Column, before: F.Column) -> F.Column:
+        return F.round(F.try_divide(F.lit(100.0) * (now - before), before), 2) + F.lit(0.0)
+
+    gmv, before = F.col("gmv_now").cast("double"), F.col("gmv_base").cast("double")
+    old, new = F.col("orders_base") * F.col("customers_now"), F.col("orders_now") * F.col("customers_base")
+    both = F.col("orders_base").isNotNull() & F.col("orders_now").isNotNull()
+    return totals.select("channel", *[F.when(both, value).alias(name) for name, value in (
+        ("gmv_growth", change(gmv, before)),
+        ("customers_growth", growth_round("customers_now", "customers_base")),
+        ("orders_per_customer_growth", growth_round(new, old)),
+        ("spend_per_order_growth", change(gmv / F.col("orders_now"), before / F.col("orders_base"))))])
+
+
 def channel_gaps(monthly: DataFrame) -> DataFrame:
     """Month x channel cells with no sales inside the data's span, with the estimated
     share of the channel each misses (mean observed month / observed total).

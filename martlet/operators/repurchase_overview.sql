@@ -1,20 +1,6 @@
 -- Statistics of the channel-averaged monthly repurchase rate (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), per_customer AS (
-  SELECT CAST(date_trunc('month', t_dat) AS DATE) AS month_date, channel, customer_id,
-         COUNT(*) AS n, SUM(price) AS spend
-  FROM fact GROUP BY ALL
-), monthly AS (
-  SELECT month_date, channel, CAST(ROUND(SUM(spend), 2) AS DECIMAL(38,2)) AS gmv_d,
-         CAST(SUM(n) AS BIGINT) AS items, COUNT(*) AS customers,
-         CAST(SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers,
-         CAST((20000 * SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT)
-           AS rate_c
-  FROM per_customer GROUP BY month_date, channel
-), pm AS (
+-- uses monthly
+WITH pm AS (
   SELECT month_date, SUM(rate_c) AS s, COUNT(*) AS n FROM monthly GROUP BY month_date
 )
 SELECT CAST(sign(arg_min(s, s / n)) * sign(arg_min(n, s / n) * 100) * ((CAST(200 AS HUGEINT) * abs(arg_min(s, s / n)) + abs(arg_min(n, s / n) * 100)) // NULLIF(2 * abs(arg_min(n, s / n) * 100), 0)) AS DOUBLE) / 100 AS min_rate,

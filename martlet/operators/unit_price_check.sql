@@ -1,9 +1,6 @@
 -- Total GMV, items and GMV per item (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), a AS (SELECT SUM(price) AS s, COUNT(*) AS items FROM fact)
+-- uses fact
+WITH a AS (SELECT SUM(price) AS s, COUNT(*) AS items FROM fact)
 SELECT CAST(ROUND(s, 2) AS DOUBLE) AS gmv, items,
        CAST(sign(CAST(s * 1000000000000 AS HUGEINT)) * sign(items * 1000000000000) * ((CAST(20000 AS HUGEINT) * abs(CAST(s * 1000000000000 AS HUGEINT)) + abs(items * 1000000000000)) // NULLIF(2 * abs(items * 1000000000000), 0)) AS DOUBLE) / 10000 AS unit_price
 FROM a

@@ -1,9 +1,6 @@
 -- Store-channel days with at least ten items: GMV and items by channel (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), daily AS (
+-- uses fact
+WITH daily AS (
   SELECT t_dat, channel, CAST(ROUND(SUM(price), 2) AS DECIMAL(38,2)) AS gmv_d, COUNT(*) AS items
   FROM fact GROUP BY t_dat, channel
 )

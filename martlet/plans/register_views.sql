@@ -1,59 +1,5 @@
 -- Row count of each registered view: eight tables and two audience datasets (DuckDB).
-WITH fact AS (
-  SELECT CAST(t_dat AS DATE) AS t_dat, customer_id, article_id,
-         CAST(CAST(price AS VARCHAR) AS DECIMAL(38,12)) AS price, sales_channel_id AS channel
-  FROM transactions_train
-), per_customer AS (
-  SELECT CAST(date_trunc('month', t_dat) AS DATE) AS month_date, channel, customer_id,
-         COUNT(*) AS n, SUM(price) AS spend
-  FROM fact GROUP BY ALL
-), monthly AS (
-  SELECT month_date, channel, CAST(ROUND(SUM(spend), 2) AS DECIMAL(38,2)) AS gmv_d,
-         CAST(SUM(n) AS BIGINT) AS items, COUNT(*) AS customers,
-         CAST(SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_customers,
-         CAST((20000 * SUM(CASE WHEN n >= 2 THEN 1 ELSE 0 END) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT)
-           AS rate_c
-  FROM per_customer GROUP BY month_date, channel
-), activity AS (
-  SELECT DISTINCT customer_id, strftime(CAST(t_dat AS DATE), '%Y-%m') AS ym FROM transactions_train
-), first_purchase AS (
-  SELECT customer_id, MIN(ym) AS cohort_ym FROM activity GROUP BY customer_id
-), cells AS (
-  SELECT fp.cohort_ym,
-         CAST((CAST(substr(a.ym, 1, 4) AS INTEGER) * 12 + CAST(substr(a.ym, 6, 2) AS INTEGER))
-            - (CAST(substr(fp.cohort_ym, 1, 4) AS INTEGER) * 12 + CAST(substr(fp.cohort_ym, 6, 2) AS INTEGER))
-           AS INTEGER) AS month_index,
-         COUNT(*) AS active_customers
-  FROM first_purchase fp JOIN activity a USING (customer_id) GROUP BY ALL
-), sizes AS (
-  SELECT cohort_ym, COUNT(*) AS cohort_size FROM first_purchase GROUP BY cohort_ym
-), cohorts AS (
-  SELECT c.cohort_ym, c.month_index, c.active_customers, s.cohort_size,
-         (20000 * c.active_customers + s.cohort_size) // (2 * s.cohort_size) AS rate_c
-  FROM cells c JOIN sizes s USING (cohort_ym)
-), cat AS (
-  SELECT COUNT(*) AS n FROM (
-    SELECT DISTINCT CAST(date_trunc('month', f.t_dat) AS DATE), a.product_group_name, a.department_name
-    FROM fact f JOIN articles a ON a.article_id = f.article_id)
-), counts AS (
-  SELECT 'dim_article' AS table_name, (SELECT COUNT(*) FROM articles) AS row_count
-  UNION ALL SELECT 'dim_customer', (SELECT COUNT(*) FROM customers)
-  UNION ALL SELECT 'fact_transaction', (SELECT COUNT(*) FROM transactions_train)
-  UNION ALL SELECT 'daily_sales', (SELECT COUNT(*) FROM (SELECT DISTINCT t_dat, channel FROM fact))
-  UNION ALL SELECT 'monthly_metrics', (SELECT COUNT(*) FROM monthly)
-  UNION ALL SELECT 'rfm', (SELECT COUNT(DISTINCT customer_id) FROM fact)
-  UNION ALL SELECT 'cohort_retention', (SELECT COUNT(*) FROM cohorts)
-  UNION ALL SELECT 'category_monthly', (SELECT n FROM cat)
-), cust AS (
-  SELECT customer_id, COALESCE(FN, 0) AS FN, club_member_status,
-         CASE WHEN age IS NULL OR isnan(age) THEN NULL WHEN trunc(age) < 0 THEN NULL
-              ELSE CAST(trunc(age) AS INTEGER) END AS age
-  FROM customers
-), base2 AS (SELECT customer_id FROM fact GROUP BY customer_id), j AS (
-  SELECT CASE WHEN c.age < 18 THEN 'under_18' WHEN c.age < 25 THEN '18_24' WHEN c.age < 35 THEN '25_34'
-            WHEN c.age < 45 THEN '35_44' WHEN c.age IS NULL THEN 'unknown' ELSE '45_plus' END AS age_group, (CASE WHEN c.club_member_status = 'ACTIVE' THEN 'member' ELSE 'non_member' END || '/' ||
-             CASE WHEN c.FN = 1 THEN 'subscribed' ELSE 'unsubscribed' END) AS audience FROM base2 r JOIN cust c ON c.customer_id = r.customer_id
-)
-SELECT table_name AS view_name, CAST(row_count AS BIGINT) AS row_count FROM counts
-UNION ALL SELECT 'age_group_spend', (SELECT COUNT(DISTINCT age_group) FROM j)
-UNION ALL SELECT 'member_news_spend', (SELECT COUNT(DISTINCT audience) FROM j)
+-- uses table_counts, customer_segment_profile
+SELECT table_name AS view_name, row_count FROM table_counts
+UNION ALL SELECT 'age_group_spend', COUNT(DISTINCT age_group) FROM customer_segment_profile
+UNION ALL SELECT 'member_news_spend', COUNT(DISTINCT audience) FROM customer_segment_profile

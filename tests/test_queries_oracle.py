@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, data_dir, run_oracle
 # Marts are covered in test_marts_oracle; streamed and written tables in their own tests.
 SKIP = {"warehouse_build_sample", "daily_sales", "customer_months", "monthly_metrics", "rfm_base", "rfm_cut_points",
         "rfm", "customer_activity", "first_purchase", "cohort_retention", "category_monthly"}
-NAMES = [n for n in oracle_names() if n not in SKIP and hasattr(jobs, n)]
+NAMES = [n for n in oracle_names() if n not in SKIP and callable(getattr(jobs, n, None))]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
