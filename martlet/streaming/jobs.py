@@ -4,12 +4,11 @@ All of them read arriving transaction files with Structured Streaming and keep
 their progress in a checkpoint folder, so a stopped job restarts where it left
 off. Exactly-once results come from two mechanisms:
 
-* the fact load uses Spark's file sink, whose commit log lists exactly the
-  files of completed micro-batches;
-* the mart and RFM jobs use ``foreachBatch`` and write every micro-batch's
-  partial aggregates under that batch's id, replacing any earlier attempt of
-  the same batch. A replayed batch therefore overwrites itself instead of
-  adding twice, and the published tables are recomputed from those partials.
+* the fact load writes every micro-batch as a load of its own, named after the
+  batch, so a repeated batch replaces itself;
+* the mart and RFM jobs keep every micro-batch's partial aggregates under that
+  batch's id in the same way, and recompute the published tables from them. See
+  :mod:`martlet.streaming.partials` for how old partials are merged.
 
 The mart jobs recompute only the months a batch touched (late rows touch old
 ones), reading the partials of just those month partitions.
@@ -34,7 +33,8 @@ from martlet.functions.dates import month_start
 from martlet.functions.numeric import mean_round, price_sum, ratio_round, round_half_away
 from martlet.operators.rfm import DEFAULT_AS_OF
 from martlet.sources.clean import clean_transactions
-from martlet.sources.tables import add_load, read_fact, table_exists
+from martlet.sources.tables import add_load, read_fact
+from martlet.streaming.partials import Partials
 from martlet.streaming.source import transaction_stream
 
 
@@ -78,17 +78,6 @@ def load_fact_stream(spark: SparkSession, raw_dir: str, fact_path: str, checkpoi
     return read_fact(spark, fact_path)
 
 
-def _write_batch_part(df: DataFrame, path: str, partition: str, batch_id: int) -> None:
-    """Write one micro-batch's partials, replacing an earlier attempt of the same batch.
-
-    Rows are rebalanced by the partition column first, so adaptive execution
-    writes a few well-sized files per month instead of one per task and month.
-    """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", partition)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition, "batch_id").parquet(path))
-
-
 @contextmanager
 def _kept(batch: DataFrame):
     """Keep a micro-batch while its handler reads it several times, then release it."""
@@ -105,7 +94,7 @@ def _touched(batch: DataFrame, column: str) -> list:
 
 
 def _publish(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the published partitions present in ``df`` (rebalanced as above)."""
+    """Replace the published partitions present in ``df``, in a few well-sized files each."""
     (df.hint("rebalance", partition)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
@@ -131,7 +120,10 @@ def _daily_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, i
     channel and customer, and the distinct articles per day and channel, so
     that distinct counts stay exact across batches.
     """
-    state, mart = f"{work_dir}/state", f"{work_dir}/daily_sales"
+    mart, keys = f"{work_dir}/daily_sales", ["month", "date", "channel"]
+    customer_days = Partials(spark, f"{work_dir}/state/customer_day", lambda rows: rows.groupBy(
+        *keys, "customer_id").agg(*(F.sum(c).alias(c) for c in ("spend", "items", "priced"))), "month")
+    article_days = Partials(spark, f"{work_dir}/state/article_day", DataFrame.distinct, "month")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = (batch.withColumnRenamed("t_dat", "date")
@@ -144,21 +136,19 @@ def _daily_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, i
         months = _touched(batch, "month")
         if not months:
             return
-        keys = ["month", "date", "channel"]
         # Customer-day partials carry the sums; article-day rows carry the article ids.
         customer_day = batch.groupBy(*keys, "customer_id").agg(
             price_sum("price").alias("spend"), F.count(F.lit(1)).alias("items"),
             F.count("price").alias("priced"))
-        _write_batch_part(customer_day, f"{state}/customer_day", "month", batch_id)
-        _write_batch_part(batch.select(*keys, "article_id").distinct(),
-                          f"{state}/article_day", "month", batch_id)
+        customer_days.add(batch_id, customer_day)
+        article_days.add(batch_id, batch.select(*keys, "article_id").distinct())
         in_months = F.col("month").isin(months)
-        c = (spark.read.parquet(f"{state}/customer_day").where(in_months).groupBy(*keys)
+        c = (customer_days.read().where(in_months).groupBy(*keys)
              .agg(F.sum("spend").alias("spend"), F.sum("items").alias("items"),
                   F.sum("priced").alias("priced"),
                   F.countDistinct("customer_id").alias("customers")))
-        ar = spark.read.parquet(f"{state}/article_day").where(in_months) \
-            .groupBy(*keys).agg(F.countDistinct("article_id").alias("articles"))
+        ar = article_days.read().where(in_months).groupBy(*keys).agg(
+            F.countDistinct("article_id").alias("articles"))
         rows = c.join(ar, keys).select(
             "month", "date", "channel", round_half_away("spend", 2).alias("gmv"),
             F.col("items").cast("long").alias("items"), "customers", "articles",
@@ -190,7 +180,13 @@ def _monthly_handler(spark: SparkSession, work_dir: str,
     A customer's items in one month and channel accumulate across batches, so
     a repeat customer may appear only with a later file.
     """
-    state, mart = f"{work_dir}/state/customer_months", f"{work_dir}/monthly_metrics"
+    mart = f"{work_dir}/monthly_metrics"
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month_date", "channel", "customer_id").agg(
+            F.sum("n").alias("n"), F.sum("spend").alias("spend"))
+
+    customer_months = Partials(spark, f"{work_dir}/state/customer_months", combine, "month_date")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with _kept(batch.withColumn("month_date", month_start(F.col("t_dat")))) as batch:
@@ -203,10 +199,8 @@ def _monthly_handler(spark: SparkSession, work_dir: str,
         partial = batch.groupBy("month_date", F.col("sales_channel_id").alias("channel"),
                                 "customer_id").agg(
             F.count(F.lit(1)).alias("n"), price_sum("price").alias("spend"))
-        _write_batch_part(partial, state, "month_date", batch_id)
-        per_customer = (spark.read.parquet(state).where(F.col("month_date").isin(months))
-                        .groupBy("month_date", "channel", "customer_id")
-                        .agg(F.sum("n").alias("n"), F.sum("spend").alias("spend")))
+        customer_months.add(batch_id, partial)
+        per_customer = combine(customer_months.read().where(F.col("month_date").isin(months)))
         rows = (per_customer.groupBy("month_date", "channel")
                 .agg(F.sum("spend").alias("_spend"), F.sum("n").alias("items"),
                      F.count(F.lit(1)).alias("customers"),
@@ -239,58 +233,32 @@ def monthly_metrics_stream(spark: SparkSession, raw_dir: str, work_dir: str,
 
 
 def read_published(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A published mart in its column order (empty input gives no folder, hence NULL)."""
+    """A published mart in its column order; an error if no file has arrived yet."""
     return spark.read.parquet(path).select(*columns)
 
 
-def _version_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/v{batch_id}"
+def _combined_customers(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(F.max("last_day").alias("last_day"), F.sum("frequency").alias("frequency"),
+                                           F.sum("spend").alias("spend"))
 
 
-def _merged_batches(spark: SparkSession, commits: str) -> list[int]:
-    """Batch ids already merged, from the small commit log (one row per batch)."""
-    if not table_exists(spark, commits):
-        return []
-    return sorted(r[0] for r in spark.read.parquet(commits).select("batch_id").collect())
+def _customer_state(spark: SparkSession, work_dir: str) -> Partials:
+    return Partials(spark, f"{work_dir}/rfm_state", _combined_customers)
 
 
 def _upsert_handler(spark: SparkSession, work_dir: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler that merges a batch into the per-customer table by ``customer_id``.
-
-    The stored table keeps each customer's latest day, item count and exact
-    spend. Every merge writes a new version from the previous version and the
-    batch (new customers inserted, known ones updated), then records the batch
-    id in a commit log. A batch already in the log was merged before a stop
-    and is skipped; a version written without its log entry is simply written
-    again. Recency and the 2-place monetary value are derived at the end.
+    """Micro-batch handler that merges a batch into the stored customers by ``customer_id``.
+
+    Stored are each customer's latest day, item count and exact spend. A batch
+    writes only its own customers; they meet their earlier rows when tables are
+    merged or read. Recency and the 2-place monetary value are derived at the end.
     """
-    table_dir, commits = f"{work_dir}/rfm_state", f"{work_dir}/rfm_commits"
+    state = _customer_state(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _merged_batches(spark, commits)
-        if batch_id in done:
-            return
-        delta = batch.groupBy("customer_id").agg(
+        state.add(batch_id, batch.groupBy("customer_id").agg(
             F.max("t_dat").alias("last_day"), F.count(F.lit(1)).alias("frequency"),
-            price_sum("price").alias("spend"))
-        earlier = [b for b in done if b < batch_id]
-        if not earlier:
-            merged = delta
-        else:
-            old = spark.read.parquet(_version_path(table_dir, earlier[-1]))
-            both = old.alias("o").join(delta.alias("d"), "customer_id", "full_outer")
-            merged = both.select(
-                "customer_id",
-                F.greatest("o.last_day", "d.last_day").alias("last_day"),
-                (F.coalesce("o.frequency", F.lit(0)) + F.coalesce("d.frequency", F.lit(0)))
-                .alias("frequency"),
-                F.when(F.col("o.spend").isNull(), F.col("d.spend"))
-                .when(F.col("d.spend").isNull(), F.col("o.spend"))
-                .otherwise(F.col("o.spend") + F.col("d.spend")).alias("spend"))
-        merged.sortWithinPartitions("customer_id").write.mode("overwrite") \
-            .parquet(_version_path(table_dir, batch_id))
-        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")) \
-            .write.mode("append").parquet(commits)
+            price_sum("price").alias("spend")))
 
     return handle
 
@@ -304,10 +272,8 @@ def start_rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,
 
 
 def current_rfm_base(spark: SparkSession, work_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The latest merged version of the stored table, as ``rfm_base`` columns."""
-    done = _merged_batches(spark, f"{work_dir}/rfm_commits")
-    state = spark.read.parquet(_version_path(f"{work_dir}/rfm_state", done[-1]))
-    return upserted_rfm_base(state, as_of)
+    """The stored customers after all batches so far, as ``rfm_base`` columns."""
+    return upserted_rfm_base(_combined_customers(_customer_state(spark, work_dir).read()), as_of)
 
 
 def rfm_base_upsert(spark: SparkSession, raw_dir: str, work_dir: str,

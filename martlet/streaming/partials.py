@@ -1,0 +1,95 @@
+"""Aggregates of micro-batches, stored as one table per batch and merged as they gather.
+
+A table's folder names the batches it covers. As soon as ``MERGE`` batches are
+complete their tables become one, as do ``MERGE`` of those, and so on: with n
+batches a row is rewritten about log(n) times, and a reader finds few tables.
+A batch repeated after a failure replaces its own table and the merged tables
+that end with it, so nothing counts twice.
+
+Tables that a wider one covers stay until the next merge, for readers that still
+use them. Then those written by this process are deleted; a stopped job leaves a
+few behind, which are never read again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+#: Tables of one size that are merged into the next.
+MERGE = 8
+
+
+class Partials:
+    """The partial aggregates of a stream under ``path``.
+
+    ``combine`` reduces the rows of several batches to the same columns as those of
+    one. With ``partition`` the tables are divided by that column, so that a reader
+    can pick some of its values.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame],
+                 partition: str | None = None) -> None:
+        self.spark, self.path, self.combine, self.partition = spark, path, combine, partition
+        self._written: set[tuple[int, int]] = set()
+        self._covered: set[tuple[int, int]] = set()
+
+    def _folder(self, run: tuple[int, int]) -> str:
+        return f"{self.path}/batches={run[0]}-{run[1]}"
+
+    def _place(self, run: tuple[int, int], file: str = ""):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self._folder(run) + file)
+
+    def _runs(self) -> set[tuple[int, int]]:
+        """``(first batch, batch after the last)`` of every complete table."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        store = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not store.exists(folder):
+            return set()
+        names = [status.getPath().getName() for status in store.listStatus(folder)]
+        runs = {tuple(map(int, name.split("=")[1].split("-"))) for name in names if name.startswith("batches=")}
+        return {run for run in runs if store.exists(self._place(run, "/_SUCCESS"))}
+
+    def _read(self, runs: set[tuple[int, int]]) -> DataFrame:
+        widest = [a for a in runs if not any(b != a and b[0] <= a[0] and a[1] <= b[1] for b in runs)]
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, sorted(widest))).drop("batches")
+
+    def _write(self, rows: DataFrame, run: tuple[int, int]) -> None:
+        if self.partition:
+            # A few well-sized files per value instead of one per task and value.
+            rows = rows.hint("rebalance", self.partition)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if self.partition:
+            writer = writer.partitionBy(self.partition)
+        writer.parquet(self._folder(run))
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the aggregates of one micro-batch, in place of an earlier attempt at it."""
+        end, size = batch_id + 1, 1
+        self._add(rows, (batch_id, end))
+        while end % (size * MERGE) == 0:
+            size *= MERGE
+            if size == MERGE:
+                self._delete_covered()
+            merged = (end - size, end)
+            parts = {run for run in self._runs() if merged[0] <= run[0] and run[1] <= end and run != merged}
+            self._add(self.combine(self._read(parts)), merged)
+            self._covered |= parts & self._written
+
+    def _add(self, rows: DataFrame, run: tuple[int, int]) -> None:
+        new = run not in self._runs()
+        self._write(rows, run)
+        if new:
+            self._written.add(run)
+
+    def _delete_covered(self) -> None:
+        for run in self._covered:
+            place = self._place(run)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        self._written -= self._covered
+        self._covered = set()
+
+    def read(self) -> DataFrame:
+        """Rows of all batches; those of one key may still lie in several tables."""
+        return self._read(self._runs())

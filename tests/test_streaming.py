@@ -15,7 +15,7 @@ import pytest
 
 from martlet.operators import rfm as rfm_ops, sales
 from martlet.plans.tables import Warehouse
-from martlet.streaming import jobs as streaming
+from martlet.streaming import jobs as streaming, partials
 from tests.conftest import data_dir, rows_of
 
 
@@ -92,6 +92,21 @@ def test_rfm_base_upsert_skips_merged_batches(spark, parts, expected):
     assert rows_of(out) == rows_of(rfm_ops.rfm_base(expected.fact))
 
 
+def test_partials_merge_as_they_gather(spark, parts, expected, monkeypatch):
+    monkeypatch.setattr(partials, "MERGE", 2)
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    _land(landing, parts, 4)
+    streaming.rfm_base_upsert(spark, landing, work)
+    # The last merge covers all; what it was made of stays for readers, what that covered is gone.
+    assert sorted(os.listdir(f"{work}/rfm_state")) == [f"batches={n}" for n in ("0-2", "0-4", "2-3", "2-4", "3-4")]
+    _drop_last_commit(os.path.join(work, "checkpoint"))
+    out = streaming.rfm_base_upsert(spark, landing, work)
+    assert rows_of(out) == rows_of(rfm_ops.rfm_base(expected.fact))
+    streaming.daily_sales_stream(spark, landing, f"{work}/daily", max_files_per_trigger=1)
+    out = streaming.read_published(spark, f"{work}/daily/daily_sales", streaming.DAILY_COLUMNS)
+    assert rows_of(out) == rows_of(sales.daily_sales(expected.fact))
+
+
 def test_daily_sales_service_updates_as_files_arrive(spark, parts, expected):
     landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     _land(landing, parts, 1)
