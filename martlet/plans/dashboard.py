@@ -10,12 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martlet.plans.metrics import (
-    DEFAULT_ROW_LIMIT, MetricSpec, MetricSpecError, metric, parse_spec, run_spec, with_percent,
+    DEFAULT_ROW_LIMIT, MetricSpec, MetricSpecError, filter_condition, metric, parse_spec, run_spec, with_percent,
 )
 from martlet.plans.tables import DATASETS, TABLES
 
@@ -97,38 +97,81 @@ VERIFY_SCHEMA = StructType([
 DATASET_NAMES = tuple(TABLES) + tuple(DATASETS)
 
 
-def _verify_one(spec_row, datasets: Mapping[str, DataFrame]) -> tuple:
-    spec_id, name = spec_row["spec_id"], spec_row["chart_name"]
+@dataclass(frozen=True)
+class _Question:
+    """What decides how many rows a chart has before its limit."""
+
+    dimensions: tuple[str, ...]
+    filters: str
+    condition: Column = field(compare=False)
+
+
+def _question(dataset: DataFrame, spec: MetricSpec) -> _Question:
+    """The question behind a chart. Spark checks the chart's whole query here, without running it."""
+    run_spec(dataset, spec, ordered=False)
+    condition = F.lit(True)
+    for f in spec.filters:
+        condition &= filter_condition(dataset, f)
+    return _Question(tuple(spec.groupby), repr(spec.filters), condition)
+
+
+def _group_counts(dataset: DataFrame, questions: Sequence[_Question]) -> dict[_Question, int | Exception]:
+    """The groups behind every question, counted in one pass over ``dataset``.
+
+    If the pass fails, each half of the questions gets a pass of its own, until
+    the failing ones are found.
+    """
+    counts = [F.count_distinct(F.when(q.condition, F.struct(*q.dimensions))).alias(str(i))
+              for i, q in enumerate(questions)]
     try:
-        if spec_row["dataset"] not in datasets:
-            raise MetricSpecError(f"unknown dataset {spec_row['dataset']!r}")
-        spec = parse_spec(spec_row["params"], spec_row["viz_type"],
-                          default_limit=DEFAULT_ROW_LIMIT)
-        # Rows after the limit are min(groups, limit): the query runs in full, unordered.
-        limit = spec.row_limit
-        spec.row_limit = None
-        groups = run_spec(datasets[spec_row["dataset"]], spec, ordered=False).count()
-        rows = min(groups, limit) if limit else groups
-        return (spec_id, name, "OK", rows, None)
+        return dict(zip(questions, dataset.agg(*counts).first(), strict=True))
     except Exception as exc:
-        message = f"{type(exc).__name__}: {exc}".strip()
-        return (spec_id, name, "FAIL", None, message or "failed")
+        if len(questions) == 1:
+            return {questions[0]: exc}
+    half = len(questions) // 2
+    return _group_counts(dataset, questions[:half]) | _group_counts(dataset, questions[half:])
+
+
+def _failure(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {exc}".strip()
 
 
 def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, DataFrame],
                  parallelism: int = 8, spec_ids: Sequence[int] | None = None) -> DataFrame:
-    """Run every saved chart spec (or only ``spec_ids``) and record ``OK`` with its
-    row count or ``FAIL`` with the error.
+    """Verify every saved chart spec (or only ``spec_ids``): ``OK`` with its row count
+    or ``FAIL`` with the error.
 
-    A failing spec never stops the others. ``specs`` is the catalogue of saved
-    charts (one row per chart, a few hundred at most), so it is read on the
-    driver; each spec then runs as its own Spark job, several at a time.
+    Spark checks the query of each chart. How many rows it returns depends only on
+    its dimensions, filters and limit, so the groups of all charts of a dataset are
+    counted together in one pass. A failing spec never stops the others. ``specs``
+    holds a row per saved chart and is read on the driver, which builds the queries.
     """
     if spec_ids is not None:
         specs = specs.where(F.col("spec_id").isin(list(spec_ids)))
-    rows = specs.select("spec_id", "chart_name", "dataset", "viz_type", "params").collect()
+    outcomes, asked = [], {}
+    for row in specs.select("spec_id", "chart_name", "dataset", "viz_type", "params").collect():
+        try:
+            if row["dataset"] not in datasets:
+                raise MetricSpecError(f"unknown dataset {row['dataset']!r}")
+            spec = parse_spec(row["params"], row["viz_type"], default_limit=DEFAULT_ROW_LIMIT)
+            question = _question(datasets[row["dataset"]], spec)
+            asked.setdefault(row["dataset"], []).append((row, spec.row_limit, question))
+        except Exception as exc:
+            outcomes.append((row["spec_id"], row["chart_name"], "FAIL", None, _failure(exc)))
+
+    def count(name: str) -> dict[_Question, int | Exception]:
+        grouped = {question for _, _, question in asked[name] if question.dimensions}
+        return _group_counts(datasets[name], list(grouped)) if grouped else {}
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcomes = list(pool.map(lambda r: _verify_one(r, datasets), rows))
+        counted = dict(zip(asked, pool.map(count, asked), strict=True))
+    for name, charts in asked.items():
+        for row, limit, question in charts:
+            # A chart without dimensions has one row, whatever its filters leave.
+            groups = counted[name].get(question, 1)
+            failed = isinstance(groups, Exception)
+            outcomes.append((row["spec_id"], row["chart_name"], *(
+                ("FAIL", None, _failure(groups)) if failed else ("OK", min(groups, limit), None))))
     return spark.createDataFrame(outcomes, VERIFY_SCHEMA)
 
 

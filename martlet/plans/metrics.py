@@ -10,13 +10,17 @@ saved description.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FractionalType, IntegralType
+from pyspark.sql.types import (
+    BooleanType, DataType, DateType, DecimalType, FractionalType, IntegralType, StringType, TimestampNTZType,
+    TimestampType,
+)
 
 from martlet.functions.numeric import money, money_sum
 from martlet.functions.windows import all_rows
@@ -149,31 +153,50 @@ def aggregate_column(df: DataFrame, m: Metric) -> Column:
     return out.alias(m.label)
 
 
-def _literal(value) -> Column:
-    """A comparison value as a literal; Spark's own type coercion applies, so a
-    value that cannot be compared with the column (a number against a date or
-    against non-numeric text) makes the query fail rather than silently match."""
-    return F.lit(value)
+def _comparable(dtype: DataType, value: object) -> bool:
+    """Whether a filter value is of its column's kind; text may write out a number or a date."""
+    if value is None:
+        return True
+    if isinstance(dtype, (StringType, BooleanType)) or isinstance(value, bool):
+        return isinstance(value, bool if isinstance(dtype, BooleanType) else str)
+    temporal = isinstance(dtype, (DateType, TimestampType, TimestampNTZType))
+    if not isinstance(value, str):
+        return isinstance(value, dt.date if temporal else (int, float))
+    try:
+        dt.datetime.fromisoformat(value) if temporal else float(value)
+    except ValueError:
+        return False
+    return True
 
 
 def filter_condition(df: DataFrame, f: Filter) -> Column:
-    """Boolean condition of one simple filter."""
+    """Boolean condition of one simple filter.
+
+    A value of another kind than its column (a number for a text or date column,
+    say) is an error whatever the rows hold and the session's settings are.
+    """
     _check_columns(df, [f.column], "filter")
-    c = F.col(f.column)
+    c, dtype = F.col(f.column), df.schema[f.column].dataType
     op = (f.operator or "==").upper()
     if op in ("IS NULL", "IS NOT NULL"):
         return c.isNull() if op == "IS NULL" else c.isNotNull()
+    if op in ("LIKE", "ILIKE"):
+        return c.like(str(f.value)) if op == "LIKE" else c.ilike(str(f.value))
+    values = f.value if isinstance(f.value, (list, tuple)) else [f.value]
+    for value in values:
+        if not _comparable(dtype, value):
+            raise MetricSpecError(f"{f.column} is of type {dtype.simpleString()} and can't be compared with {value!r}")
+    # Text that writes out a number or a date is read as the column's type.
+    literals = [F.lit(v).cast(dtype) if isinstance(v, str) else F.lit(v) for v in values]
     if op in ("IN", "NOT IN"):
-        values = f.value if isinstance(f.value, (list, tuple)) else [f.value]
-        cond = c.isin(*[_literal(v) for v in values])
-        return cond if op == "IN" else ~cond
-    v = _literal(f.value)
+        return c.isin(*literals) if op == "IN" else ~c.isin(*literals)
+    if len(literals) != 1:
+        raise MetricSpecError(f"operator {f.operator} takes one value, not {len(literals)}")
+    v = literals[0]
     comparisons = {"==": c == v, "=": c == v, "!=": c != v, "<>": c != v,
                    "<": c < v, "<=": c <= v, ">": c > v, ">=": c >= v}
     if op in comparisons:
         return comparisons[op]
-    if op in ("LIKE", "ILIKE"):
-        return c.like(str(f.value)) if op == "LIKE" else c.ilike(str(f.value))
     raise MetricSpecError(f"unsupported filter operator {f.operator!r}")
 
 

@@ -109,6 +109,50 @@ def test_dashboard_verify_on_saved_specs(spark, sf001):
     assert bad_json and all(by_id[i]["status"] == "FAIL" for i in bad_json)
 
 
+def test_verified_row_counts_are_those_of_each_query(spark, odd):
+    from martlet.plans.tables import Warehouse
+    warehouse = Warehouse(spark, raw_dir=odd)
+    datasets = {name: warehouse.table(name).persist() for name in dashboard.DATASET_NAMES}
+    specs = spark.read.parquet(f"{odd}/chart_specs.parquet")
+    outcomes = {r["spec_id"]: r for r in dashboard.verify_specs(spark, specs, datasets).collect()}
+    passed = [r for r in specs.collect() if outcomes[r["spec_id"]]["status"] == "OK"]
+    assert len(passed) > 5
+    for r in passed:
+        query = metrics.run_spec(datasets[r["dataset"]], parse_spec(r["params"], r["viz_type"]))
+        assert outcomes[r["spec_id"]]["row_count"] == query.count(), r
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = dashboard.verify_specs(spark, specs, datasets).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+        for df in datasets.values():
+            df.unpersist()
+    assert {r["spec_id"]: r["row_count"] for r in lenient} == {i: r["row_count"] for i, r in outcomes.items()}
+
+
+def test_filter_values_must_be_of_the_columns_kind(sales):
+    # What the rows hold doesn't matter: no row of an empty table could fail.
+    empty = sales.limit(0)
+    for column, value in (("seg", 2), ("date", 2), ("gmv", "high"), ("date", "soon"), ("items", True)):
+        with pytest.raises(MetricSpecError, match="can't be compared"):
+            metrics.filter_condition(empty, Filter(column, "==", value))
+        with pytest.raises(MetricSpecError, match="can't be compared"):
+            metrics.filter_condition(empty, Filter(column, "IN", [value]))
+    assert metrics.metric_filter(sales, [Filter("date", "<", "2020-01-03"), Filter("channel", "==", "2")]).count() == 2
+
+
+def test_a_failing_chart_leaves_the_others_of_its_pass(spark, sales):
+    # Made-up charts; the dataset raises an error as soon as column "bad" is read.
+    from pyspark.sql import functions as F
+    broken = sales.withColumn("bad", F.when(F.col("channel") == 2, F.raise_error(F.lit("broken"))).cast("int"))
+    rows = [(i, str(i), "daily", "table", json.dumps({"groupby": [by], "metric": {
+        "column": {"column_name": "gmv"}, "aggregate": "SUM"}})) for i, by in enumerate(["seg", "bad", "channel", "date"])]
+    specs = spark.createDataFrame(rows, "spec_id long, chart_name string, dataset string, viz_type string, params string")
+    out = {r["spec_id"]: (r["status"], r["row_count"])
+           for r in dashboard.verify_specs(spark, specs, {"daily": broken}).collect()}
+    assert out == {0: ("OK", 3), 1: ("FAIL", None), 2: ("OK", 3), 3: ("OK", 29)}
+
+
 def _parses(text: str) -> bool:
     try:
         json.loads(text)
