@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -149,21 +149,29 @@ def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, D
     if spec_ids is not None:
         specs = specs.where(F.col("spec_id").isin(list(spec_ids)))
     outcomes, asked = [], {}
-    for row in specs.select("spec_id", "chart_name", "dataset", "viz_type", "params").collect():
+    # Checking a query takes the columns of its dataset, not the plan behind them.
+    empty = {name: spark.createDataFrame([], df.schema) for name, df in datasets.items()}
+
+    def check(row: Row) -> tuple[Row, int, _Question] | tuple[Row, None, Exception]:
         try:
             if row["dataset"] not in datasets:
                 raise MetricSpecError(f"unknown dataset {row['dataset']!r}")
             spec = parse_spec(row["params"], row["viz_type"], default_limit=DEFAULT_ROW_LIMIT)
-            question = _question(datasets[row["dataset"]], spec)
-            asked.setdefault(row["dataset"], []).append((row, spec.row_limit, question))
+            return row, spec.row_limit, _question(empty[row["dataset"]], spec)
         except Exception as exc:
-            outcomes.append((row["spec_id"], row["chart_name"], "FAIL", None, _failure(exc)))
+            return row, None, exc
 
     def count(name: str) -> dict[_Question, int | Exception]:
         grouped = {question for _, _, question in asked[name] if question.dimensions}
         return _group_counts(datasets[name], list(grouped)) if grouped else {}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for row, limit, found in pool.map(check, specs.select(
+                "spec_id", "chart_name", "dataset", "viz_type", "params").collect()):
+            if isinstance(found, Exception):
+                outcomes.append((row["spec_id"], row["chart_name"], "FAIL", None, _failure(found)))
+            else:
+                asked.setdefault(row["dataset"], []).append((row, limit, found))
         counted = dict(zip(asked, pool.map(count, asked), strict=True))
     for name, charts in asked.items():
         for row, limit, question in charts:
