@@ -211,6 +211,7 @@ def test_pipeline_stages_keep_columns(spark, docs, sf001):
         stage(spark, docs.limit(0), sf001).count()
     result = corpus_pipeline.run(spark, sf001)
     assert {"doc_id", "sequence_id", "offset"} <= set(result.columns) and result.count() > 500
+    assert "input_ids" in result.columns and not result.where("input_ids is null or size(input_ids) != length").count()
 
 
 def test_digest_of_kept_text(spark, sf001):
