@@ -43,8 +43,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no ten words of a benchmark item."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    """The documents that hold no ten words of a benchmark item, nor ten with one word edited."""
+    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), distance=1)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from martlet.llm.decontamination import mark_contamination
+from martlet.llm.decontamination import benchmark_passages, drop_contaminated, mark_contamination
 from martlet.llm.line_dedup import BLANKS, drop_repeated_lines
 from martlet.llm.packing import load_encoder, pack, plan_sequences, tokenized_pieces
 from martlet.llm.quality import fit_quality, score_quality
@@ -94,6 +94,27 @@ def test_contamination(spark, docs):
     assert not mark_contamination(docs, benchmark.limit(0)).where("contaminated").count()
 
 
+def test_edited_benchmark_passages(spark):
+    item = [f"w{i}" for i in range(30)]
+    changed = [f"x{i}" if i % 10 == 5 else w for i, w in enumerate(item)]  # one in every run of ten
+    added = [w for i, t in enumerate(item) for w in ([t, "new"] if i % 9 == 4 else [t])]
+    short = ["a", *item[:9], "b"]  # nine words are no passage
+    far = [f"x{i}" if i % 5 == 2 else w for i, w in enumerate(item)]
+    texts = [["a", *item[3:13]], changed, added, short, far, [*item[:4], *item[5:11]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "w0 other")], "item_id long, text string")
+    found = benchmark_passages(docs, benchmark).collect()
+    assert {r["doc_id"] for r in found} == {0, 1, 2, 5} and {r["item_id"] for r in found} == {"7"}
+    assert [(r["start"], r["end"]) for r in found if not r["edits"]] == [(1, 11)]
+    # Windows from w0 to w20; those that begin or end with a changed word don't count.
+    assert sorted((r["start"], r["end"]) for r in found if r["doc_id"] == 1) == [
+        (i, i + 10) for i in range(21) if i % 10 not in (5, 6)]
+    assert {(r["start"], r["end"], r["edits"]) for r in found if r["doc_id"] == 5} == {(0, 9, 1), (1, 10, 1)}
+    assert {r["doc_id"] for r in benchmark_passages(docs, benchmark, distance=2).collect()} == {0, 1, 2, 4, 5}
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark, distance=1).collect()} == {3, 4}
+    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_simhash_groups(docs):
     def code(text):
         w = (text or "").encode().lower().split()
