@@ -88,14 +88,12 @@ def main(argv: list[str] | None = None) -> int:
     datasets = {n: stored.table(n) for n in TABLES + DATASETS}
     outcomes = dashboard.verify_specs(spark, raw.read_raw(spark, args.raw, raw.CHART_SPECS),
                                       datasets, spec_ids=args.ids).orderBy("spec_id").collect()
-    failed = 0
-    for row in outcomes:
-        ok = row["status"] == "OK"
-        failed += not ok
-        detail = f"{row['row_count']} rows" if ok else row["error"]
-        print(f"[{row['status']:4}] #{row['spec_id']} {row['chart_name']} -> {detail}")
-    print(f"\n{len(outcomes) - failed}/{len(outcomes)} passed")
-    return 1 if failed else 0
+    broken = [row for row in outcomes if row["error"]]
+    empty = sum(row["row_count"] == 0 for row in outcomes)
+    print(f"{len(outcomes)} charts run, {len(broken)} of them broken, {empty} without rows")
+    for row in broken:
+        print(f"{row['chart_name']} (chart {row['spec_id']}): {row['error'].splitlines()[0]}")
+    return min(len(broken), 1)
 
 
 if __name__ == "__main__":

@@ -3,7 +3,7 @@
 Prices are small decimal fractions. Summing them as doubles can land a total
 such as 1.235 a hair below the half-way point, so every money sum is taken as a
 decimal of the values as written, and every rounding is half away from zero on
-an exact (or 18-place) quotient. Ratios of whole numbers are rounded with
+an exact (or 22-place) quotient. Ratios of whole numbers are rounded with
 integer arithmetic alone.
 """
 
@@ -13,11 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Decimal type of a single item price: 10 integer and 18 fractional digits, which leaves
-# room for sums of ten billion times as much.
-PRICE = DecimalType(28, 18)
-# Decimal type for aggregated money: 20 integer digits and 18 fractional digits.
-MONEY = DecimalType(38, 18)
+# Decimal type for prices and their sums: 16 integer digits, and 22 fractional ones for
+# small normalised prices, which need that many written out (1.694915254237288e-05).
+MONEY = DecimalType(38, 22)
 WHOLE = DecimalType(38, 0)
 
 
@@ -38,13 +36,10 @@ def money_sum(c: Column | str) -> Column:
 def price_sum(c: Column | str) -> Column:
     """Exact decimal sum of item prices, NULLs skipped.
 
-    A price that a decimal of 10 integer and 18 fractional digits can't hold as
-    written (also NaN and infinity) raises an error instead of being rounded.
+    Digits beyond the 22nd decimal place are rounded. NaN, infinite prices and those
+    of 10^16 or more count as missing.
     """
-    price = _col(c)
-    exact = price.try_cast(PRICE)
-    return F.sum(F.when(price.isNull() | (exact.cast("double") == price), exact).otherwise(
-        F.raise_error(F.concat(F.lit("price has too many digits: "), price.cast("string")))))
+    return F.sum(_col(c).try_cast(MONEY))
 
 
 def round_half_away(dec: Column | str, places: int) -> Column:
@@ -66,7 +61,7 @@ def mean_round(total: Column | str, count: Column | str, places: int) -> Column:
     """Round ``total / count`` half away from zero.
 
     ``total`` is an exact money sum and ``count`` a row count. The quotient is
-    formed to 18 decimal places before rounding. A zero or NULL count gives NULL.
+    formed to 22 decimal places before rounding. A zero or NULL count gives NULL.
     """
     quotient = F.try_divide(money(total), _col(count).cast(DecimalType(20, 0)))
     return round_half_away(quotient, places)

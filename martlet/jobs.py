@@ -250,10 +250,10 @@ def purchase_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def transaction_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Failing raw transactions per check; the rows themselves go to a quarantine table."""
+    """Failing raw transactions per check; the rows themselves go to ``transaction_quarantine`` in the shared folder."""
     return audit.transaction_audit(*(raw.read_raw(spark, raw_dir, t) for t in (raw.TRANSACTIONS, raw.CUSTOMERS,
                                                                                raw.ARTICLES)),
-                                   f"{_work_dir(spark, 'audit')}/quarantine")
+                                   f"{session.shared_dir(spark)}/transaction_quarantine")
 
 
 def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:

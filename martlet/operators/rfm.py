@@ -16,6 +16,7 @@ from martlet.functions.numeric import round_sum
 from martlet.operators.quantiles import (
     approx_quantiles, cut_points, exact_cut_points, exact_quantiles,
 )
+from martlet.session import written
 
 # Last day with sales in the transaction history; recency is counted back from it.
 DEFAULT_AS_OF = "2020-09-22"
@@ -75,16 +76,11 @@ def score_rfm(base: DataFrame, cuts: dict[str, tuple]) -> DataFrame:
 def rfm(fact: DataFrame, as_of: str = DEFAULT_AS_OF, approximate: bool = False) -> DataFrame:
     """Scored RFM table, one row per purchasing customer.
 
-    The cut points read the per-customer base several times, so it is kept until
-    they are known and then released: a later call sees rows added since. Only
-    the quantile search's bounded bucket counts and the nine cut points reach the
-    driver; the scores are literal comparisons inside Spark.
+    The fact is aggregated once a call, into a table from which both the cut points
+    and the scores are taken; a later call sees rows added since. Only the quantile
+    search's bounded bucket counts and the nine cut points reach the driver; the
+    scores are literal comparisons inside Spark.
     """
-    base = rfm_base(fact, as_of)
-    base.persist()
-    try:
-        cuts = (cut_points(rfm_cut_points_approx(base)) if approximate
-                else exact_cut_points(base, MEASURES))
-    finally:
-        base.unpersist()
-    return score_rfm(rfm_base(fact, as_of), cuts)
+    base = written(rfm_base(fact, as_of), "rfm-base")
+    cuts = cut_points(rfm_cut_points_approx(base)) if approximate else exact_cut_points(base, MEASURES)
+    return score_rfm(base, cuts)

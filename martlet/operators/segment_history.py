@@ -18,6 +18,7 @@ from martlet.functions.labels import SEGMENTS, segment_of
 from martlet.functions.numeric import price_sum, ratio_round, round_half_away
 from martlet.operators.quantiles import measure_cut_points
 from martlet.operators.rfm import DEFAULT_AS_OF, MEASURES, quartile_score
+from martlet.session import written
 
 NEW = "new"
 
@@ -53,15 +54,12 @@ def _bases(fact: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
 def segment_history(fact: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:
     """``customer_id, step, as_of, monetary, segment``: every customer at each date since their first purchase."""
     dates = sorted(dates or month_ends())
-    bases = _bases(fact, dates).persist()
+    bases = written(_bases(fact, dates), "segment-history")
     names = [f"{m} {s}" for m in MEASURES for s in range(len(dates))]
-    try:
-        values = bases.select(F.explode(F.array(*[
-            F.struct(F.concat(F.lit(f"{m} "), "step").alias("measure"), F.col(m).cast("double").alias("value"))
-            for m in MEASURES])).alias("v")).select("v.*").where("value is not null")
-        cuts = measure_cut_points(values, names)
-    finally:
-        bases.unpersist()
+    values = bases.select(F.explode(F.array(*[
+        F.struct(F.concat(F.lit(f"{m} "), "step").alias("measure"), F.col(m).cast("double").alias("value"))
+        for m in MEASURES])).alias("v")).select("v.*").where("value is not null")
+    cuts = measure_cut_points(values, names)
 
     def score(measure: str, reverse: bool = False) -> F.Column:
         at = [F.element_at(F.array(*[F.lit(cuts[f"{measure} {s}"][q]).cast("double") for s in range(len(dates))]),
@@ -69,7 +67,7 @@ def segment_history(fact: DataFrame, dates: Sequence[dt.date] | None = None) ->
         return quartile_score(F.col(measure), at, reverse)
 
     total = score("recency_days", True) + score("frequency") + score("monetary")
-    return _bases(fact, dates).select("customer_id", "step", "as_of", "monetary", segment_of(total).alias("segment"))
+    return bases.select("customer_id", "step", "as_of", "monetary", segment_of(total).alias("segment"))
 
 
 def segment_transitions(fact: DataFrame, dates: Sequence[dt.date] | None = None) -> DataFrame:

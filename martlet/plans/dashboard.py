@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from martlet.plans.metrics import (
-    DEFAULT_ROW_LIMIT, MetricSpec, MetricSpecError, filter_condition, metric, parse_spec, run_spec, with_percent,
+    DEFAULT_ROW_LIMIT, Metric, MetricSpec, MetricSpecError, aggregate_column, filter_condition, metric,
+    parse_spec, run_spec, with_percent,
 )
 from martlet.plans.tables import DATASETS, TABLES
 
@@ -99,10 +100,11 @@ DATASET_NAMES = tuple(TABLES) + tuple(DATASETS)
 
 @dataclass(frozen=True)
 class _Question:
-    """What decides how many rows a chart has before its limit."""
+    """What a chart computes: how many rows it has before its limit depends on its dimensions and filters."""
 
     dimensions: tuple[str, ...]
     filters: str
+    metrics: tuple[Metric, ...]
     condition: Column = field(compare=False)
 
 
@@ -112,19 +114,35 @@ def _question(dataset: DataFrame, spec: MetricSpec) -> _Question:
     condition = F.lit(True)
     for f in spec.filters:
         condition &= filter_condition(dataset, f)
-    return _Question(tuple(spec.groupby), repr(spec.filters), condition)
+    return _Question(tuple(spec.groupby), repr(spec.filters), tuple(spec.metrics), condition)
 
 
 def _group_counts(dataset: DataFrame, questions: Sequence[_Question]) -> dict[_Question, int | Exception]:
-    """The groups behind every question, counted in one pass over ``dataset``.
+    """The groups behind every question, counted together, after all its metrics were computed over ``dataset``.
 
-    If the pass fails, each half of the questions gets a pass of its own, until
-    the failing ones are found.
+    The metrics take one pass. For the groups, the dataset is first reduced to the
+    combinations of the dimensions in use and of the filters' outcomes. If that
+    fails, each half of the questions is asked on its own, until the failing ones
+    are found.
     """
-    counts = [F.count_distinct(F.when(q.condition, F.struct(*q.dimensions))).alias(str(i))
-              for i, q in enumerate(questions)]
+    filters = {q.filters: q.condition for q in questions}
+    passed = {text: f"_passed {i}" for i, text in enumerate(filters)}
+    needed = {(q.filters, m.column, m.aggregate) for q in questions for m in q.metrics}
+    values = {key: f"_value {i}" for i, key in enumerate(sorted(needed))}
+    measured = dataset.select(*[F.when(filters[text], F.col(column)).alias(name)
+                                for (text, column, _), name in values.items()])
+    metrics = [aggregate_column(measured, Metric(name, aggregate, name)) for (_, _, aggregate), name in values.items()
+               if aggregate != "COUNT_DISTINCT"]  # counting can't fail on a value
+    dimensions = sorted({d for q in questions for d in q.dimensions})
+    combinations = dataset.select(*dimensions, *[c.alias(passed[text]) for text, c in filters.items()]).distinct()
+    counts = [F.count_distinct(F.when(F.col(passed[q.filters]), F.struct(*q.dimensions))) if q.dimensions
+              else F.first(F.lit(1)) for q in questions]
     try:
-        return dict(zip(questions, dataset.agg(*counts).first(), strict=True))
+        if metrics:
+            measured.agg(*metrics).first()
+        # A chart without dimensions has one row, whatever its filters leave.
+        found = combinations.agg(*[c.alias(str(i)) for i, c in enumerate(counts)]).first()
+        return {q: n if q.dimensions else 1 for q, n in zip(questions, found, strict=True)}
     except Exception as exc:
         if len(questions) == 1:
             return {questions[0]: exc}
@@ -141,9 +159,9 @@ def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, D
     """Verify every saved chart spec (or only ``spec_ids``): ``OK`` with its row count
     or ``FAIL`` with the error.
 
-    Spark checks the query of each chart. How many rows it returns depends only on
-    its dimensions, filters and limit, so the groups of all charts of a dataset are
-    counted together in one pass. A failing spec never stops the others. ``specs``
+    Spark checks the query of each chart and computes its metrics. How many rows it
+    returns depends only on its dimensions, filters and limit, so all charts of a
+    dataset are computed and counted together. A failing spec never stops the others. ``specs``
     holds a row per saved chart and is read on the driver, which builds the queries.
     """
     if spec_ids is not None:
@@ -162,8 +180,7 @@ def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, D
             return row, None, exc
 
     def count(name: str) -> dict[_Question, int | Exception]:
-        grouped = {question for _, _, question in asked[name] if question.dimensions}
-        return _group_counts(datasets[name], list(grouped)) if grouped else {}
+        return _group_counts(datasets[name], list({question for _, _, question in asked[name]}))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for row, limit, found in pool.map(check, specs.select(
@@ -175,8 +192,7 @@ def verify_specs(spark: SparkSession, specs: DataFrame, datasets: Mapping[str, D
         counted = dict(zip(asked, pool.map(count, asked), strict=True))
     for name, charts in asked.items():
         for row, limit, question in charts:
-            # A chart without dimensions has one row, whatever its filters leave.
-            groups = counted[name].get(question, 1)
+            groups = counted[name][question]
             failed = isinstance(groups, Exception)
             outcomes.append((row["spec_id"], row["chart_name"], *(
                 ("FAIL", None, _failure(groups)) if failed else ("OK", min(groups, limit), None))))

@@ -94,6 +94,17 @@ def _dimensions(saved: dict, viz_type: str | None) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def _row_limit(value: object, default: int | None) -> int | None:
+    """A saved limit as a whole number, also if it was written as text or a fraction of 0."""
+    try:
+        limit = float(value or 0)
+    except (TypeError, ValueError):
+        limit = -1.0
+    if limit < 0 or not limit.is_integer():
+        raise MetricSpecError(f"row_limit must be a whole number, not {value!r}")
+    return int(limit) or default
+
+
 def parse_spec(params: str | dict | None, viz_type: str | None = None,
                default_limit: int | None = DEFAULT_ROW_LIMIT) -> MetricSpec:
     """The query of a saved chart description (JSON text or a dict; NULL is an empty one).
@@ -110,7 +121,7 @@ def parse_spec(params: str | dict | None, viz_type: str | None = None,
     spec = MetricSpec(metrics=[_saved_metric(m) for m in saved.get("metrics") or single],
                       groupby=_dimensions(saved, viz_type),
                       filters=[Filter(f.get("subject"), f.get("operator") or "==", f.get("comparator")) for f in where],
-                      row_limit=saved.get("row_limit") or default_limit,
+                      row_limit=_row_limit(saved.get("row_limit"), default_limit),
                       time_column=saved.get("granularity_sqla"), time_grain=saved.get("time_grain_sqla"))
     if saved.get("time_range") != "No filter":
         spec.time_range = saved.get("time_range")

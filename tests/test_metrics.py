@@ -153,6 +153,30 @@ def test_a_failing_chart_leaves_the_others_of_its_pass(spark, sales):
     assert out == {0: ("OK", 3), 1: ("FAIL", None), 2: ("OK", 3), 3: ("OK", 29)}
 
 
+def test_an_odd_row_limit_affects_only_its_own_chart(spark, sales):
+    # Made-up charts with limits as dashboards save them: text, a fraction, nonsense.
+    metric = {"column": {"column_name": "gmv"}, "aggregate": "SUM"}
+    limits = ["2", 2.0, 2, 0, None, "x", 2.5, -1, [3]]
+    rows = [(i, str(i), "daily", "table", json.dumps({"groupby": "date", "metric": metric, "row_limit": limit}))
+            for i, limit in enumerate(limits)]
+    specs = spark.createDataFrame(rows, "spec_id long, chart_name string, dataset string, viz_type string, params string")
+    out = {r["spec_id"]: (r["status"], r["row_count"]) for r in dashboard.verify_specs(spark, specs, {"daily": sales}).collect()}
+    assert out == {**{i: ("OK", 2) for i in range(3)}, 3: ("OK", 29), 4: ("OK", 29), **{i: ("FAIL", None) for i in range(5, 9)}}
+
+
+def test_a_metric_that_fails_on_a_value_fails_its_charts(spark, sales):
+    # Made-up charts; reading column "bad" raises an error for some rows, which a filter can leave out.
+    from pyspark.sql import functions as F
+    broken = sales.withColumn("bad", F.when(F.col("channel") == 2, F.raise_error(F.lit("broken"))).cast("int"))
+    metric = {"column": {"column_name": "bad"}, "aggregate": "AVG"}
+    other = {"expressionType": "SIMPLE", "clause": "WHERE", "subject": "channel", "operator": "!=", "comparator": 2}
+    rows = [(i, str(i), "daily", "table", json.dumps(p)) for i, p in enumerate([
+        {"metric": metric}, {"metric": metric, "groupby": "seg"}, {"metric": metric, "adhoc_filters": [other]}])]
+    specs = spark.createDataFrame(rows, "spec_id long, chart_name string, dataset string, viz_type string, params string")
+    out = {r["spec_id"]: (r["status"], r["row_count"]) for r in dashboard.verify_specs(spark, specs, {"daily": broken}).collect()}
+    assert out == {0: ("FAIL", None), 1: ("FAIL", None), 2: ("OK", 1)}
+
+
 def _parses(text: str) -> bool:
     try:
         json.loads(text)

@@ -55,6 +55,15 @@ def test_price_sums_are_exact(spark):
     assert total == float(exact)
 
 
+def test_small_prices_sum_exactly_and_nothing_stops_a_sum(spark):
+    # Made-up normalised prices: they need 18 and 20 decimal places; the last ones can't be summed at all.
+    prices = [0.0016779661016949152, 1.694915254237288e-05, 0.5]
+    df = spark.createDataFrame([(p,) for p in [*prices, None, float("nan"), float("inf"), 1e300]], "price double")
+    assert df.agg(numeric.price_sum("price")).first()[0] == sum(Decimal(repr(p)) for p in prices)
+    tiny = spark.createDataFrame([(1.2345678901234567e-12,)], "price double")
+    assert tiny.agg(numeric.price_sum("price")).first()[0] == Decimal("1.2345678901e-12")
+
+
 def test_mean_round_half_up(spark):
     # Made-up prices whose mean is exactly half-way.
     df = spark.createDataFrame([(0.005,), (0.005,), (0.015,), (0.015,)], "price double")
