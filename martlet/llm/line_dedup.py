@@ -14,6 +14,9 @@ from martlet.llm.frames import ascii_lower, read, saved
 
 #: ASCII white space, stripped from both ends of a line before it is compared.
 BLANKS = " \t\n\x0b\x0c\r"
+#: Keys of frequent lines that are sent to every task: 20 bytes each. More are joined by shuffle, in ``SALTS`` parts.
+MAX_BROADCAST_LINES = 1_000_000
+SALTS = 32
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1,
@@ -38,9 +41,14 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
                      .where(F.length("_key") >= max(min_chars, 1))
                      # Two hashes of different kinds: 96 bits keep unlike lines apart.
                      .select("_id", "_row", "_at", F.xxhash64("_key").alias("_k1"), F.hash("_key").alias("_k2")))
-    frequent = (exploded.select("_k1", "_k2", "_id").distinct().groupBy("_k1", "_k2").count()
-                .where(F.col("count") >= min_documents).select("_k1", "_k2"))
-    dropped = (exploded.join(frequent, ["_k1", "_k2"]).groupBy("_id", "_row")
+    frequent = saved(exploded.select("_k1", "_k2", "_id").distinct().groupBy("_k1", "_k2").count()
+                     .where(F.col("count") >= min_documents).select("_k1", "_k2"))
+    # Too many to broadcast, the keys are repeated for every salt, so that the copies of a line spread over tasks.
+    small = frequent.limit(MAX_BROADCAST_LINES + 1).count() <= MAX_BROADCAST_LINES
+    salts = 1 if small else SALTS
+    frequent = frequent.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dropped = (exploded.withColumn("_salt", F.pmod(F.hash("_id", "_at"), F.lit(salts)))
+               .join(F.broadcast(frequent) if small else frequent, ["_k1", "_k2", "_salt"]).groupBy("_id", "_row")
                .agg(F.sort_array(F.collect_set("_at")).alias("_dropped")))
 
     joined = docs.withColumns({"_text": F.col(text), "_row": F.xxhash64(text)}).join(
@@ -54,7 +62,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
            .otherwise(F.array_join(kept, "\n"))}
     if counts:
         new |= {"n_lines": F.size("_lines").cast("long"),
-                "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")}
+                "n_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long")}
     return (joined.withColumn("_lines", lines).withColumns(new)
             .drop("_text", "_row", "_of", "_of_row", "_dropped", "_lines"))
 

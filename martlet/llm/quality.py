@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.frames import read
+from martlet.llm.text_bytes import text_chunks
 
 SLOTS, DIMENSIONS, NONZERO = 8192, 64, 4
 #: Labelled documents that the network is trained on at most, chosen by a hash of their id.
 MAX_TRAINING_ROWS = 20_000
-#: Bytes of text that are tokenized at a time; a token across a border counts as two.
+#: Bytes of text that are tokenized at a time.
 SPAN = 1 << 18
 
 _rng = np.random.default_rng(5)
@@ -37,22 +38,26 @@ _KIND = np.array([0 if b <= 32 else 1 if b >= 128 or chr(b).isalnum() else 2 for
 _POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 
-def _spans(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(row, bounds, bytes)``: the texts in spans of a bounded size; ``bounds`` has a start per row and the end."""
-    texts = texts.cast(pa.large_binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    at, row = int(offsets[0]), 0
-    while row < len(texts):
-        end = min(at + SPAN, int(offsets[-1]))
-        last = max(row, int(np.searchsorted(offsets, end, "right")) - 1)  # the rows before it end in this span
-        if last == row:
-            rows, end = np.array([row]), min(end, int(offsets[row + 1]))
-        else:
-            rows, end = np.arange(row, last), int(offsets[last])
-        starts = np.maximum(offsets[rows], at)
-        yield rows, np.append(starts, end) - at, data[at:end]
-        at, row = end, last if last > row else row + (end == offsets[row + 1])
+def _spans(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, bool]]:
+    """``(rows, bounds, bytes, continued)``: the texts in spans of a bounded size; ``bounds`` has a start per row and the end.
+
+    A text over ``SPAN`` bytes is cut at white space; its later spans are ``continued``.
+    """
+    row = 0
+    for bounds, data in text_chunks(texts, SPAN):
+        rows = np.arange(row, row := row + len(bounds) - 1)
+        if len(data) <= SPAN:
+            yield rows, bounds, data, False
+            continue
+        blanks, at = np.append(np.flatnonzero(_KIND[data] == 0), len(data)), 0
+        while at < len(data):
+            end = len(data)
+            if end - at > SPAN:
+                # The last white space within the span, or else the next.
+                i = int(np.searchsorted(blanks, at + SPAN, "right"))
+                end = int(blanks[i - 1] if i and blanks[i - 1] > at else blanks[i])
+            yield rows, np.array([0, end - at]), data[at:end], at > 0
+            at = end
 
 
 def _slots(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +78,7 @@ def _slots(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _pooled(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """The mean row of ``table`` over the tokens of each text; zeros for a text without tokens."""
     total, count = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts))
-    for rows, bounds, data in _spans(texts):
+    for rows, bounds, data, _ in _spans(texts):
         slots, first = _slots(bounds, data)
         size = np.diff(first)
         has = size > 0
@@ -89,14 +94,17 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(SLOTS * DIMENSIONS)
+        last = np.zeros(0, np.int64)
         for batch in batches:
-            for _, bounds, data in _spans(batch.column(0)):
-                slots, first = _slots(bounds, data)
+            for _, bounds, data, continued in _spans(batch.column(0)):
+                own, first = _slots(bounds, data)
+                # The word before a cut is a neighbour again.
+                slots = np.append(last, own) if continued else own
                 follows = np.ones(len(slots), bool)
-                follows[first[first < len(slots)]] = False
-                right = np.flatnonzero(follows)
-                word = np.concatenate([slots, slots[right - 1], slots[right]])
-                near = np.concatenate([slots, slots[right], slots[right - 1]])
+                follows[first[:-1][first[:-1] < len(slots)]] = False
+                right, last = np.flatnonzero(follows), slots[-1:]
+                word = np.concatenate([own, slots[right - 1], slots[right]])
+                near = np.concatenate([own, slots[right], slots[right - 1]])
                 cell = (word[:, None] * DIMENSIONS + _PLACES[near]).ravel()
                 sums += np.bincount(cell, _SIGNS[near].ravel(), SLOTS * DIMENSIONS)
         rows = sums.reshape(SLOTS, DIMENSIONS)
@@ -186,21 +194,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``score`` (0 to 1, higher is better), replacing a column of that name.
+def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
+    """A document's score (0 to 1, higher is better). It depends on the text alone; a null one scores as if empty."""
+    return F.arrow_udf(lambda texts: pa.array(model.score(texts)), "double")(F.col(text).cast("string")
+                                                                           if isinstance(text, str) else text)
 
-    The score depends on the text alone; a null text scores as an empty one.
-    """
-    rest = docs.drop("score")
-    width = len(rest.columns)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [*batch.columns[:width], pa.array(model.score(batch.column(width)))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:width], "score"])
-
-    with_text = rest.select("*", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text_to_score"))
-    return with_text.mapInArrow(score, rest.withColumn("score", F.lit(0.0)).schema)
+def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """All columns of ``docs`` and ``score``, in place of a column of that name."""
+    return docs.drop("score").withColumn("score", quality_score(model, docs[text]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -212,5 +214,5 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     """Quality of every row of ``documents``, learned from the labels of four fifths of them."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_quality(docs, read(spark, data_dir, "labels").where(~held_out()))
-    return score_quality(docs, model).select(
+    return docs.select("doc_id", quality_score(model).alias("score")).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

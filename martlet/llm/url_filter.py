@@ -18,7 +18,7 @@ from martlet.llm.frames import ascii_lower, broadcast_if_small, read, saved
 #: ``(verdict, host and path)``; a rule also fits the subdomains of its host.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
-#: Labelled URLs that the trees learn from at most, chosen by a hash of the URL.
+#: Labelled URLs that the trees learn from at most, chosen by a hash of the URL; copies count once.
 MAX_TRAINING_ROWS = 20_000
 FEATURES = ("length", "depth", "digits", "entropy", "parameters", "host_labels", "suffix_share", "suffix_length")
 
@@ -79,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, max
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(lexical_features(judged))
     sample = saved(ready.where("verdict is not null")
                    .select("features", (F.col("verdict") == "block").cast("double").alias("label"), "url")
-                   .orderBy(F.xxhash64("url"), "url").limit(max_rows))
+                   .dropDuplicates(["url"]).orderBy(F.xxhash64("url"), "url").limit(max_rows))
     labels = [r[0] for r in sample.select("label").distinct().collect()]
     if len(labels) < 2:
         guess = F.lit("block" if labels == [1.0] else "allow")

@@ -10,11 +10,13 @@ from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from martlet.llm import line_dedup, quality
 from martlet.llm.decontamination import benchmark_passages, drop_contaminated, mark_contamination
 from martlet.llm.line_dedup import BLANKS, drop_repeated_lines
 from martlet.llm.packing import load_encoder, pack, plan_sequences, tokenized_pieces
@@ -67,6 +69,19 @@ def test_repeated_lines(docs):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_untouched_documents_drop_nothing_without_ansi_mode(spark, docs, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", most)
+    want = Counter(r["n_dropped"] for r in drop_repeated_lines(docs).collect())
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_LINES", 1_000_000)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = Counter(r["n_dropped"] for r in drop_repeated_lines(docs).collect())
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got == want and min(got) == 0
+
+
 def test_contamination(spark, docs):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     plain = [t for _, t, *_ in _rows() if t]
@@ -208,6 +223,19 @@ def test_quality_learns_and_scores_everything(spark, docs):
     assert scored.count() == len(_rows()) and scored.where("score between 0 and 1").count() == len(_rows())
 
 
+def test_long_texts_keep_their_tokens_and_neighbours(spark, monkeypatch):
+    # Made-up text, cut into many spans or into one; "overlong" is longer than a short span.
+    rng = random.Random(4)
+    text = " ".join(rng.choice(["overlong" * 9, "a", "b,", "c.d", "  ", "é"]) for _ in range(900))
+    docs = spark.createDataFrame([(1, text), (2, "x y"), (3, None)], "doc_id long, text string").coalesce(1)
+    table = np.random.default_rng(0).random((quality.SLOTS, 3))
+    texts = pa.array([text, "x y", None])
+    whole = quality.word_vectors(docs), quality._pooled(texts, table)
+    monkeypatch.setattr(quality, "SPAN", 40)
+    cut = quality.word_vectors(docs), quality._pooled(texts, table)
+    assert np.allclose(whole[0], cut[0]) and np.allclose(whole[1], cut[1])
+
+
 def test_shards_fit(docs):
     for limit in (100, 3000, 10**9):
         rows = assign_shards(docs, limit).collect()

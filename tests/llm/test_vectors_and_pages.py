@@ -82,6 +82,18 @@ def test_url_rules_and_trees(spark):
     assert {r["verdict"] for r in judge_urls(pages.where("page_id >= 6")).collect()} == {"allow"}
 
 
+def test_copies_of_a_url_do_not_sway_the_trees(spark):
+    # Made-up URLs: two kinds that rules judge, one of them repeated many times, and a third kind like the allowed one.
+    rows = [f"http://shop{i}.com/a/{i}" for i in range(60)] + [f"http://x{i}.net/es/{i}?q={i}&r=1&s=22222222" for i in range(60)]
+    rows += [f"http://shop{i}.org/a/{i}" for i in range(30)]
+    verdicts = []
+    for copies in (0, 300):
+        urls = [(i, u) for i, u in enumerate([*rows, *[rows[60]] * copies])]
+        judged = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), max_rows=100).collect()
+        verdicts.append({r["page_id"]: r["verdict"] for r in judged if 120 <= r["page_id"] < 150})
+    assert verdicts[0] == verdicts[1] and set(verdicts[0].values()) == {"allow"}
+
+
 def test_article_markup():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><li>Menu</nav><div class="ad">Buy</div>
       <article><header><h1>A &amp; B</h1></header><p>One<br>two&nbsp;<b>th</b>ree<p>Four<!-- no --><form>Mail</form>
