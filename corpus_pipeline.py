@@ -16,7 +16,7 @@ from martlet.llm.decontamination import drop_contaminated
 from martlet.llm.frames import read
 from martlet.llm.line_dedup import drop_repeated_lines
 from martlet.llm.packing import pack, tokenized_pieces
-from martlet.llm.quality import fit_quality, held_out, score_quality
+from martlet.llm.quality import fit_quality, held_out, quality_score
 from martlet.llm.simhash_dedup import drop_near_duplicates
 from martlet.session import new_work_dir
 
@@ -27,8 +27,7 @@ MIN_QUALITY = 0.3
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
     model = fit_quality(docs, read(spark, sf_dir, "labels").where(~held_out()))
-    text = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_quality(text, model).where(F.col("score") >= MIN_QUALITY).select("row.*")
+    return docs.where(quality_score(model) >= MIN_QUALITY)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
