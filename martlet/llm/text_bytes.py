@@ -20,10 +20,10 @@ def text_chunks(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[np.ndarray
 
     Nulls are empty texts.
     """
-    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null(b"")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        texts = texts.fill_null("")
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(texts.buffers()[1], width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
