@@ -3,7 +3,7 @@
     python -m martlet build  --raw RAW_DIR --out WAREHOUSE_DIR [--sample N] [--derived-only]
     python -m martlet inspect --raw RAW_DIR
     python -m martlet verify --raw RAW_DIR --out WAREHOUSE_DIR
-    python -m martlet stream --landing DIR --work DIR --job daily|monthly|fact|rfm [--every "1 minute"]
+    python -m martlet stream --landing DIR --work DIR --job fact|daily_sales|... [--every "1 minute"]
 
 ``--master`` sets the Spark master when not launched through ``spark-submit``.
 """
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream", help="keep a table current as transaction files land")
     stream.add_argument("--landing", required=True, help="folder where transaction files land")
     stream.add_argument("--work", required=True, help="folder for the table and its progress")
-    stream.add_argument("--job", required=True, choices=["daily", "monthly", "fact", "rfm"])
+    stream.add_argument("--job", required=True, choices=["fact", "daily_sales", "monthly_metrics", "rfm_base", "lapse_alerts"])
     stream.add_argument("--every", default="1 minute", help="trigger interval")
     stream.add_argument("--once", action="store_true",
                         help="process the files that have landed, then stop")
@@ -50,20 +50,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _stream(spark, args) -> int:
-    from martlet.streaming import jobs as streaming
+    from martlet.streaming import fact, totals
     every = None if args.once else args.every
-    if args.job == "daily":
-        query = streaming.start_daily_sales_stream(spark, args.landing, args.work, every)
-    elif args.job == "monthly":
-        query = streaming.start_monthly_metrics_stream(spark, args.landing, args.work,
-                                                       processing_time=every)
-    elif args.job == "fact":
-        query = streaming.start_fact_stream(spark, args.landing,
-                                            f"{args.work}/fact_transaction",
-                                            f"{args.work}/checkpoint", every)
+    if args.job == "fact":
+        fact.start_fact_stream(spark, args.landing, f"{args.work}/fact_transaction", f"{args.work}/checkpoint",
+                               every).awaitTermination()
+    elif args.once:
+        totals.brought_up_to_date(spark, totals.KEPT_TABLES[args.job], args.landing, args.work)
     else:
-        query = streaming.start_rfm_base_upsert(spark, args.landing, args.work, every)
-    query.awaitTermination()
+        totals.start_keeping(spark, totals.KEPT_TABLES[args.job], args.landing, args.work, every).awaitTermination()
     return 0
 
 

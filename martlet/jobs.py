@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.operators import (
-    affinity, approx, audiences, cohorts, forecast, reports, rfm as rfm_ops, sales, segment_history, summaries,
+    affinity, approx, audiences, catalogue, cohorts, forecast, lifetime_value, markdowns, newsletter, paths, reports,
+    rfm as rfm_ops, sales, segment_history, sessions, suggestions, summaries,
 )
 from martlet import session
 from martlet.plans import dashboard, metrics, warehouse
 from martlet.plans.tables import TABLES, Warehouse
 from martlet.sources import audit, clean, raw
 from martlet.sources.tables import read_fact, write_fact
-from martlet.streaming import jobs as streaming
+from martlet.streaming import fact as fact_stream, totals
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -256,6 +257,61 @@ def transaction_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
                                    f"{session.shared_dir(spark)}/transaction_quarantine")
 
 
+def repurchase_survival(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How long each cohort's customers take to buy again, those still waiting included."""
+    return cohorts.repurchase_survival(_wh(spark, raw_dir).fact)
+
+
+def shopping_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Online purchases grouped into visits with their length, items and spend."""
+    return sessions.shopping_sessions(raw.read_raw(spark, raw_dir, raw.TRANSACTIONS))
+
+
+def markdown_response(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales in the four weeks before and after an article's price drops."""
+    return markdowns.markdown_response(_wh(spark, raw_dir).fact)
+
+
+def catalogue_hierarchy(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact customers, items and GMV at every level of the catalogue."""
+    wh = _wh(spark, raw_dir)
+    return catalogue.catalogue_hierarchy(wh.fact, wh.articles)
+
+
+def category_success(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Whether a product group lives on bestsellers, on a season or on its whole range."""
+    wh = _wh(spark, raw_dir)
+    return catalogue.category_success(wh.fact, wh.articles)
+
+
+def period_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers of the 30 days up to every day, from stored daily summaries."""
+    summaries = session.written(approx.customers_by_day(_wh(spark, raw_dir).fact), "customers-by-day")
+    return approx.period_customers(summaries, approx.trailing_periods(summaries))
+
+
+def purchase_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders in which at least a tenth of all customers buy from departments."""
+    wh = _wh(spark, raw_dir)
+    return paths.purchase_paths(wh.fact, wh.articles)
+
+
+def newsletter_effect(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much more subscribers spend than like customers without the newsletter, with an error range."""
+    wh = _wh(spark, raw_dir)
+    return newsletter.newsletter_effect(wh.fact, wh.customers)
+
+
+def customer_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Forecast spend of every customer in the half year and year after 2020-03-22."""
+    return lifetime_value.customer_lifetime_value(_wh(spark, raw_dir).fact)
+
+
+def article_suggestions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten articles for every customer that they haven't bought and may buy next."""
+    return suggestions.article_suggestions(_wh(spark, raw_dir).fact)
+
+
 def channel_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month and channel cells without sales, with their estimated share."""
     return reports.channel_gaps(_wh(spark, raw_dir).monthly_metrics)
@@ -438,23 +494,28 @@ def inspect_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_incremental_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream the transaction files into the fact table, exactly once; read it back."""
     work = _work_dir(spark, "fact-stream")
-    return streaming.load_fact_stream(spark, raw_dir, f"{work}/fact_transaction",
+    return fact_stream.load_fact_stream(spark, raw_dir, f"{work}/fact_transaction",
                                       f"{work}/checkpoint")
 
 
 def daily_sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Daily sales kept current from the streamed transaction files."""
-    return streaming.daily_sales_stream(spark, raw_dir, _work_dir(spark, "daily-stream"))
+    """Daily sales from totals that arriving files are added to."""
+    return totals.brought_up_to_date(spark, totals.DAILY_SALES, raw_dir, _work_dir(spark, "daily-stream"))
 
 
 def monthly_metrics_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Monthly metrics kept current from the streamed transaction files."""
-    return streaming.monthly_metrics_stream(spark, raw_dir, _work_dir(spark, "monthly-stream"))
+    """Monthly metrics from totals that arriving files are added to."""
+    return totals.brought_up_to_date(spark, totals.MONTHLY_METRICS, raw_dir, _work_dir(spark, "monthly-stream"))
 
 
 def rfm_base_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-customer RFM base maintained by merging each transaction file."""
-    return streaming.rfm_base_upsert(spark, raw_dir, _work_dir(spark, "rfm-upsert"))
+    """The per-customer table after merging every arrived file into it."""
+    return totals.brought_up_to_date(spark, totals.RFM_BASE, raw_dir, _work_dir(spark, "rfm-upsert"), max_files_per_trigger=1)
+
+
+def lapse_alerts_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers who haven't bought for 90 days, kept right while files arrive in any order."""
+    return totals.brought_up_to_date(spark, totals.LAPSE_ALERTS, raw_dir, _work_dir(spark, "lapses"))
 
 
 # --- approximate -----------------------------------------------------------------------

@@ -14,7 +14,8 @@ from martlet.functions.dates import month_start
 from martlet.functions.numeric import mean_round, price_sum, round_half_away
 from martlet.operators.rfm import rfm_cut_points_approx
 
-__all__ = ["daily_sales_approx", "monthly_customers_approx", "rfm_cut_points_approx"]
+__all__ = ["customers_by_day", "daily_sales_approx", "monthly_customers_approx", "period_customers",
+           "rfm_cut_points_approx", "trailing_periods"]
 
 
 def daily_sales_approx(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -46,3 +47,32 @@ def monthly_customers_approx(fact: DataFrame, rsd: float = 0.004) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items"),
                  F.approx_count_distinct("customer_id", rsd).alias("customers"))
             .select("month_date", "channel", "items", "customers"))
+
+
+def customers_by_day(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """``day`` and a ``sketch`` of its customers: the summary that :func:`period_customers` reads.
+
+    A sketch takes up to 2^``precision`` bytes, whatever the number of customers. At 14
+    its counts are off by 0.8 percent as a rule, and nearly exact for small sets.
+    """
+    return fact.groupBy(F.col("t_dat").alias("day")).agg(F.hll_sketch_agg("customer_id", precision).alias("sketch"))
+
+
+def trailing_periods(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """For every calendar day covered by ``summaries`` the period of ``days`` that ends with it."""
+    ends = summaries.agg(F.sequence(F.min("day"), F.max("day")).alias("ends")).select(F.explode("ends").alias("to_date"))
+    return ends.select(F.date_sub("to_date", days - 1).alias("from_date"), "to_date")
+
+
+def period_customers(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Distinct customers of every period (``from_date`` to ``to_date``, both included), from daily summaries alone.
+
+    A customer of several days counts once: the sketches of a period's days are
+    merged, not their counts. Periods without sales have 0; repeated ones come back once.
+    """
+    periods = periods.select("from_date", "to_date").distinct()
+    days = periods.select("from_date", "to_date", F.explode(F.sequence("from_date", "to_date")).alias("day"))
+    return (days.join(summaries, "day").groupBy("from_date", "to_date")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
+            .join(periods, ["from_date", "to_date"], "right")
+            .select("from_date", "to_date", F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martlet.functions.dates import month_number, month_start, ym_label
 from martlet.functions.numeric import MONEY, mean_round, ratio_round
 from martlet.operators.audiences import with_profile
+from martlet.operators.rfm import DEFAULT_AS_OF
 
 
 def customer_activity(fact: DataFrame) -> DataFrame:
@@ -59,6 +60,26 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
                     ratio_round("active_customers", "cohort_size", 2).alias("retention_rate")))
 
 
+def repurchase_survival(fact: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated share of each cohort that hasn't bought again some days after the first purchase.
+
+    This is the Kaplan-Meier estimate: customers still waiting at ``as_of`` count as
+    ``at_risk`` for as long as they have waited. A row per cohort and number of
+    ``days`` after which somebody returned on another day.
+    """
+    # At most one entry per calendar day, merged inside each task first.
+    days = F.sort_array(F.collect_set("t_dat"))
+    waits = (fact.where(F.col("t_dat") <= F.lit(as_of).cast("date")).groupBy("customer_id").agg(days.alias("days"))
+             .select(ym_label(F.col("days")[0]).alias("cohort_ym"), (F.size("days") > 1).alias("back"),
+                     F.datediff(F.coalesce(F.get("days", F.lit(1)), F.lit(as_of).cast("date")), F.col("days")[0]).alias("days")))
+    per_day = waits.groupBy("cohort_ym", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("back").alias("returned"))
+    by_day = Window.partitionBy("cohort_ym").orderBy("days")
+    still = F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    kept = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return (per_day.withColumn("at_risk", still).withColumn("survival", kept).where("returned > 0")
+            .select("cohort_ym", "days", "at_risk", "returned", "survival"))
+
+
 def cohort_mix_effect(fact: DataFrame, customers: DataFrame, window: int = 12) -> DataFrame:
     """Retention of each cohort beside what its mix of customers would lead one to expect.
 

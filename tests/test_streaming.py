@@ -7,16 +7,19 @@ the result after all runs must equal the batch query over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from martlet.operators import rfm as rfm_ops, sales
 from martlet.plans.tables import Warehouse
-from martlet.streaming import jobs as streaming, partials
-from tests.conftest import data_dir, rows_of
+from martlet.sql_oracle import oracle_names
+from martlet.streaming import totals
+from martlet.streaming.fact import load_fact_stream
+from tests.conftest import assert_same_rows, data_dir, rows_of, run_oracle
 
 
 @pytest.fixture(scope="module")
@@ -50,74 +53,63 @@ def expected(spark):
     return Warehouse(spark, raw_dir=data_dir("sf0.01"))
 
 
-def test_daily_sales_stream_over_runs_and_replay(spark, parts, expected):
+@pytest.mark.parametrize("name", sorted(totals.KEPT_TABLES))
+def test_tables_over_several_runs_and_a_repeated_batch(spark, parts, name):
+    table = totals.KEPT_TABLES[name]
     landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     _land(landing, parts, 2)
-    streaming.daily_sales_stream(spark, landing, work, max_files_per_trigger=1)
+    early = totals.brought_up_to_date(spark, table, landing, work, max_files_per_trigger=1)
+    first = rows_of(early)
     _land(landing, parts, 4)
-    streaming.daily_sales_stream(spark, landing, work, max_files_per_trigger=1)
-    _drop_last_commit(os.path.join(work, "checkpoint"))
-    out = streaming.daily_sales_stream(spark, landing, work, max_files_per_trigger=1)
-    assert rows_of(out) == rows_of(sales.daily_sales(expected.fact))
-
-
-def test_monthly_metrics_stream_accumulates_repeats(spark, parts, expected):
-    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
-    _land(landing, parts, 4)
-    streaming.monthly_metrics_stream(spark, landing, work, max_files_per_trigger=1)
-    _drop_last_commit(os.path.join(work, "checkpoint"))
-    out = streaming.monthly_metrics_stream(spark, landing, work, max_files_per_trigger=1)
-    assert rows_of(out) == rows_of(sales.monthly_metrics(expected.fact))
+    totals.brought_up_to_date(spark, table, landing, work, max_files_per_trigger=1)
+    _drop_last_commit(os.path.join(work, f"{name}-totals"))
+    out = totals.brought_up_to_date(spark, table, landing, work, max_files_per_trigger=1)
+    query = {"rfm_base": "rfm_base_upsert"}.get(name, f"{name}_stream")
+    assert_same_rows(out, *run_oracle(data_dir("sf0.01"), oracle_names()[query]))
+    assert first != rows_of(out)
+
+
+def test_late_rows_withdraw_alerts(spark, tmp_path):
+    # Made-up purchases: the second file proves one lapse wrong and begins another.
+    def land(name: str, rows: list[tuple]) -> None:
+        columns = zip(*[(dt.datetime.fromisoformat(day), who, "a", 0.1, 2) for day, who in rows], strict=True)
+        names = ["t_dat", "customer_id", "article_id", "price", "sales_channel_id"]
+        table = pa.table(dict(zip(names, columns, strict=True)))
+        pq.write_table(table.set_column(4, "sales_channel_id", table["sales_channel_id"].cast(pa.int32())),
+                       tmp_path / f"transactions_train_{name}.parquet")
+
+    def alerts() -> set[tuple]:
+        found = totals.brought_up_to_date(spark, totals.LAPSE_ALERTS, str(tmp_path), str(tmp_path / "work"))
+        return {(r["customer_id"], str(r["last_purchase"]), str(r["returned"])) for r in found.collect()}
+
+    land("0", [("2020-01-31", "x"), ("2020-01-31", "x"), ("2020-05-01", "x"), ("2020-02-01", "y")])
+    assert alerts() == {("x", "2020-01-31", "2020-05-01")} | {("y", "2020-02-01", "None")}
+    land("1", [("2020-04-30", "x"), ("2020-07-29", "y")])
+    assert alerts() == {("y", "2020-02-01", "2020-07-29")}
+    land("2", [("2020-07-30", "z")])
+    assert alerts() == {("y", "2020-02-01", "2020-07-29"), ("x", "2020-05-01", "None")}
 
 
 def test_fact_load_exactly_once(spark, parts, expected):
     landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     fact, checkpoint = os.path.join(work, "fact"), os.path.join(work, "checkpoint")
     _land(landing, parts, 3)
-    streaming.load_fact_stream(spark, landing, fact, checkpoint, max_files_per_trigger=1)
+    load_fact_stream(spark, landing, fact, checkpoint, max_files_per_trigger=1)
     _land(landing, parts, 4)
     _drop_last_commit(checkpoint)
-    out = streaming.load_fact_stream(spark, landing, fact, checkpoint, max_files_per_trigger=1)
+    out = load_fact_stream(spark, landing, fact, checkpoint, max_files_per_trigger=1)
     assert rows_of(out) == rows_of(expected.fact)
 
 
-def test_rfm_base_upsert_skips_merged_batches(spark, parts, expected):
-    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
-    _land(landing, parts, 2)
-    streaming.rfm_base_upsert(spark, landing, work)
-    _land(landing, parts, 4)
-    streaming.rfm_base_upsert(spark, landing, work)
-    _drop_last_commit(os.path.join(work, "checkpoint"))
-    out = streaming.rfm_base_upsert(spark, landing, work)
-    assert rows_of(out) == rows_of(rfm_ops.rfm_base(expected.fact))
-
-
-def test_partials_merge_as_they_gather(spark, parts, expected, monkeypatch):
-    monkeypatch.setattr(partials, "MERGE", 2)
-    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
-    _land(landing, parts, 4)
-    streaming.rfm_base_upsert(spark, landing, work)
-    # The last merge covers all; what it was made of stays for readers, what that covered is gone.
-    assert sorted(os.listdir(f"{work}/rfm_state")) == [f"batches={n}" for n in ("0-2", "0-4", "2-3", "2-4", "3-4")]
-    _drop_last_commit(os.path.join(work, "checkpoint"))
-    out = streaming.rfm_base_upsert(spark, landing, work)
-    assert rows_of(out) == rows_of(rfm_ops.rfm_base(expected.fact))
-    streaming.daily_sales_stream(spark, landing, f"{work}/daily", max_files_per_trigger=1)
-    out = streaming.read_published(spark, f"{work}/daily/daily_sales", streaming.DAILY_COLUMNS)
-    assert rows_of(out) == rows_of(sales.daily_sales(expected.fact))
-
-
-def test_daily_sales_service_updates_as_files_arrive(spark, parts, expected):
+def test_a_running_stream_can_be_read(spark, parts):
     landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
     _land(landing, parts, 1)
-    query = streaming.start_daily_sales_stream(spark, landing, work, processing_time="1 second")
+    query = totals.start_keeping(spark, totals.DAILY_SALES, landing, work, processing_time="1 second")
     try:
         query.processAllAvailable()
-        first = streaming.read_published(spark, f"{work}/daily_sales", streaming.DAILY_COLUMNS)
-        assert first.count() > 0
+        first = totals.current(spark, totals.DAILY_SALES, work).count()
         _land(landing, parts, 4)
         query.processAllAvailable()
+        assert totals.current(spark, totals.DAILY_SALES, work).count() > first > 0
     finally:
         query.stop()
-    out = streaming.read_published(spark, f"{work}/daily_sales", streaming.DAILY_COLUMNS)
-    assert rows_of(out) == rows_of(sales.daily_sales(expected.fact))
