@@ -20,7 +20,7 @@ from martlet.plans import dashboard, metrics, warehouse
 from martlet.plans.tables import TABLES, Warehouse
 from martlet.sources import audit, clean, raw
 from martlet.sources.tables import read_fact, write_fact
-from martlet.streaming import fact as fact_stream, totals
+from martlet.streaming import fact as fact_stream, totals as kept
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -500,22 +500,22 @@ def fact_incremental_load(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_sales_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily sales from totals that arriving files are added to."""
-    return totals.brought_up_to_date(spark, totals.DAILY_SALES, raw_dir, _work_dir(spark, "daily-stream"))
+    return kept.brought_up_to_date(spark, kept.DAILY_SALES, raw_dir, _work_dir(spark, "daily-stream"))
 
 
 def monthly_metrics_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly metrics from totals that arriving files are added to."""
-    return totals.brought_up_to_date(spark, totals.MONTHLY_METRICS, raw_dir, _work_dir(spark, "monthly-stream"))
+    return kept.brought_up_to_date(spark, kept.MONTHLY_METRICS, raw_dir, _work_dir(spark, "monthly-stream"))
 
 
 def rfm_base_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The per-customer table after merging every arrived file into it."""
-    return totals.brought_up_to_date(spark, totals.RFM_BASE, raw_dir, _work_dir(spark, "rfm-upsert"), max_files_per_trigger=1)
+    return kept.brought_up_to_date(spark, kept.RFM_BASE, raw_dir, _work_dir(spark, "rfm-upsert"), max_files_per_trigger=1)
 
 
 def lapse_alerts_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers who haven't bought for 90 days, kept right while files arrive in any order."""
-    return totals.brought_up_to_date(spark, totals.LAPSE_ALERTS, raw_dir, _work_dir(spark, "lapses"))
+    return kept.brought_up_to_date(spark, kept.LAPSE_ALERTS, raw_dir, _work_dir(spark, "lapses"))
 
 
 # --- approximate -----------------------------------------------------------------------
