@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
+import time
 from collections import Counter
+from html.parser import HTMLParser
 
 import numpy as np
+import pytest
 
 from martlet.llm.components import connected_components
 from martlet.llm.embedding_dedup import link_vectors
@@ -103,15 +107,69 @@ def test_article_markup():
     assert page_lines("") == ([], False)
 
 
-def test_neighbouring_pages_show_the_template(spark):
+def test_names_are_taken_whole():
+    # Made-up pages; each keeps its text.
+    for page in ('<div class="content no-sidebar">Text</div>', '<div class="post has-comments"><p>Text</div>',
+                 '<article><h2 id="related-work">Text</h2></article>', "<main><section id=notice-period>Text</section></main>",
+                 '<p title="a > b" class=x>Text', '<p class=a">Text', "<a <b>Text"):
+        assert page_lines(page)[0] == ["Text"], page
+    for page in ("<div class='x Sidebar'>No</div>Text", '<ul role="navigation"><li>No</ul>Text', "<div id=comments>No</div>Text"):
+        assert page_lines(page)[0] == ["Text"], page
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<", '<a href="', "<!", "<div class='a' ", "&lt;<b"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    began = time.process_time()
+    page_lines(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
+def test_pages_agree_with_an_independent_parser():
+    class Plain(HTMLParser):
+        """The text of an article's paragraphs and headings."""
+
+        def __init__(self) -> None:
+            super().__init__()
+            self.inside, self.blocks = 0, []
+
+        def handle_starttag(self, tag: str, attrs: list) -> None:
+            self.inside += tag == "article"
+            if tag in ("p", "h1", "li", "div"):
+                self.blocks.append("")
+
+        def handle_endtag(self, tag: str) -> None:
+            self.inside -= tag == "article"
+
+        def handle_data(self, data: str) -> None:
+            if self.inside:
+                self.blocks[-1] += data
+
+    rng = random.Random(6)
+    for _ in range(50):  # made-up pages
+        parts = [f"<{t}>{' '.join(rng.choices(['a', 'b&amp;c', '<b>d</b>', '&eacute;', ' ', 'x &lt; y'], k=9))}</{t}>"
+                 for t in rng.choices(["p", "h1", "li", "div"], k=6)]
+        page = f"<body><nav><a>Menu</a></nav><article>{''.join(parts)}</article><footer>End</footer></body>"
+        plain = Plain()
+        plain.feed(page)
+        assert page_lines(page)[0] == [t for b in plain.blocks if (t := " ".join(b.split()))]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 12])
+def test_neighbouring_pages_show_the_template(spark, partitions):
     page = "<div>Home</div><div>Top news</div><p>{}</p><p>About {}</p><div>All rights</div>"
-    rows = [(i, f"http://h/en/{i}", page.format(f"Text {i}", i)) for i in range(5)]
-    rows += [(9, "http://other/1", page.format("Alone", 9)), (10, None, None), (10, None, None)]
-    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
-    texts = Counter((r["page_id"], r["text"]) for r in got)
-    assert sum(texts[i, f"Text {i}\nAbout {i}"] for i in range(5)) >= 3  # others may lie at the edge of a partition
-    assert texts[9, "Home\nTop news\nAlone\nAbout 9\nAll rights"] == 1 and texts[10, ""] == 2
-    assert all(r["n_chars"] == len(r["text"]) for r in got)
+    rows = [(i, f"http://h/en/{i // copies}", page.format(f"Text {i // copies}", i // copies), 1)
+            for copies in (1, 3) for i in range(12 * (copies - 1), 12 * copies)]
+    rows += [(90, "http://other/1", page.format("Alone", 9), 1), (91, None, None, None), (91, None, None, None),
+             (92, "http://h/en/3", "<article>Home</article>", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int").repartition(partitions)
+    got = main_text(pages).collect()
+    assert len(got) == len(rows) and all(r["n_chars"] == len(r["text"]) for r in got)
+    texts = {r["page_id"]: r["text"] for r in got}
+    for i, _, html, _ in rows[:24]:
+        name = html.partition("Text ")[2].partition("<")[0]
+        assert texts[i] == f"Text {name}\nAbout {name}"
+    assert texts[90] == "Home\nTop news\nAlone\nAbout 9\nAll rights" and texts[91] == "" and texts[92] == "Home"
+    assert main_text(pages.limit(0)).count() == 0
 
 
 def test_longest_common_subsequence():
