@@ -3,10 +3,11 @@
 Packing needs only how many pieces there are of each length, so Spark counts
 the lengths and the driver plans on that table, which has one row per possible
 length however large the corpus is. The plan is made by bin completion: take the
-longest piece left, enumerate the undominated ways to fill the rest of its
-sequence, prune those that would waste more than the best one found, and repeat
-the winner for as long as its lengths last. The pieces then look up their places
-by their rank among the pieces of their length.
+longest piece left and enumerate the undominated ways to fill the rest of its
+sequence. The best fit each time makes the first plan. Branch and bound then looks
+for a plan with fewer sequences and drops branches that have wasted too much, until
+a lower bound shows that there is none. The pieces look up their places by their
+rank among the pieces of their length.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from tokenizers import Tokenizer
 
 from martlet.llm.frames import read, saved
 
-#: Fillings tried around one piece before the best so far is taken.
-MAX_TRIES = 2000
+#: Fillings compared around one piece, and branches searched for a plan with one sequence less.
+MAX_TRIES, MAX_BRANCHES = 2000, 20_000
 #: Pieces ranked by one task at a time: rows of a block, in the order in which they were written.
 BLOCK_BITS = 16
 # The faster encoder fails on runs of white space of about a million characters.
@@ -99,32 +101,106 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id:
                              + ", input_ids array<int>" * with_ids)
 
 
-def _filling(room: int, lengths: np.ndarray, counts: np.ndarray) -> list[int]:
-    """Positions in ``lengths`` (descending) that fill ``room`` with the least waste.
+def _fillings(room: int, lengths: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    """Waste and positions in ``lengths`` (descending) of the undominated ways to fill ``room``.
 
-    Depth first, longest piece first, so the first filling judged is the best
-    fit, which later ones must beat. A filling that leaves room for a piece
-    still at hand is dominated by the one with that piece, so only maximal ones
-    are judged; the search ends at the first without waste.
+    Depth first, longest piece first, so the best fit comes first. A filling is
+    dominated if it leaves room for a piece still at hand, or for a longer one in
+    place of one of its own.
     """
-    best, least, tries = [], room, 0
     stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
     smallest = int(lengths[-1])
-    while stack and least and tries < MAX_TRIES:
+    while stack:
         at, left, taken = stack.pop()
         at = max(at, int(np.searchsorted(-lengths, -left)))
         while at < len(lengths) and taken.count(at) >= counts[at]:
             at += 1
         if at >= len(lengths) or left < smallest:
-            tries += 1
-            if left < least:
-                best, least = list(taken), left
+            if not any(place and lengths[place - 1] - lengths[place] <= left and taken.count(place - 1) < counts[place - 1]
+                       for place in taken):
+                yield left, list(taken)
             continue
         # Without this length, the rest must do with shorter ones.
         if at + 1 < len(lengths):
             stack.append((at + 1, left, taken))
         stack.append((at, left - int(lengths[at]), (*taken, at)))
-    return best
+
+
+#: Positions of lengths that fill a sequence, how often each, and how many sequences are filled so.
+Step = tuple[np.ndarray, np.ndarray, int]
+
+
+def _options(size: int, lengths: np.ndarray, counts: np.ndarray, waste: int, best_fit: bool = False) -> Iterator[tuple[int, Step]]:
+    """Waste and step of the fillings around the longest piece left, the least waste first; at most ``waste`` each.
+
+    For the ``best_fit`` alone, the first filling without waste ends the search.
+    """
+    top = int(np.flatnonzero(counts)[0])
+    left = counts.copy()
+    left[top] -= 1
+    have = np.flatnonzero(left)
+    found, room = [(size - int(lengths[top]), [])], size - int(lengths[top])
+    if len(have) and lengths[have[-1]] <= room:
+        found = []
+        for filling in islice(_fillings(room, lengths[have], left[have]), MAX_TRIES):
+            found.append(filling)
+            if best_fit and not filling[0]:
+                break
+    for wasted, rest in sorted(found, key=lambda f: f[0]):
+        places, each = np.unique([top, *have[rest]], return_counts=True)
+        if wasted <= waste:
+            yield wasted, (places, each, int((counts[places] // each).min()))
+
+
+def fewest_sequences(lengths: np.ndarray, counts: np.ndarray, size: int) -> int:
+    """A number of sequences below which no packing can go: by tokens, and by pieces that can't share a sequence."""
+    total = np.cumsum(lengths * counts)
+    number = np.cumsum(counts)
+    half = int(np.searchsorted(-lengths, -(size // 2)))  # the lengths before it are over half a sequence
+    most = -(-int(total[-1]) // size)
+    for least in [0, *lengths[half:].tolist()]:
+        # Pieces over size - least stay alone among pieces of at least that length.
+        alone = int(np.searchsorted(-lengths, -(size - least)))
+        alone = min(alone, half)
+        end = int(np.searchsorted(-lengths, -least, "right")) if least else len(lengths)
+        large = int(number[half - 1]) if half else 0
+        between = int(total[half - 1] if half else 0) - int(total[alone - 1] if alone else 0)
+        room = (large - int(number[alone - 1] if alone else 0)) * size - between
+        small = int(total[end - 1] if end else 0) - int(total[half - 1] if half else 0)
+        most = max(most, large + max(0, -(-(small - room) // size)))
+    return most
+
+
+def _searched(lengths: np.ndarray, counts: np.ndarray, size: int, most: int) -> list[Step] | None:
+    """Steps that need at most ``most`` sequences, by branching over fillings; None if none were found.
+
+    A branch ends as soon as its sequences have wasted more than ``most`` can afford.
+    """
+    spare = most * size - int(lengths @ counts)
+    tried: dict[bytes, int] = {}
+
+    def branches(left: np.ndarray, waste: int) -> Iterator[tuple[np.ndarray, int, Step]]:
+        for wasted, (places, each, repeats) in _options(size, lengths, left, waste):
+            for times in dict.fromkeys((repeats, 1)):
+                rest = left.copy()
+                rest[places] -= times * each
+                if wasted * times <= waste and tried.get(rest.tobytes(), -1) < waste - wasted * times:
+                    tried[rest.tobytes()] = waste - wasted * times
+                    yield rest, waste - wasted * times, (places, each, times)
+
+    open_branches, steps = [branches(counts, spare)], []
+    while open_branches and len(tried) < MAX_BRANCHES:
+        found = next(open_branches[-1], None)
+        if found is None:
+            open_branches.pop()
+            steps = steps[:-1]
+            continue
+        rest, waste, step = found
+        steps.append(step)
+        if not rest.any():
+            return steps
+        open_branches.append(branches(rest, waste))
+    return None
 
 
 def plan_sequences(histogram: dict[int, int], size: int) -> np.ndarray:
@@ -133,24 +209,31 @@ def plan_sequences(histogram: dict[int, int], size: int) -> np.ndarray:
     A row says that from ``first rank`` on, the pieces of ``length`` fill
     ``repeats`` sequences numbered from ``sequence``, ``per sequence`` in each,
     side by side from ``offset``.
+
+    The best fit for one piece after the other is the first plan. While it has more
+    sequences than :func:`fewest_sequences`, a search looks for one with fewer; it
+    gives up after ``MAX_BRANCHES`` branches and keeps the best plan so far.
     """
     lengths = np.array(sorted((n for n, c in histogram.items() if c), reverse=True), np.int64)
     counts = np.array([histogram[n] for n in lengths.tolist()], np.int64)
-    used, plan, sequence = dict.fromkeys(lengths.tolist(), 0), [], 0
-    while len(lengths):
-        counts[0] -= 1
-        rest = _filling(size - int(lengths[0]), lengths, counts) if lengths[0] + lengths[-1] <= size else []
-        counts[0] += 1
-        places, each = np.unique([0, *rest], return_counts=True)
-        repeats, offset = int((counts[places] // each).min()), 0
+    steps, left = [], counts.copy()
+    while left.any():
+        _, step = next(_options(size, lengths, left, size, best_fit=True))
+        steps.append(step)
+        left[step[0]] -= step[1] * step[2]
+    while steps and (number := sum(times for *_, times in steps)) > fewest_sequences(lengths, counts, size):
+        fewer = _searched(lengths, counts, size, number - 1)
+        if fewer is None:
+            break
+        steps = fewer
+    used, plan, sequence = np.zeros(len(lengths), np.int64), [], 0
+    for places, each, times in steps:
+        offset = 0
         for place, k in zip(places.tolist(), each.tolist(), strict=True):
-            length = int(lengths[place])
-            plan.append((length, used[length], repeats, k, sequence, offset))
-            used[length] += repeats * k
-            offset += length * k
-        counts[places] -= repeats * each
-        sequence += repeats
-        lengths, counts = lengths[counts > 0], counts[counts > 0]
+            plan.append((int(lengths[place]), int(used[place]), times, k, sequence, offset))
+            used[place] += times * k
+            offset += int(lengths[place]) * k
+        sequence += times
     return np.array(plan, np.int64).reshape(-1, 6)
 
 

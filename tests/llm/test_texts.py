@@ -19,7 +19,7 @@ import corpus_pipeline
 from martlet.llm import line_dedup, quality
 from martlet.llm.decontamination import benchmark_passages, drop_contaminated, mark_contamination
 from martlet.llm.line_dedup import BLANKS, drop_repeated_lines
-from martlet.llm.packing import load_encoder, pack, plan_sequences, tokenized_pieces
+from martlet.llm.packing import fewest_sequences, load_encoder, pack, plan_sequences, tokenized_pieces
 from martlet.llm.quality import fit_quality, score_quality
 from martlet.llm.sharding import assign_shards
 from martlet.llm.simhash_dedup import drop_near_duplicates, near_duplicates
@@ -207,6 +207,29 @@ def test_packing_plan_is_complete_and_tight():
     assert max(s + r for _, _, r, _, s, _ in plan.tolist()) == -(-sum(k * v for k, v in lengths.items()) // 100)
 
 
+def test_packing_plans_have_as_few_sequences_as_possible():
+    def fewest(lengths: list[int], free: tuple[int, ...]) -> int:
+        """By trying every place for every piece."""
+        if not lengths:
+            return len(free)
+        first, *rest = lengths
+        tries = [fewest(rest, tuple(sorted([*free[:i], room - first, *free[i + 1:]]))) for i, room in enumerate(free)
+                 if room >= first and room not in free[:i]]
+        return min([*tries, fewest(rest, (*free, 20 - first))])
+
+    def sequences(lengths: list[int], size: int) -> int:
+        return max(s + r for _, _, r, _, s, _ in plan_sequences(Counter(lengths), size).tolist())
+
+    assert sequences([50, 45, 41, 39, 30, 26, 25, 24, 20], 100) == 3
+    rng = random.Random(9)
+    for _ in range(150):
+        lengths = sorted(rng.choices(range(1, 21), k=rng.randint(1, 8)), reverse=True)
+        best = fewest(lengths, ())
+        counts = Counter(lengths)
+        least = fewest_sequences(np.array(sorted(counts, reverse=True)), np.array([counts[n] for n in sorted(counts, reverse=True)]), 20)
+        assert sequences(lengths, 20) == best and least <= best, lengths
+
+
 def test_quality_learns_and_scores_everything(spark, docs):
     rng = random.Random(1)
     # Made-up good and bad texts.
