@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.frames import read, saved
+from martlet.llm.frames import read, saved, stored
+from martlet.session import new_work_dir
 
 #: Bytes of a shard at most.
 MAX_SHARD_BYTES = 16 << 20
@@ -35,20 +36,21 @@ def _split(cells: DataFrame, done: int, bits: int, limit: int) -> DataFrame:
 
 
 def assign_shards(rows: DataFrame, max_bytes: int = MAX_SHARD_BYTES, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", number: str | None = None) -> DataFrame:
     """``key``, ``n_bytes``, ``depth``, ``shard`` and ``shard_bytes`` for every row of ``rows``.
 
     A row counts the UTF-8 bytes of its text; a null text has none. ``shard`` is
     the hash prefix of ``depth`` bits as text of zeros and ones, followed by
     ``-<n>`` where rows of one hash had to be divided further. No shard is over
     ``max_bytes`` but one that holds a single larger row. Equal rows have equal
-    hashes; they are dealt out in turn. Other columns are ignored.
+    hashes; they are dealt out in turn. Other columns are ignored, but for ``number``,
+    a unique number of each row, which is kept if given.
     """
     # The sign bit is flipped away by keeping 62 bits, which sort and shift as plain numbers.
     width = _HASH_BITS - 2
     light = saved(rows.select(F.col(key).alias("key"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-                              .alias("n_bytes"), F.shiftrightunsigned(F.xxhash64(key, text), 2).alias("hash"))
-                  .withColumn("at", F.monotonically_increasing_id()))
+                              .alias("n_bytes"), F.shiftrightunsigned(F.xxhash64(key, text), 2).alias("hash"),
+                              (F.col(number) if number else F.monotonically_increasing_id()).alias("at")))
     left, parts, done = light, [], 0
     while done < width:
         bits = min(BITS_PER_PASS, width - done)
@@ -59,7 +61,7 @@ def assign_shards(rows: DataFrame, max_bytes: int = MAX_SHARD_BYTES, key: str =
         parts.append(placed.where("depth is not null").select(
             "key", "n_bytes", "depth",
             F.expr(f"lpad(bin(shiftright(cell, {done + bits} - depth)), depth, '0')").alias("shard"),
-            F.col("bytes").alias("shard_bytes")))
+            F.col("bytes").alias("shard_bytes"), "at"))
         left = saved(placed.where("depth is null").select("key", "n_bytes", "hash", "at"))
         done += bits
         if left.isEmpty():
@@ -69,7 +71,31 @@ def assign_shards(rows: DataFrame, max_bytes: int = MAX_SHARD_BYTES, key: str =
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    return result.withColumnRenamed("key", key)
+    return result.withColumnsRenamed({"key": key, "at": number}) if number else result.drop("at").withColumnRenamed("key", key)
+
+
+def write_shards(rows: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES, key: str = "doc_id",
+                 text: str = "text") -> DataFrame:
+    """Write all columns of ``rows`` to ``<folder>/rows``, a folder for each shard, and the directory beside it.
+
+    Returns the directory (``<folder>/directory``): ``shard``, ``depth``, ``n_rows``
+    and ``n_bytes`` of text. The shard of a ``key`` is found by the leading bits of its
+    hash. A column named ``shard`` is replaced.
+    """
+    numbered = stored(rows.drop("shard").withColumn("_number", F.monotonically_increasing_id()), "unsharded")
+    assigned = saved(assign_shards(numbered, max_bytes, key, text, "_number").select("_number", "shard", "depth", "n_bytes"))
+    # A folder can't be named by an empty prefix, which a single shard has.
+    (numbered.join(assigned.select("_number", F.concat(F.lit("bits"), "shard").alias("shard")), "_number").drop("_number")
+     .repartition("shard").sortWithinPartitions("shard").write.partitionBy("shard").parquet(f"{folder}/rows"))
+    directory = assigned.groupBy("shard", "depth").agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
+    directory.write.parquet(f"{folder}/directory")
+    return rows.sparkSession.read.schema(directory.schema).parquet(f"{folder}/directory")
+
+
+def read_shards(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """The rows under ``folder`` with their ``shard``; ``columns`` names and types those to read."""
+    rows = spark.read.schema(f"{columns}, shard string").parquet(f"{folder}/rows")
+    return rows.withColumn("shard", F.substring("shard", 5, 1000))
 
 
 def _deal(equal: DataFrame, width: int, max_bytes: int) -> DataFrame:
@@ -86,9 +112,14 @@ def _deal(equal: DataFrame, width: int, max_bytes: int) -> DataFrame:
     return numbered.join(sizes, ["hash", "turn"]).select(
         "key", "n_bytes", F.lit(width).alias("depth"),
         F.concat(F.lpad(F.bin("hash"), width, "0"), F.lit("-"), F.col("turn").cast("string")).alias("shard"),
-        "shard_bytes")
+        "shard_bytes", "at")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every row of ``documents``, at 16 MiB of text a shard."""
-    return assign_shards(read(spark, data_dir, "documents"))
+    """Write all ``documents`` in shards of 16 MiB of text, and describe the rows read back."""
+    folder = new_work_dir(spark, "shards")
+    sizes = write_shards(read(spark, data_dir, "documents"), folder)
+    return (read_shards(spark, folder, "doc_id long, text string")
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+            .join(sizes.select("shard", "depth", F.col("n_bytes").alias("shard_bytes")), "shard")
+            .select("doc_id", "n_bytes", "depth", "shard", "shard_bytes"))

@@ -30,6 +30,8 @@ from martlet.session import new_work_dir
 
 #: Compressed bytes after which a file is closed.
 MAX_FILE_BYTES = 128 << 20
+#: Names that Spark and the tasks' file systems give the same store.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs", "wasb": "abfs", "wasbs": "abfs"}
 DATE = "2000-01-01T00:00:00Z"
 _MANIFEST = "temporary string, name string, records long, bytes long"
 _GZIP_LEVEL = 3
@@ -67,8 +69,17 @@ def _record(page_id: int | None, url: str | None, payload: bytes, original: int
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+def _address(spark: SparkSession, folder: str) -> str:
+    """``folder`` as every task can find it: in the store that Spark takes it to be in, under the scheme tasks know it by."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.toUri().getScheme() is None:
+        path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    scheme, _, rest = path.toString().partition(":")
+    return f"{SCHEMES.get(scheme, scheme)}://{rest.removeprefix('//')}"
+
+
+def _place(address: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(address)
 
 
 def _originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -98,8 +109,10 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_fi
               .withColumn("nth", F.monotonically_increasing_id())
               .repartitionByRange("page_id", "nth").sortWithinPartitions("page_id", "nth"))
 
+    address = _address(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _place(folder)
+        system, base = _place(address)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         system.create_dir(f"{base}/_temporary", recursive=True)
         out, done, records, size = None, 0, 0, 0
@@ -127,7 +140,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, max_fi
     marked.mapInArrow(write, _MANIFEST).write.parquet(manifest)
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _place(folder)
+        system, base = _place(address)
         for batch in batches:
             for row in batch.to_pylist():
                 # A repeated attempt finds some files already renamed.
@@ -178,8 +191,10 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
         return (number("X-Page-Id"), header["WARC-Target-URI"], header["WARC-Type"], number("X-Refers-To-Page-Id"),
                 digest, int(http.rpartition(b"Content-Length: ")[2]), payload if response else None)
 
+    address = _address(manifest.sparkSession, folder)
+
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _place(folder)
+        system, base = _place(address)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 rows, held = [], 0

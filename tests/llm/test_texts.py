@@ -21,7 +21,7 @@ from martlet.llm.decontamination import benchmark_passages, drop_contaminated, m
 from martlet.llm.line_dedup import BLANKS, drop_repeated_lines
 from martlet.llm.packing import fewest_sequences, load_encoder, pack, plan_sequences, tokenized_pieces
 from martlet.llm.quality import fit_quality, score_quality
-from martlet.llm.sharding import assign_shards
+from martlet.llm.sharding import assign_shards, read_shards, write_shards
 from martlet.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, score int, n_lines int, code int"
@@ -271,6 +271,20 @@ def test_shards_fit(docs):
     assert len(shards) == 1
 
 
+def test_written_shards_hold_all_rows(spark, docs, tmp_path):
+    directory = {r["shard"]: r for r in write_shards(docs, str(tmp_path), 3000).collect()}
+    rows = read_shards(spark, str(tmp_path), "doc_id long, text string, score int, n_lines int, code int").collect()
+    assert Counter(tuple(r)[:5] for r in rows) == Counter(_rows())
+    sizes = Counter()
+    for r in rows:
+        sizes[r["shard"]] += len((r["text"] or "").encode())
+    assert sizes == {s: r["n_bytes"] for s, r in directory.items()} and len(directory) > 3
+    assert write_shards(docs.limit(0), str(tmp_path / "none")).count() == 0
+    write_shards(docs, str(tmp_path / "one"))
+    assert Counter(tuple(r) for r in read_shards(spark, str(tmp_path / "one"), "doc_id long").collect()) == Counter(
+        (r[0], "") for r in _rows())
+
+
 def test_shards_divide_equal_rows(spark):
     same = spark.range(50).selectExpr("1L as doc_id", "'twelve bytes' as text")
     sizes = Counter(r["shard"] for r in assign_shards(same, 40).collect())

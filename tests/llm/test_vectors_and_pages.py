@@ -16,7 +16,7 @@ from martlet.llm.components import connected_components
 from martlet.llm.embedding_dedup import link_vectors
 from martlet.llm.html_text import common_lines, main_text, page_lines
 from martlet.llm.url_filter import judge_urls
-from martlet.llm.warc import payload_digest, read_warc, write_warc
+from martlet.llm.warc import _address, payload_digest, read_warc, write_warc
 
 
 def test_components_of_chains_and_stars(spark):
@@ -72,6 +72,12 @@ def test_warc_round_trip(spark, tmp_path):
         assert a == b and gzip.decompress(a).startswith(b"WARC/1.1\r\n")
 
 
+def test_archive_folders_are_found_in_their_store(spark):
+    assert _address(spark, "/tmp/archives") == _address(spark, "file:/tmp/archives") == "file:///tmp/archives"
+    assert _address(spark, "s3a://bucket/archives") == "s3://bucket/archives"
+    assert _address(spark, "hdfs://host:8020/archives") == "hdfs://host:8020/archives"
+
+
 def test_url_rules_and_trees(spark):
     urls = ["https://www.example.com/en/1", "http://Shop.EXAMPLE.com/en/2", "http://example.com/de/3", "http://x.net/es/4",
             "http://x.net/en/5", "http://notcom", "http://com", None, "no scheme", "http://u?a=b://c", "http://a.com#/x"]
