@@ -18,7 +18,6 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,10 @@ from tokenizers import Tokenizer
 
 from martlet.llm.frames import read, saved
 
-#: Fillings compared around one piece, and branches searched for a plan with one sequence less.
-MAX_TRIES, MAX_BRANCHES = 2000, 20_000
+#: Fillings compared around one piece for the best fit.
+MAX_TRIES = 2000
+#: Branches searched for a plan with fewer sequences, and fillings compared in each: a few seconds at most.
+MAX_BRANCHES, BRANCH_TRIES = 2000, 100
 #: Pieces ranked by one task at a time: rows of a block, in the order in which they were written.
 BLOCK_BITS = 16
 # The faster encoder fails on runs of white space of about a million characters.
@@ -101,22 +102,23 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id:
                              + ", input_ids array<int>" * with_ids)
 
 
-def _fillings(room: int, lengths: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-    """Waste and positions in ``lengths`` (descending) of the undominated ways to fill ``room``.
+def _fillings(room: int, lengths: np.ndarray, counts: np.ndarray, tries: int) -> Iterator[tuple[int, list[int]]]:
+    """Waste and positions in ``lengths`` (descending) of the undominated ways to fill ``room``, among the first ``tries``.
 
     Depth first, longest piece first, so the best fit comes first. A filling is
     dominated if it leaves room for a piece still at hand, or for a longer one in
     place of one of its own.
     """
     stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    smallest = int(lengths[-1])
-    while stack:
+    smallest, judged = int(lengths[-1]), 0
+    while stack and judged < tries:
         at, left, taken = stack.pop()
         at = max(at, int(np.searchsorted(-lengths, -left)))
         while at < len(lengths) and taken.count(at) >= counts[at]:
             at += 1
         if at >= len(lengths) or left < smallest:
-            if not any(place and lengths[place - 1] - lengths[place] <= left and taken.count(place - 1) < counts[place - 1]
+            judged += 1
+            if judged == 1 or not any(place and lengths[place - 1] - lengths[place] <= left and taken.count(place - 1) < counts[place - 1]
                        for place in taken):
                 yield left, list(taken)
             continue
@@ -142,7 +144,7 @@ def _options(size: int, lengths: np.ndarray, counts: np.ndarray, waste: int, bes
     found, room = [(size - int(lengths[top]), [])], size - int(lengths[top])
     if len(have) and lengths[have[-1]] <= room:
         found = []
-        for filling in islice(_fillings(room, lengths[have], left[have]), MAX_TRIES):
+        for filling in _fillings(room, lengths[have], left[have], MAX_TRIES if best_fit else BRANCH_TRIES):
             found.append(filling)
             if best_fit and not filling[0]:
                 break
