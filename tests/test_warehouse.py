@@ -158,5 +158,5 @@ def test_command_line_refresh_and_selected_verify(spark, tmp_path, capsys):
     status = cli.main(["verify", "--raw", data_dir("sf0.001"), "--out", out,
                        "--ids", *[str(i) for i in ids]])
     printed = capsys.readouterr().out
-    assert status in (0, 1) and printed.count("] #") == 3
-    assert f"/{len(ids)} passed" in printed
+    assert printed.startswith(f"{len(ids)} charts run, ")
+    assert status == (printed.count("(chart ") > 0)
