@@ -21,12 +21,12 @@ def stream_location(spark: SparkSession, raw_dir: str, table: str = TRANSACTIONS
 
 
 def transaction_stream(spark: SparkSession, raw_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame of raw transaction rows.
 
     The schema is taken once from the files already present (a file stream
-    needs a fixed schema). ``max_files_per_trigger`` bounds the size of each
-    micro-batch.
+    needs a fixed schema). ``max_files_per_trigger`` or ``max_bytes_per_trigger``
+    bounds the size of each micro-batch; a file is never cut.
     """
     folder, pattern = stream_location(spark, raw_dir)
     batch = spark.read
@@ -38,4 +38,6 @@ def transaction_stream(spark: SparkSession, raw_dir: str,
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(folder)

@@ -108,13 +108,16 @@ KEPT_TABLES = {table.name: table for table in (DAILY_SALES, MONTHLY_METRICS, RFM
 
 
 def start_keeping(spark: SparkSession, table: KeptTable, landing: str, work_dir: str, processing_time: str | None = "1 minute",
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start adding the transaction files that arrive in ``landing`` to the totals of ``table``.
 
     Without ``processing_time`` the stream ends when all files present are added. A
-    stream started again with the same ``work_dir`` goes on where it stopped.
+    stream started again with the same ``work_dir`` goes on where it stopped. Every
+    batch opens and saves the totals once, so small files are best taken together:
+    ``max_bytes_per_trigger`` bounds a batch by its size, ``max_files_per_trigger`` by
+    its number of files.
     """
-    rows = clean_transactions(transaction_stream(spark, landing, max_files_per_trigger))
+    rows = clean_transactions(transaction_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger))
     writer = (table.totals(rows).writeStream.outputMode("update").format("noop")
               .option("checkpointLocation", f"{work_dir}/{table.name}-totals"))
     return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
@@ -136,9 +139,9 @@ def current(spark: SparkSession, table: KeptTable, work_dir: str) -> DataFrame:
 
 
 def brought_up_to_date(spark: SparkSession, table: KeptTable, landing: str, work_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Add every file not yet added, replace the table stored as ``<work_dir>/<name>`` and return it."""
-    query = start_keeping(spark, table, landing, work_dir, None, max_files_per_trigger)
+    query = start_keeping(spark, table, landing, work_dir, None, max_files_per_trigger, max_bytes_per_trigger)
     query.awaitTermination()
     path = f"{work_dir}/{table.name}"
     now = current(spark, table, work_dir)

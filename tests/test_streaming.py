@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from martlet import jobs
 from martlet.plans.tables import Warehouse
 from martlet.sql_oracle import oracle_names
 from martlet.streaming import totals
@@ -69,6 +70,18 @@ def test_tables_over_several_runs_and_a_repeated_batch(spark, parts, name):
     assert first != rows_of(out)
 
 
+def test_small_files_are_merged_together(spark, parts, expected, monkeypatch):
+    landing, work = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="work-")
+    _land(landing, parts, 4)
+    sizes = [os.path.getsize(os.path.join(landing, f)) for f in os.listdir(landing)]
+    batches = []
+    for i, limit in enumerate((sum(sizes) + 1, max(sizes) * 2 + 1)):
+        monkeypatch.setattr(jobs, "_work_dir", lambda spark, purpose, i=i: f"{work}/{i}")
+        assert rows_of(jobs.rfm_base_upsert(spark, landing, limit)) == rows_of(expected.rfm_base)
+        batches.append(sum(f.isdigit() for f in os.listdir(f"{work}/{i}/rfm_base-totals/commits")))
+    assert batches == [1, 2]
+
+
 def test_late_rows_withdraw_alerts(spark, tmp_path):
     # Made-up purchases: the second file proves one lapse wrong and begins another.
     def land(name: str, rows: list[tuple]) -> None:
