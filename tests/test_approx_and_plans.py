@@ -6,6 +6,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet import jobs
 from martlet.operators import approx, rfm as rfm_ops, sales
@@ -122,3 +123,20 @@ def test_fact_date_range_prunes_partitions(spark, tmp_path):
 def test_cohort_retention_shuffles_fact_once(spark):
     plan = _plan(jobs.cohort_retention(spark, data_dir("sf0.01")))
     assert plan.count("hashpartitioning(customer_id") == 1
+
+
+@pytest.mark.parametrize("mart", ["daily_sales", "category_monthly", "monthly_metrics"])
+def test_marts_shuffle_no_customer_ids_as_text(spark, mart):
+    table = getattr(Warehouse(spark, raw_dir=data_dir("sf0.01")), mart)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("customer_id#" in line for line in shuffled)
+
+
+def test_days_and_customers_without_values(spark):
+    fact = spark.createDataFrame(
+        [(None, "a", "x", 1.0, 1), (None, "b", "x", None, 1), ("2020-01-31", "a", "x", 1.0, 1), ("2020-01-31", "a", "y", 1.5, 1),
+         ("2020-01-01", None, "y", 2.0, None)], "t_dat string, customer_id string, article_id string, price double, sales_channel_id int",
+    ).withColumn("t_dat", F.to_date("t_dat"))
+    found = {(str(r["date"]), r["channel"], *r[2:]) for r in sales.daily_sales(fact).collect()}
+    assert found == {("None", 1, 1.0, 2, 2, 1, 1.0), ("2020-01-31", 1, 2.5, 2, 1, 2, 1.25), ("2020-01-01", None, 2.0, 1, 0, 1, 2.0)}
