@@ -178,6 +178,14 @@ def test_neighbouring_pages_show_the_template(spark, partitions):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_neighbouring_pages_show_which_marked_element_is_the_article(spark):
+    # Made-up pages: the teaser is marked like an article, and one passage is quoted everywhere.
+    page = "<div>Home</div><article><p>Subscribe today</p></article><article><h1>Title {0}</h1><p>Quoted</p><p>Text {0}</p></article>"
+    rows = [(i, f"http://h/en/{i}", page.format(i)) for i in range(8)] + [(8, "http://h/en/8", "<article>Quoted</article>")]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\nQuoted\nText {i}" for i in range(8)} | {8: "Quoted"}
+
+
 def test_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(60):
