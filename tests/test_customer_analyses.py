@@ -158,3 +158,21 @@ def test_suggestions_stay_among_like_customers(spark):
     assert (others.groupby("customer_id")["rank"].apply(sorted).apply(lambda r: r == [*range(1, 11)])).all()
     own = others[others["customer_id"] != "all"]
     assert (own["customer_id"].str[0] == own["article_id"].str[0]).mean() >= 0.9
+
+
+def test_suggestions_are_the_same_however_few_articles_every_customer_is_compared_with(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    rows = [(str(dt.date(2020, 8, 23) - dt.timedelta(days=int(rng.integers(0, 60)))), f"c{c}", f"a{int(a)}", 1.0, 1)
+            for c in range(150) for a in rng.zipf(1.3, rng.integers(2, 30)) % 90]
+    rows += [("2020-08-01", "nearly all", f"a{a}", 1.0, 1) for a in range(86)]
+    fact = fact_of(spark, rows)
+
+    def suggested(head: int) -> dict:
+        return {(r["customer_id"], r["rank"]): r["article_id"] for r in suggestions.article_suggestions(fact, head=head).collect()}
+
+    compared, best_of = [], suggestions._best_of
+    monkeypatch.setattr(suggestions, "_best_of", lambda articles, *rest: compared.append(len(articles)) or best_of(articles, *rest))
+    monkeypatch.setattr(suggestions, "PASS", 40)
+    everything, few = suggested(1000), suggested(12)
+    assert compared[0] >= 86 and compared[1] == 12
+    assert everything.keys() == few.keys() and sum(everything[k] != few[k] for k in few) <= len(few) // 100
