@@ -130,6 +130,28 @@ def test_verified_row_counts_are_those_of_each_query(spark, odd):
     assert {r["spec_id"]: r["row_count"] for r in lenient} == {i: r["row_count"] for i, r in outcomes.items()}
 
 
+def test_charts_of_like_parts_share_their_checks_and_passes(spark, sales, monkeypatch):
+    # Made-up charts: every pair of filters with every choice of dimensions.
+    where = [{"expressionType": "SIMPLE", "clause": "WHERE", "subject": c, "operator": op, "comparator": v}
+             for c, op, v in (("channel", "==", 2), ("items", ">", 0), ("gmv", "<", 20), ("seg", "IS NULL", None))]
+    saved = [{"metric": {"column": {"column_name": column}, "aggregate": "AVG"}, "groupby": by, "adhoc_filters": [a, b]}
+             for a in where for b in where for by in ([], ["seg"], ["items", "channel"], ["channel", "items"])
+             for column in ("gmv", "items")]
+    specs = spark.createDataFrame([(i, str(i), "daily", "table", json.dumps(p)) for i, p in enumerate(saved)],
+                                  "spec_id long, chart_name string, dataset string, viz_type string, params string")
+    checked, run_spec, alone = [], dashboard.run_spec, []
+    monkeypatch.setattr(dashboard, "run_spec", lambda *a, **k: checked.append(a) or run_spec(*a, **k))
+    monkeypatch.setattr(dashboard, "_answer", lambda *a: alone.append(a))
+    out = {r["spec_id"]: r["row_count"] for r in dashboard.verify_specs(spark, specs, {"daily": sales}, parallelism=1).collect()}
+    assert len(checked) < 12 and not alone
+    rows = [r.asDict() for r in sales.collect()]
+    passes = {"channel": lambda v: v == 2, "items": lambda v: v is not None and v > 0, "gmv": lambda v: v is not None and v < 20,
+              "seg": lambda v: v is None}
+    for i, p in enumerate(saved):
+        left = [r for r in rows if all(passes[f["subject"]](r[f["subject"]]) for f in p["adhoc_filters"])]
+        assert out[i] == (len({tuple(r[d] for d in p["groupby"]) for r in left}) if p["groupby"] else 1), p
+
+
 def test_filter_values_must_be_of_the_columns_kind(sales):
     # What the rows hold doesn't matter: no row of an empty table could fail.
     empty = sales.limit(0)
